@@ -132,6 +132,48 @@ def value_at_ranks(
     )
 
 
+def _direct(vc: DataFrame, group: list[str], probs: Sequence[float]) -> DataFrame:
+    """Quantiles of groups small enough to sort in one task: one running count per group."""
+    whole = Window.partitionBy(*group)
+    running = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        vc.withColumn("n", F.sum("cnt").over(whole))
+        .withColumn("end", F.sum("cnt").over(running))
+        .withColumn("start", F.col("end") - F.col("cnt"))
+        .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+        .withColumn("pos", F.col("p") * (F.col("n") - 1))
+        .withColumn("r_lo", F.floor("pos").cast("bigint"))
+        .withColumn("r_hi", F.ceil("pos").cast("bigint"))
+    )
+    covers_lo = (F.col("start") <= F.col("r_lo")) & (F.col("r_lo") < F.col("end"))
+    covers_hi = (F.col("start") <= F.col("r_hi")) & (F.col("r_hi") < F.col("end"))
+    picked = ranked.where(covers_lo | covers_hi)
+    return picked.groupBy(*group, "p").agg(
+        F.first("n").alias("n"),
+        F.first(F.col("pos") - F.col("r_lo")).alias("frac"),
+        F.max(F.when(covers_lo, F.col("value"))).alias("v_lo"),
+        F.max(F.when(covers_hi, F.col("value"))).alias("v_hi"),
+    )
+
+
+def _refined(vc: DataFrame, sizes: DataFrame, group: list[str], probs: Sequence[float], max_distinct: int, buckets: int) -> DataFrame:
+    """Quantiles of groups with more than ``max_distinct`` distinct values, by narrowing rounds."""
+    req = sizes.select(
+        *group, "n", "d", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
+    ).withColumn("pos", F.col("p") * (F.col("n") - 1))
+    req = (
+        req.withColumn("r_lo", F.floor("pos").cast("bigint"))
+        .withColumn("r_hi", F.ceil("pos").cast("bigint"))
+        .withColumn("frac", F.col("pos") - F.col("r_lo"))
+    )
+    ranks = req.select(*group, "d", F.explode(F.array_distinct(F.array("r_lo", "r_hi"))).alias("r"))
+    values = value_at_ranks(vc, ranks, group, max_distinct=max_distinct, buckets=buckets)
+    lo = values.withColumnRenamed("r", "r_lo").withColumnRenamed("value", "v_lo")
+    hi = values.withColumnRenamed("r", "r_hi").withColumnRenamed("value", "v_hi")
+    out = req.join(lo, [*group, "r_lo"]).join(hi, [*group, "r_hi"])
+    return out.select(*group, "p", "n", "frac", "v_lo", "v_hi")
+
+
 def group_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -155,26 +197,22 @@ def group_quantiles(
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     sizes = vc.groupBy(*group).agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("d"))
-    req = sizes.select(
-        *group,
-        "n",
-        "d",
-        F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"),
-    ).withColumn("pos", F.col("p") * (F.col("n") - 1))
-    req = (
-        req.withColumn("r_lo", F.floor("pos").cast("bigint"))
-        .withColumn("r_hi", F.ceil("pos").cast("bigint"))
-        .withColumn("frac", F.col("pos") - F.col("r_lo"))
-    )
-    ranks = req.select(*group, "d", F.explode(F.array("r_lo", "r_hi")).alias("r")).dropDuplicates(
-        [*group, "r"]
-    )
-    values = value_at_ranks(vc, ranks, group, max_distinct=max_distinct, buckets=buckets)
-    lo = values.withColumnRenamed("r", "r_lo").withColumnRenamed("value", "v_lo")
-    hi = values.withColumnRenamed("r", "r_hi").withColumnRenamed("value", "v_hi")
-    out = req.join(lo, [*group, "r_lo"]).join(hi, [*group, "r_hi"])
+    large = sizes.where(F.col("d") > max_distinct)
+    # No group holds more distinct values than the table has rows, so a short
+    # table skips the per-group check.
+    if df.limit(max_distinct + 1).count() <= max_distinct or large.limit(1).count() == 0:
+        out = _direct(vc, group, probs)
+    else:
+        large = cut_lineage(large)
+        small_vc = vc.join(large.select(*group), group, "left_anti")
+        large_vc = vc.join(large.select(*group), group, "left_semi")
+        out = _direct(small_vc, group, probs).unionByName(
+            _refined(large_vc, large, group, probs, max_distinct, buckets)
+        )
     quantile = (1.0 - F.col("frac")) * F.col("v_lo") + F.col("frac") * F.col("v_hi")
-    return out.select(*group, "p", "n", F.when(F.col("frac") == 0, F.col("v_lo")).otherwise(quantile).alias("quantile"))
+    return out.select(
+        *group, "p", "n", F.when(F.col("frac") == 0, F.col("v_lo")).otherwise(quantile).alias("quantile")
+    )
 
 
 def _keys_present(keys: Sequence[str]) -> Column:

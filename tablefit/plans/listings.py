@@ -39,6 +39,21 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.finish_clean(complete_listings(spark, data_dir), read_table(spark, data_dir, "brand_tiers"))
 
 
+def complete_from(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Complete imputed rows from any raw listing table (one row per s_no)."""
+    return cl.complete_rows(im.impute(cl.parse_listings(raw, aliases)))
+
+
+def clean_from(raw: DataFrame, aliases: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The model-ready table from any raw listing table (one row per s_no)."""
+    return cl.finish_clean(complete_from(raw, aliases), tiers)
+
+
+def brand_stats_from(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Brand price statistics from any raw listing table (one row per s_no)."""
+    return _brand_stats(complete_from(raw, aliases))
+
+
 def price_stats_by(df: DataFrame, key: str, value: str = "Price") -> DataFrame:
     """Rows, exact median, mean and maximum of ``value`` per ``key``."""
     med = group_quantiles(df, [key], [value], [0.5]).select(key, F.col("quantile").alias("median"))
@@ -50,7 +65,11 @@ def price_stats_by(df: DataFrame, key: str, value: str = "Price") -> DataFrame:
 
 def brand_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, mean and maximum asking price per brand over the cleaned listings."""
-    stats = price_stats_by(complete_listings(spark, data_dir), "Brand")
+    return _brand_stats(complete_listings(spark, data_dir))
+
+
+def _brand_stats(complete: DataFrame) -> DataFrame:
+    stats = price_stats_by(complete, "Brand")
     return stats.select(
         "Brand",
         "rows",

@@ -78,3 +78,22 @@ def seeded_hash_unit(key: Column, seed: int = 42) -> Column:
 def shortest_decimal(col: Column) -> Column:
     """A double as its shortest decimal text with at least one decimal, e.g. '5.0' or '5.25'."""
     return col.cast("string")
+
+
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The timestamp truncated to its UTC hour."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+
+
+def date_start_micros(d: Column) -> Column:
+    """Microseconds since the epoch at 00:00 UTC of a date."""
+    return F.unix_date(d).cast("bigint") * F.lit(MICROS_PER_DAY)

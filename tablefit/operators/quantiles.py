@@ -166,7 +166,7 @@ def _refined(vc: DataFrame, sizes: DataFrame, group: list[str], probs: Sequence[
         .withColumn("r_hi", F.ceil("pos").cast("bigint"))
         .withColumn("frac", F.col("pos") - F.col("r_lo"))
     )
-    ranks = req.select(*group, "d", F.explode(F.array_distinct(F.array("r_lo", "r_hi"))).alias("r"))
+    ranks = req.select(*group, "d", F.explode(F.array("r_lo", "r_hi")).alias("r")).dropDuplicates([*group, "r"])
     values = value_at_ranks(vc, ranks, group, max_distinct=max_distinct, buckets=buckets)
     lo = values.withColumnRenamed("r", "r_lo").withColumnRenamed("value", "v_lo")
     hi = values.withColumnRenamed("r", "r_hi").withColumnRenamed("value", "v_hi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.functions.text import date_start_micros
 from tablefit.sources import feed as fd
 from tablefit.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def file_date(feed_file: F.Column) -> F.Column:
 def feed_late_files(spark: SparkSession, data_dir: str, max_hours: float = 48.0) -> DataFrame:
     """Deliveries arriving more than ``max_hours`` after midnight UTC of their file date."""
     d = deliveries(read_table(spark, data_dir, "listing_feed")).withColumn("file_date", file_date(F.col("feed_file")))
-    start = F.unix_micros(F.to_timestamp(F.col("file_date")))
+    start = date_start_micros(F.col("file_date"))
     delay = (F.unix_micros("arrived_at") - start) / F.lit(3.6e9)
     return d.select("feed_file", "arrived_at", "file_date", delay.alias("delay_hours")).where(F.col("delay_hours") > max_hours)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -27,15 +28,24 @@ def apply_job_conf(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``, if any."""
+    """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
+
+    When the session names none and runs in local mode (one machine), a fresh
+    scratch folder is used instead; on a cluster there is no such fallback.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        sc = spark.sparkContext
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    return current.rstrip("/") if current else None
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablefit-"))
+        return sc.getCheckpointDir().rstrip("/")
+    return None
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -56,10 +66,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` so later stages neither recompute nor re-plan its history.
 
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint: survives executor loss). Without one, the rows are persisted to
-    memory and disk, which Spark can still rebuild from lineage.
+    The rows are written once as a Parquet table in the shared checkpoint
+    folder and read back: the plan restarts from files every executor can
+    read, which survives executor loss, and later scans prune columns and
+    filters like any table. Without a shared folder the rows are persisted
+    to memory and disk instead (rebuilt from lineage if lost).
     """
-    if checkpoint_root(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if root is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{root}/tablefit/stages/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

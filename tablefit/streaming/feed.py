@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablefit.functions.text import utc_date
 from tablefit.operators import clean as cl
 from tablefit.sources import feed as fd
 from tablefit.sources.tables import FEED_SCHEMA, LISTING_COLUMNS, read_listings, read_table
@@ -178,7 +179,7 @@ def feed_daily_counts_job(spark: SparkSession, data_dir: str, work: str, max_fil
     stream = file_stream(spark, data_dir, "listing_feed", FEED_SCHEMA, max_files)
     run_to_completion(stream, handle, f"{work}/checkpoint/daily", "feed_daily_counts")
     outcomes = read_batches(spark, f"{work}/outcomes", OUTCOME_SCHEMA).dropDuplicates(fd.LINE_KEY)
-    lines = outcomes.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
+    lines = outcomes.groupBy(utc_date(F.col("arrived_at")).alias("arrival_date")).agg(
         F.count_if("accepted").cast("bigint").alias("accepted_lines"),
         F.count_if(~F.col("accepted")).cast("bigint").alias("rejected_lines"),
         F.count_distinct(F.when(F.col("accepted"), F.col("s_no"))).cast("bigint").alias("listings"),
@@ -186,7 +187,7 @@ def feed_daily_counts_job(spark: SparkSession, data_dir: str, work: str, max_fil
     deliveries = (
         read_batches(spark, f"{work}/deliveries", DELIVERY_SCHEMA)
         .distinct()
-        .groupBy(F.to_date("arrived_at").alias("arrival_date"))
+        .groupBy(utc_date(F.col("arrived_at")).alias("arrival_date"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("deliveries"))
     )
     zero = F.lit(0).cast("bigint")

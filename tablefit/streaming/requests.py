@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablefit.functions.text import utc_hour
 from tablefit.operators import regression as rg
 from tablefit.sources.tables import REQUEST_SCHEMA
 from tablefit.streaming.common import file_stream, read_batches, run_to_completion, write_batch
@@ -91,7 +92,7 @@ def request_counts_hourly_job(spark: SparkSession, data_dir: str, work: str, max
     run_to_completion(stream, handle, f"{work}/checkpoint/hourly", "request_counts_hourly")
     arrivals = read_batches(spark, f"{work}/arrivals", ARRIVAL_SCHEMA).dropDuplicates(["request_id"])
     late = (F.unix_micros("received_at") - F.unix_micros("requested_at")) > F.lit(24 * 3600 * 1_000_000)
-    return arrivals.groupBy(F.date_trunc("hour", "requested_at").alias("hour")).agg(
+    return arrivals.groupBy(utc_hour(F.col("requested_at")).alias("hour")).agg(
         F.count_if(~late).cast("bigint").alias("on_time"),
         F.count_if(late).cast("bigint").alias("late"),
     )

@@ -19,26 +19,31 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, rel.fetchall()
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits + 6}g}")
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
-def normalized(rows, digits=6):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _sort_key(row):
+    return tuple((x is None, round(x, 4) if isinstance(x, float) else x if x is None else str(x)) for x in row)
 
 
-def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6):
+def _close(a, b, rel):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def assert_same(spark_df, data_dir: str, sql: str, rel: float = 1e-9):
     cols, expected = duckdb_rows(data_dir, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    got = [tuple(r) for r in spark_df.collect()]
-    g, e = normalized(got, digits), normalized(expected, digits)
-    assert len(g) == len(e), (len(g), len(e))
-    bad = [(a, b) for a, b in zip(g, e) if a != b]
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_sort_key)
+    exp = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
+    assert len(got) == len(exp), (len(got), len(exp))
+    bad = [(a, b) for a, b in zip(got, exp) if not all(_close(x, y, rel) for x, y in zip(a, b))]
     assert not bad, bad[:5]

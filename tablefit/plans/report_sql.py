@@ -224,3 +224,76 @@ SELECT make_timestamp(epoch_us(requested_at) // 3600000000 * 3600000000) AS hour
        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(requested_at) <= 86400000000) AS on_time,
        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(requested_at) > 86400000000) AS late
 FROM r GROUP BY 1"""
+
+
+def _gaps(stage, columns):
+    return [f"SELECT '{c}' AS column_name, CAST({lvl} AS INTEGER) AS level, count(*) FILTER (WHERE {c} IS NULL) AS gaps FROM {stage}"
+            for c, lvl in columns]
+
+
+# Each column's levels fall in these cascade stages (see IMPUTED_CTES).
+IMPUTE_FILL_AUDIT_SQL = "WITH " + IMPUTED_CTES + "\n" + _union(
+    _gaps("parsed", [(c, 0) for c in ["Engine", "Power", "Mileage", "Seats", "new_price_num"]])
+    + _gaps("pass1", [("Engine", 1), ("Power", 1), ("Mileage", 1), ("new_price_num", 1)])
+    + _gaps("pass2", [("Engine", 2), ("Power", 2), ("Mileage", 2), ("Seats", 1), ("new_price_num", 2)])
+    + _gaps("pass3", [("Engine", 3), ("Power", 3), ("Mileage", 3), ("Seats", 2), ("new_price_num", 3)])
+    + _gaps("imputed", [("Seats", 3), ("new_price_num", 4)])
+)
+
+_HIST_COLUMNS = ["Year", "Kilometers_Driven", "Mileage", "Engine", "Power", "Seats", "new_price_num", "Price", "Ageofcar"]
+
+NUMERIC_HISTOGRAMS_SQL = "WITH " + PARSED_CTES + ",\nvals AS (" + _union(
+    [f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM parsed WHERE {c} IS NOT NULL" for c in _HIST_COLUMNS]
+) + r"""),
+st AS (SELECT column_name, count(*) AS n, min(value) AS lo, max(value) AS hi,
+              quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr FROM vals GROUP BY column_name),
+b AS (SELECT *, CASE WHEN hi = lo THEN 1
+                     WHEN 2.0 * iqr * pow(n, -1.0 / 3.0) > 0 THEN least(50, CAST(ceil((hi - lo) / (2.0 * iqr * pow(n, -1.0 / 3.0))) AS BIGINT))
+                     ELSE least(50, CAST(floor(sqrt(n)) AS BIGINT)) END AS bins FROM st),
+w AS (SELECT *, (hi - lo) / bins AS width FROM b),
+tagged AS (SELECT v.column_name, CASE WHEN w.width = 0 THEN 0 ELSE least(w.bins - 1, CAST(floor((v.value - w.lo) / w.width) AS BIGINT)) END AS bin
+           FROM vals v JOIN w USING (column_name)),
+counts AS (SELECT column_name, bin, count(*) AS rows FROM tagged GROUP BY ALL),
+grid AS (SELECT w.*, g.bin FROM w, LATERAL (SELECT unnest(generate_series(0, w.bins - 1)) AS bin) g)
+SELECT g.column_name, CAST(g.bin AS INTEGER) AS bin, g.lo + g.bin * g.width AS bin_lo, g.lo + g.bin * g.width + g.width AS bin_hi,
+       coalesce(c.rows, 0) AS rows, CASE WHEN g.width <> 0 THEN coalesce(c.rows, 0) / (g.n * g.width) END AS density
+FROM grid g LEFT JOIN counts c USING (column_name, bin)"""
+
+_AXES = ["Year", "Kilometers_Driven", "Mileage", "Engine", "Power", "Seats", "new_price_num", "Ageofcar", "Price"]
+
+
+def _bin(c):
+    return (f"CASE WHEN {c} IS NULL THEN NULL WHEN (SELECT max({c}) FROM complete) = (SELECT min({c}) FROM complete) THEN 0 "
+            f"ELSE least(49, CAST(floor(50.0 * (CAST({c} AS DOUBLE) - (SELECT min({c}) FROM complete)) / "
+            f"((SELECT max({c}) FROM complete) - (SELECT min({c}) FROM complete))) AS INTEGER)) END")
+
+
+_BINNED = ",\nbinned AS (SELECT *, " + ", ".join(f"{_bin(c)} AS bin_{c}" for c in _AXES) + " FROM complete)"
+
+_SCATTER_PANELS = [(x, None) for x in ["Year", "Kilometers_Driven", "Mileage", "Engine", "Power", "Seats", "new_price_num", "Ageofcar"]] + [
+    ("Engine", "Transmission"), ("Power", "Transmission"), ("Mileage", "Transmission"), ("Mileage", "Fuel_Type")]
+
+SCATTER_BINS_SQL = "WITH " + IMPUTED_CTES + _BINNED + "\n" + _union(
+    [
+        f"SELECT '{x}' AS x_column, {repr(h) if h else 'CAST(NULL AS VARCHAR)'} AS hue_column, "
+        f"{h if h else 'CAST(NULL AS VARCHAR)'} AS hue_value, bin_{x} AS x_bin, bin_Price AS y_bin, count(*) AS rows "
+        f"FROM binned GROUP BY ALL"
+        for x, h in _SCATTER_PANELS
+    ]
+)
+
+FACET_BINS_SQL = "WITH " + IMPUTED_CTES + _BINNED + "\n" + _union(
+    [
+        f"SELECT '{x}' AS x_column, '{h}' AS hue_column, '{f}' AS facet_column, {f} AS facet_value, {h} AS hue_value, "
+        f"bin_{x} AS x_bin, bin_Price AS y_bin, count(*) AS rows FROM binned GROUP BY ALL"
+        for x, h, f in [("Year", "Transmission", "Owner_Type"), ("Engine", "Fuel_Type", "Transmission")]
+    ]
+)
+
+PAIR_BINS_SQL = "WITH " + IMPUTED_CTES + _BINNED + "\n" + _union(
+    [
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, bin_{a} AS bin_a, bin_{b} AS bin_b, count(*) AS rows FROM binned GROUP BY ALL"
+        for i, a in enumerate(_COMPLETE_NUMERIC)
+        for b in _COMPLETE_NUMERIC[: i + 1]
+    ]
+)

@@ -44,3 +44,18 @@ CASES = [
 def test_report_matches_sql(spark, data_root, query, sql):
     d = os.path.join(data_root, os.environ.get("ORACLE_SCALE", "odd"))
     assert_same(query(spark, d), d, sql)
+
+
+MORE = [
+    (listings.impute_fill_audit, report_sql.IMPUTE_FILL_AUDIT_SQL),
+    (reports.numeric_histograms, report_sql.NUMERIC_HISTOGRAMS_SQL),
+    (reports.scatter_bins, report_sql.SCATTER_BINS_SQL),
+    (reports.facet_bins, report_sql.FACET_BINS_SQL),
+    (reports.pair_bins, report_sql.PAIR_BINS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_binned_reports_match_sql(spark, data_root, query, sql):
+    d = os.path.join(data_root, os.environ.get("ORACLE_SCALE", "odd"))
+    assert_same(query(spark, d), d, sql)

@@ -65,3 +65,13 @@ def feed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_arrival",
         ((F.col("min_size") == F.col("union_size")) & (F.col("max_size") == F.col("union_size"))).alias("same_lines"),
     )
+
+
+def feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined feed lines per delivery and reason, with the first and last line affected."""
+    rejects = listing_feed_rejects(spark, data_dir)
+    return rejects.groupBy("feed_file", "arrived_at", "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+    )

@@ -136,3 +136,13 @@ def test_hand_made_lines(spark):
     assert acc[(f1, 2)]["Price"] == 4.5 and acc[(f1, 2)]["Seats"] == 5.0
     assert acc[(f2, 2)]["s_no"] == 7 and acc[(f2, 2)]["Name"] == 'Honda "City", ZX'
     assert acc[(f1, 8)]["Name"] == 'Ab"c Def Ghi'
+
+
+def test_reject_summary_accounts_for_every_reject(spark, data_root):
+    from tablefit.plans import feed as feed_plans
+
+    d = os.path.join(data_root, "odd")
+    summary = feed_plans.feed_reject_summary(spark, d).collect()
+    rejects = feed_plans.listing_feed_rejects(spark, d)
+    assert sum(r["lines"] for r in summary) == rejects.count()
+    assert all(r["first_line_no"] <= r["last_line_no"] for r in summary)

@@ -128,38 +128,47 @@ class OlsFit:
         return [(n, e) for n, kp, e in zip(self.names, self.kept, self.estimate) if kp]
 
 
+def _assembled(wide: DataFrame, columns: list[Column]) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+
+    named = wide.select(*[c.alias(f"_c{i}") for i, c in enumerate(columns)])
+    return VectorAssembler(inputCols=named.columns, outputCol="_v").transform(named).select("_v")
+
+
 def _moments(wide: DataFrame, k: int, target: str):
-    feats = [F.col(f"f{i}") for i in range(k)]
-    row = wide.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(target).alias("my"),
-        *[F.avg(f).alias(f"m{i}") for i, f in enumerate(feats)],
-        *[F.min(f).alias(f"lo{i}") for i, f in enumerate(feats)],
-        *[F.max(f).alias(f"hi{i}") for i, f in enumerate(feats)],
-    ).first()
-    n = row["n"]
-    means = np.array([row[f"m{i}"] or 0.0 for i in range(k)])
-    constant = [row[f"lo{i}"] == row[f"hi{i}"] for i in range(k)]
-    return n, row["my"], means, constant
-
-
-def _centered_products(wide: DataFrame, k: int, target: str, means: np.ndarray, my: float):
-    cen = [F.col(f"f{i}") - F.lit(float(means[i])) for i in range(k)]
-    cy = F.col(target) - F.lit(float(my))
-    aggs = []
-    for i in range(1, k):
-        for j in range(i, k):
-            aggs.append(F.sum(cen[i] * cen[j]).alias(f"c{i}_{j}"))
-        aggs.append(F.sum(cen[i] * cy).alias(f"cy{i}"))
-    aggs.append(F.sum(cy * cy).alias("cyy"))
-    row = wide.agg(*aggs).first()
+    """Rows, means, sample variances and constant flags of the features and the target (one pass)."""
+    from pyspark.ml.stat import Summarizer
+
+    cols = [F.col(f"f{i}") for i in range(1, k)] + [F.col(target)]
+    stats = Summarizer.metrics("count", "mean", "variance", "min", "max")
+    row = _assembled(wide, cols).select(stats.summary(F.col("_v")).alias("s")).select("s.*").first()
+    n = int(row["count"])
+    mean = np.concatenate([[1.0], row["mean"].toArray()])
+    var = np.concatenate([[0.0], row["variance"].toArray()])
+    lo, hi = row["min"].toArray(), row["max"].toArray()
+    constant = [True] + [bool(lo[i] == hi[i]) for i in range(k - 1)]
+    return n, mean, var, constant
+
+
+def _centered_products(wide: DataFrame, k: int, target: str, mean: np.ndarray, var: np.ndarray):
+    """Centered cross products of the features and the target.
+
+    Features are shifted by their means before MLlib's distributed correlation
+    pass, so the covariance carries no cancellation from large means; the
+    result is scaled back with the variances.
+    """
+    from pyspark.ml.stat import Correlation
+
+    cols = [F.col(f"f{i}") - F.lit(float(mean[i])) for i in range(1, k)] + [F.col(target) - F.lit(float(mean[k]))]
+    corr = Correlation.corr(_assembled(wide, cols), "_v", "pearson").first()[0].toArray()
+    corr = np.nan_to_num(corr, nan=0.0)
+    sd = np.sqrt(np.maximum(var[1:], 0.0))
+    cov = corr * np.outer(sd, sd)
     c = np.zeros((k, k))
+    c[1:, 1:] = cov[: k - 1, : k - 1]
     cxy = np.zeros(k)
-    for i in range(1, k):
-        for j in range(i, k):
-            c[i, j] = c[j, i] = row[f"c{i}_{j}"]
-        cxy[i] = row[f"cy{i}"]
-    return c, cxy, row["cyy"]
+    cxy[1:] = cov[: k - 1, k - 1]
+    return c, cxy, cov[k - 1, k - 1]
 
 
 def select_features(c: np.ndarray, constant: Sequence[bool], tol: float = COLLINEAR_TOL) -> list[bool]:
@@ -197,8 +206,12 @@ def fit_ols(train: DataFrame, design: Design, target: str = TARGET) -> OlsFit:
     """Least squares with intercept over the training rows, after dropping constant and aliased features."""
     k = design.k
     wide = cut_lineage(design_wide(train, design, [target]).where(F.col(target).isNotNull()))
-    n, my, means, constant = _moments(wide, k, target)
-    c, cxy, syy = _centered_products(wide, k, target, means, my)
+    n, mean, var, constant = _moments(wide, k, target)
+    c, cxy, syy = _centered_products(wide, k, target, mean, var)
+    # Sums of centered products are (n - 1) times the sample covariances.
+    c, cxy, syy = c * (n - 1), cxy * (n - 1), syy * (n - 1)
+    means, my = mean[:k], float(mean[k])
+    n = int(n)
     kept = select_features(c, constant)
     idx = [i for i in range(1, k) if kept[i]]
     scale = np.sqrt(np.array([c[i, i] for i in idx])) if idx else np.zeros(0)
@@ -210,7 +223,7 @@ def fit_ols(train: DataFrame, design: Design, target: str = TARGET) -> OlsFit:
     else:
         cov_inv = np.zeros((0, 0))
         beta = np.zeros(0)
-    intercept = my - float(beta @ means[idx]) if idx else my
+    intercept = float(my - float(beta @ means[idx])) if idx else float(my)
     kk = len(idx) + 1
     # Residual sum of squares from the rows themselves, not from the normal equations.
     fitted = F.lit(float(intercept))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.operators import clean as cl
 from tablefit.operators import regression as rg
 from tablefit.plans import listings as ls
 from tablefit.plans import price_model as pm
@@ -25,8 +26,10 @@ def clean_listings_job(spark: SparkSession, data_dir: str, out: str) -> DataFram
     Also writes ``out/filter_audit``: row counts before and after the name,
     model and completeness filters.
     """
-    ls.clean_table(spark, data_dir).write.mode("overwrite").parquet(f"{out}/clean")
-    ls.filter_audit(spark, data_dir).write.mode("overwrite").parquet(f"{out}/filter_audit")
+    imputed = ls.imputed_listings(spark, data_dir)
+    complete = cl.complete_rows(imputed)
+    cl.finish_clean(complete, read_table(spark, data_dir, "brand_tiers")).write.mode("overwrite").parquet(f"{out}/clean")
+    ls.filter_audit(spark, data_dir, imputed).write.mode("overwrite").parquet(f"{out}/filter_audit")
     return spark.read.parquet(f"{out}/clean")
 
 

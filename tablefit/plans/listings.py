@@ -106,8 +106,11 @@ def seats_unfilled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.where(F.col("Seats").isNull()).select("s_no", "Name", "Model")
 
 
-def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts before and after the name, model and completeness filters."""
+def filter_audit(spark: SparkSession, data_dir: str, imputed: DataFrame | None = None) -> DataFrame:
+    """Row counts before and after the name, model and completeness filters.
+
+    ``imputed`` may pass an already imputed table to avoid running the cascade again.
+    """
     from tablefit.functions import text as tx
 
     raw = read_listings(spark, data_dir)
@@ -118,7 +121,8 @@ def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("Name").isNotNull()).alias("named"),
         F.count_if(F.col("Name").isNotNull() & three).alias("modelled"),
     )
-    imputed = imputed_listings(spark, data_dir)
+    if imputed is None:
+        imputed = imputed_listings(spark, data_dir)
     last = imputed.agg(
         F.count(F.lit(1)).alias("parsed"),
         F.count_if(cl.complete_condition(cl.PARSED_COLUMNS)).alias("complete"),

@@ -85,21 +85,40 @@ def _fill_condition(level: Level) -> F.Column:
     return gap
 
 
-def _apply_medians(df: DataFrame, level: Level, medians: DataFrame | dict) -> DataFrame:
-    if level.constant is not None:
-        return df.withColumns({c: F.coalesce(F.col(c), F.lit(level.constant)) for c in level.columns})
-    if not level.keys:
-        return df.withColumns(
-            {c: F.coalesce(F.col(c), F.lit(medians.get(c)).cast("double")) for c in level.columns}
-        )
-    cond = _fill_condition(level)
-    renamed = medians.select(
-        *level.keys, *[F.col(c).alias(f"_median_{c}") for c in level.columns]
-    )
-    need = df.where(cond).join(renamed, list(level.keys), "left")
-    need = need.withColumns(
-        {c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in level.columns}
-    ).select(*df.columns)
+def _needs_fill(levels: Sequence[Level]) -> F.Column:
+    """Rows with a gap that some level of the pass may fill."""
+    cond = F.lit(False)
+    for level in levels:
+        cond = cond | (_fill_condition(level) if level.keys else _any_null(level.columns))
+    return cond
+
+
+def _any_null(columns: Sequence[str]) -> F.Column:
+    gap = F.lit(False)
+    for c in columns:
+        gap = gap | F.col(c).isNull()
+    return gap
+
+
+def _fill_pass(df: DataFrame, levels: Sequence[Level], tables: Sequence) -> DataFrame:
+    """Apply one pass: only rows with a gap are joined to the pass's median tables.
+
+    A row whose key is NULL finds no median and keeps its gap; ``coalesce``
+    never changes a known value.
+    """
+    cond = _needs_fill(levels)
+    need = df.where(cond)
+    fills = {}
+    for i, (level, table) in enumerate(zip(levels, tables)):
+        if level.constant is not None:
+            fills.update({c: F.lit(level.constant) for c in level.columns})
+        elif not level.keys:
+            fills.update({c: F.lit(table.get(c)).cast("double") for c in level.columns})
+        else:
+            renamed = table.select(*level.keys, *[F.col(c).alias(f"_median{i}_{c}") for c in level.columns])
+            need = need.join(renamed, list(level.keys), "left")
+            fills.update({c: F.col(f"_median{i}_{c}") for c in level.columns})
+    need = need.withColumns({c: F.coalesce(F.col(c), v) for c, v in fills.items()}).select(*df.columns)
     return df.where(~cond).unionByName(need)
 
 
@@ -129,10 +148,7 @@ def impute_passes(
     outputs = []
     for levels in passes:
         tables = [_median_table(current, level, exact, accuracy) for level in levels]
-        filled = current
-        for level, table in zip(levels, tables):
-            filled = _apply_medians(filled, level, table)
-        current = cut_lineage(filled)
+        current = cut_lineage(_fill_pass(current, levels, tables))
         outputs.append(current)
     return outputs
 

@@ -196,11 +196,16 @@ def group_quantiles(
         .groupBy(*group, "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+    # No group holds more distinct values than the table has rows, so a short
+    # table skips the per-group check. Otherwise the value counts (far fewer
+    # rows than the input) are written once and read by both the check and
+    # the final pass.
+    short = df.limit(max_distinct + 1).count() <= max_distinct
+    if not short:
+        vc = cut_lineage(vc)
     sizes = vc.groupBy(*group).agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("d"))
     large = sizes.where(F.col("d") > max_distinct)
-    # No group holds more distinct values than the table has rows, so a short
-    # table skips the per-group check.
-    if df.limit(max_distinct + 1).count() <= max_distinct or large.limit(1).count() == 0:
+    if short or large.limit(1).count() == 0:
         out = _direct(vc, group, probs)
     else:
         large = cut_lineage(large)

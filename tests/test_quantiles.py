@@ -64,3 +64,11 @@ def test_approx_median_rank_error(spark, groups):
     target = int(np.ceil(g / 2))
     positions = np.nonzero(s == got)[0] + 1
     assert min(abs(positions - target)) <= 0.01 * g + 1
+
+
+def test_long_input_takes_the_checked_path(spark, groups):
+    # max_distinct below the row count forces the per-group size check and
+    # the materialized value counts; results must not change
+    got = {r["k"]: r["v"] for r in group_medians(groups, ["k"], ["v"], max_distinct=50).collect()}
+    want = {r["k"]: r["v"] for r in group_medians(groups, ["k"], ["v"]).collect()}
+    assert got == want

@@ -190,17 +190,26 @@ def group_quantiles(
     whose key holds a NULL form no group.
     """
     keys = list(keys)
+    long = long_values(df.where(_keys_present(keys)), keys, value_cols)
+    return long_quantiles(long, keys, probs, max_distinct=max_distinct, buckets=buckets)
+
+
+def long_quantiles(
+    long: DataFrame,
+    keys: Sequence[str],
+    probs: Sequence[float],
+    *,
+    max_distinct: int = DEFAULT_MAX_DISTINCT,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per ``(*keys, column_name)`` of a long table of non-null values."""
     group = [*keys, "column_name"]
-    vc = (
-        long_values(df.where(_keys_present(keys)), keys, value_cols)
-        .groupBy(*group, "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    vc = long.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("cnt"))
     # No group holds more distinct values than the table has rows, so a short
     # table skips the per-group check. Otherwise the value counts (far fewer
     # rows than the input) are written once and read by both the check and
     # the final pass.
-    short = df.limit(max_distinct + 1).count() <= max_distinct
+    short = long.limit(max_distinct + 1).count() <= max_distinct
     if not short:
         vc = cut_lineage(vc)
     sizes = vc.groupBy(*group).agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("d"))
@@ -237,7 +246,7 @@ def group_medians(
 ) -> DataFrame:
     """Exact median of each value column per group, in wide form ``(*keys, <col>...)``."""
     q = group_quantiles(df, keys, value_cols, [0.5], max_distinct=max_distinct, buckets=buckets)
-    return _widen(q, list(keys), value_cols)
+    return widen(q, list(keys), value_cols)
 
 
 def approx_group_medians(
@@ -249,10 +258,10 @@ def approx_group_medians(
     q = long.groupBy(*keys, "column_name").agg(
         F.percentile_approx("value", 0.5, accuracy).alias("quantile")
     )
-    return _widen(q, keys, value_cols)
+    return widen(q, keys, value_cols)
 
 
-def _widen(q: DataFrame, keys: list[str], value_cols: Sequence[str]) -> DataFrame:
+def widen(q: DataFrame, keys: list[str], value_cols: Sequence[str]) -> DataFrame:
     aggs = [F.max(F.when(F.col("column_name") == c, F.col("quantile"))).alias(c) for c in value_cols]
     if keys:
         return q.groupBy(*keys).agg(*aggs)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listing queries, used to test them.
+"""Independent SQL statements (DuckDB dialect) for the listing queries, used to test them.
 
 Each constant states a query's result over the raw tables registered as views
 under their own names. The CTE blocks are shared prefixes: the parsed rows,

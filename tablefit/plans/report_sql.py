@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profiling, chart, line, split and feed reports.
+"""Independent SQL statements (DuckDB dialect) for the profiling, chart, line, split and feed reports.
 
 Used by the tests to check each report against an independent statement of
 its result over the raw tables (registered as views under their names).

@@ -8,6 +8,7 @@ COLS = [f.name for f in LISTING_SCHEMA.fields]
 
 
 def row(s_no, name, **kw):
+    """A listing row made up for the test; keyword arguments override its fields."""
     base = dict(s_no=s_no, Name=name, Location="Mumbai", Year=2015, Kilometers_Driven=50000, Fuel_Type="Petrol",
                 Transmission="Manual", Owner_Type="First", Mileage="18.5 kmpl", Engine="1197 CC", Power="88.7 bhp",
                 Seats=5.0, New_Price=None, Price=4.75)

@@ -273,25 +273,37 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair on pairwise-complete rows.
 
     NULL when either column is constant on those rows or fewer than two remain.
+    Each row contributes one ``(pair, x, y)`` record per column pair, so one
+    grouped aggregation (combined map-side) serves every pair.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    aggs = []
-    for a, b in pairs:
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs.append(
-            F.struct(
-                F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"),
-                F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
-            ).alias(f"{a}__{b}")
+    records = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                         F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                for a, b in pairs
+            ]
+        )
+    ).alias("p")
+    stats = (
+        df.select(records)
+        .select("p.*")
+        .groupBy("col_a", "col_b")
+        .agg(
+            F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+            F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
         )
-    summary = df.agg(*aggs)
-    rows = []
-    for a, b in pairs:
-        s = F.col(f"{a}__{b}")
-        ok = (s["n"] >= 2) & (s["sxx"] > 0) & (s["syy"] > 0)
-        r = F.when(ok, s["sxy"] / F.sqrt(s["sxx"] * s["syy"]))
-        r = F.when(ok & F.lit(a == b), F.lit(1.0)).otherwise(r)
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return summary.select(F.explode(F.array(*rows)).alias("kv")).select("kv.*")
+    )
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(ok & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    both = stats.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b")),
+                F.struct(F.col("col_b").alias("a"), F.col("col_a").alias("b")),
+            )
+        ).alias("o"),
+        r.alias("r"),
+    )
+    return both.select(F.col("o.a").alias("col_a"), F.col("o.b").alias("col_b"), "r").distinct()

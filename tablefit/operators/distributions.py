@@ -61,6 +61,7 @@ def histograms(df: DataFrame, columns: Sequence[str], max_bins: int = MAX_BINS)
         return df.sparkSession.createDataFrame(
             [], "column_name string, bin int, bin_lo double, bin_hi double, rows bigint, density double"
         )
+    # One row per column: its size is fixed by the column list, so it is broadcast.
     grid = df.sparkSession.createDataFrame(spec, "column_name string, n bigint, lo double, w double, bins int")
     long = long_values(df, [], columns)
     tagged = long.join(F.broadcast(grid), "column_name").select(
@@ -103,6 +104,7 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
         spec.append((c, int(n), float(bw), float(start), float(step)))
     if not spec:
         return df.sparkSession.createDataFrame([], "column_name string, point int, x double, density double")
+    # One row per column: its size is fixed by the column list, so it is broadcast.
     grid = df.sparkSession.createDataFrame(
         spec, "column_name string, n bigint, bw double, start double, step double"
     )

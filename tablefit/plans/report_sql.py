@@ -297,3 +297,14 @@ PAIR_BINS_SQL = "WITH " + IMPUTED_CTES + _BINNED + "\n" + _union(
         for b in _COMPLETE_NUMERIC[: i + 1]
     ]
 )
+
+_RAW_TYPES = ["bigint", "string", "string", "bigint", "bigint", "string", "string", "string", "string", "string",
+              "string", "double", "string", "double"]
+
+COLUMN_PROFILE_SQL = "WITH raw AS (SELECT DISTINCT * FROM car_listings)\n" + _union(
+    [
+        f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+        f"count(DISTINCT {c}) AS distinct_values, CAST(min({c}) AS VARCHAR) AS min_value, CAST(max({c}) AS VARCHAR) AS max_value FROM raw"
+        for c, t in zip(_RAW, _RAW_TYPES)
+    ]
+)

@@ -59,3 +59,8 @@ MORE = [
 def test_binned_reports_match_sql(spark, data_root, query, sql):
     d = os.path.join(data_root, os.environ.get("ORACLE_SCALE", "odd"))
     assert_same(query(spark, d), d, sql)
+
+
+def test_column_profile_matches_sql(spark, data_root):
+    d = os.path.join(data_root, os.environ.get("ORACLE_SCALE", "odd"))
+    assert_same(reports.column_profile(spark, d), d, report_sql.COLUMN_PROFILE_SQL)

@@ -24,21 +24,25 @@ def content_words(text: str) -> Column:
     return F.coalesce(F.array_remove(F.split(plain, " "), ""), F.array().cast("array<string>"))
 
 
-def with_fingerprints(rows: DataFrame, length: int, name: str = "marks") -> DataFrame:
-    """Add, for each run of ``length`` of the ``words`` in order, the smallest hash among its k-grams.
+def fingerprints(words: str, length: int) -> Column:
+    """For each run of ``length`` words, in order, the smallest hash among its k-grams; none for shorter texts.
 
     k-gram hashes and minima over a run are built by doubling: each step
     combines an entry with the one as far ahead as entries already reach.
     """
     k = 1 << max(0, (length // 2).bit_length() - 1)
-    rows, reach = rows.withColumn(name, F.transform("words", lambda word: F.xxhash64(word))), 1
+    marks, reach = f"transform({words}, word -> xxhash64(word))", 1
+
+    def combined(marks: str, function: str, step: int) -> str:  # the outer transform names the array, so it is made once
+        return f"transform(array({marks}), m -> transform(m, (x, i) -> {function}(x, get(m, i + {step}))))[0]"
+
     while reach < k:
-        rows, reach = rows.withColumn(name, F.expr(f"transform({name}, (x, i) -> xxhash64(x, get({name}, i + {reach})))")), 2 * reach
+        marks, reach = combined(marks, "xxhash64", reach), 2 * reach
     reach, grams = 1, length - k + 1
     while reach < grams:
         step = min(reach, grams - reach)
-        rows, reach = rows.withColumn(name, F.expr(f"transform({name}, (x, i) -> least(x, get({name}, i + {step})))")), reach + step
-    return rows.withColumn(name, F.slice(name, 1, F.greatest(F.lit(0), F.size("words") - (length - 1))))
+        marks, reach = combined(marks, "least", step), reach + step
+    return F.slice(F.expr(marks), 1, F.greatest(F.lit(0), F.size(words) - (length - 1)))
 
 
 def _window_text(words: str, start: Column, length: int) -> Column:
@@ -70,22 +74,21 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     items = cut_lineage(items.where("size(words) > 0 AND item IS NOT NULL"))
     lengths = [r[0] for r in items.select(F.least(F.size("words"), F.lit(window)).alias("n")).distinct().collect()]
     documents = documents.select("doc_id", "text")
-    marked, names = documents.select("doc_id", content_words("text").alias("words")), [f"marks_{n}" for n in lengths]
-    for length, name in zip(lengths, names):
-        marked = with_fingerprints(marked, length, name)
-    marked = cut_lineage(marked.select("doc_id", F.size("words").cast("bigint").alias("n_words"), *(F.array_distinct(n).alias(n) for n in names)))
+    marks = [F.array_distinct(fingerprints("words", n)).alias(f"marks_{n}") for n in lengths]
+    marked = documents.select("doc_id", content_words("text").alias("words"))
+    marked = cut_lineage(marked.select("doc_id", F.size("words").cast("bigint").alias("n_words"), *marks))
 
     found = None
-    for length, name in zip(lengths, names):
-        own = with_fingerprints(items.where(F.least(F.size("words"), F.lit(window)) == length), length)
-        own = own.select("item", "words", F.posexplode("marks").alias("at", "mark"))
+    for length in lengths:
+        own = items.where(F.least(F.size("words"), F.lit(window)) == length)
+        own = own.select("item", "words", F.posexplode(fingerprints("words", length)).alias("at", "mark"))
         own = own.select("mark", "item", _window_text("words", F.col("at") + 1, length).alias("passage")).distinct()
         own = cut_lineage(own.groupBy("mark", "passage").agg(F.collect_set("item").alias("items")))
         known = small_side(own.select("mark").distinct())
-        near = marked.select("doc_id", F.explode(name).alias("mark")).join(known, "mark", "left_semi")
+        near = marked.select("doc_id", F.explode(f"marks_{length}").alias("mark")).join(known, "mark", "left_semi")
         near = small_side(cut_lineage(near.select("doc_id").distinct()))
-        runs = with_fingerprints(documents.join(near, "doc_id", "left_semi").select("doc_id", content_words("text").alias("words")), length)
-        runs = runs.select("doc_id", "words", F.posexplode("marks").alias("at", "mark")).join(known, "mark", "left_semi")
+        runs = documents.join(near, "doc_id", "left_semi").select("doc_id", content_words("text").alias("words"))
+        runs = runs.select("doc_id", "words", F.posexplode(fingerprints("words", length)).alias("at", "mark")).join(known, "mark", "left_semi")
         runs = runs.select("doc_id", "at", "mark", _window_text("words", F.col("at") + 1, length).alias("passage")).join(own, ["mark", "passage"])
         runs = runs.select("doc_id", F.col("at").cast("bigint"), (F.col("at") + length).cast("bigint").alias("to"), "items")
         found = runs if found is None else found.unionByName(runs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.llm import decontaminate, language, near_dedup, packing, secret_scan
+from tablefit.llm import decontaminate, html_text, language, near_dedup, packing, quality_rules, rule_ensemble, secret_scan, sentence_spans, toxicity
 from tablefit.llm.common import held_out, read_table
 
 
@@ -54,3 +54,38 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_languages(documents.where("NOT held_out"))
     found = documents.select("doc_id", "held_out", model.predict("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def quality_rules_applied(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by base rules and by cutoffs certified on the labels."""
+    return quality_rules.quality_verdicts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def _scored(found: DataFrame, cutoff: float) -> DataFrame:
+    return found.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= cutoff).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a rule ensemble fitted on about 20,000 labelled documents outside the evaluation fold."""
+    documents, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    sample = rule_ensemble.labelled_sample(documents, labels.where(~held_out("doc_id", 5, 0)), "quality", 20_000)
+    model = rule_ensemble.fit_rules(rule_ensemble.with_features(sample))
+    return _scored(rule_ensemble.with_features(documents).withColumn("score", model.score("features")), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity with a model fitted on about 20,000 labelled documents outside the evaluation fold."""
+    documents, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    sample = rule_ensemble.labelled_sample(documents, labels.where(~held_out("doc_id", 5, 0)), "toxic", 20_000)
+    return _scored(toxicity.fit_toxicity(sample).score(documents), 0.5)
+
+
+def passages_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the sentences that repeat a passage of an earlier one."""
+    return sentence_spans.without_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", html_text.extracted_text("html").alias("text"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -35,6 +35,7 @@ BAND_ROWS = 6
 BANDS = REGISTERS // BAND_ROWS
 # Five standard deviations of an estimate from 256 registers.
 ESTIMATE_SLACK = 0.14
+PARTS = 64
 
 _TOPS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(56)
 _EMPTY_SEEDS = np.random.default_rng(7).integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -163,8 +164,10 @@ def _rest_pairs(buckets: DataFrame, labels: DataFrame, texts: DataFrame, shingle
     """Pairs of one bucket but two components that may still be similar enough.
 
     Two sets of sizes x and y reach the threshold only if they share
-    percent / (100 + percent) * (x + y) shingles, and each can share no more
-    than it has in common with all other components here.
+    percent / (100 + percent) * (x + y) shingles. Shingles are dealt into 64
+    parts by hash; in each part a pair shares no more than either has in
+    common with all other components here. The sum of these bounds rules out
+    nearly every pair of copies that were edited in different places.
     """
     rows = buckets.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("label"))
     mixed = rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
@@ -173,10 +176,15 @@ def _rest_pairs(buckets: DataFrame, labels: DataFrame, texts: DataFrame, shingle
     words = texts.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
     words = words.mapInArrow(_shingle_rows(shingle), "node bigint, size bigint, shingle bigint").join(nodes, "node")
     across = words.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    shared = words.join(across, "shingle").groupBy("node", "size").agg(F.count("*").alias("shared"))
-    able = cut_lineage(rows.join(shared.where(F.expr(f"100 * shared >= {percent} * size")), "node"))
+    counts = words.join(across, "shingle").groupBy("node", "size", F.pmod("shingle", F.lit(PARTS)).cast("int").alias("part"))
+    shared = counts.agg(F.count("*").alias("n")).groupBy("node", "size")
+    shared = shared.agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("n"))
+    shared = shared.where(F.expr(f"100 * total >= {percent} * size"))
+    shared = shared.select("node", "size", F.expr(f"transform(sequence(0, {PARTS - 1}), p -> coalesce(n[p], 0))").alias("shared"))
+    able = cut_lineage(rows.join(shared, "node"))
     a, b = (able.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "size", "shared"))) for side in "ab")
-    enough = F.expr(f"(100 + {percent}) * least(shared_a, shared_b) >= {percent} * (size_a + size_b)")
+    common = "aggregate(zip_with(shared_a, shared_b, (x, y) -> least(x, y)), 0L, (x, y) -> x + y)"
+    enough = F.expr(f"(100 + {percent}) * {common} >= {percent} * (size_a + size_b)")
     return a.join(b, (a.key == b.key) & F.expr("label_a < label_b") & enough).selectExpr("node_a AS a", "node_b AS b").distinct()
 
 
@@ -198,7 +206,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
 
     rows = nodes.select("node", F.explode("bands").alias("key"))
     sizes = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = cut_lineage(rows.join(sizes, "key"))
+    buckets = cut_lineage(rows.join(small_side(cut_lineage(sizes)), "key"))
     proposed = small_side(cut_lineage(buckets.selectExpr("node AS doc_id").distinct()))
     texts = documents.select("doc_id", "text").join(proposed, "doc_id", "left_semi")
     texts = cut_lineage(texts.withColumn("sketch", _sketch_registers(shingle)("text")).select("doc_id", "text", "sketch.*").where("size > 0"))

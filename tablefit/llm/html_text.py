@@ -12,6 +12,7 @@ import re
 
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -141,7 +142,7 @@ def main_text(page: str | None) -> str:
     return "\n".join(text for element, text in found if kept(element, text))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def extracted_text(page: pa.Array) -> pa.Array:
     """``main_text`` of every page; empty for null."""
     return pa.array([main_text(p) for p in page.to_pylist()], pa.string())

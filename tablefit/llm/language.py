@@ -133,4 +133,4 @@ def fit_languages(texts: DataFrame) -> LanguageModel:
     table = (table + 0.5) / (table + 0.5).sum(axis=2, keepdims=True)
     codes = codewords(len(languages)) if languages else np.zeros((0, 0), int)
     weights = [np.log(table[c == 1].mean(axis=0) / table[c == 0].mean(axis=0)).ravel() for c in codes.T]
-    return LanguageModel(languages, codes, np.array(weights, np.float32).reshape(codes.shape[1], -1))
+    return LanguageModel(languages, codes, np.array(weights, np.float32).reshape(codes.shape[1], len(NGRAMS) * BUCKETS))

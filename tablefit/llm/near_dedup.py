@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefit.llm.common import components, small_side
 from tablefit.llm.kernels import distinct_shingles
@@ -106,7 +107,7 @@ def _sketch_registers(shingle: int):
     return sketch_registers
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def _estimate(size_a: pa.Array, sketch_a: pa.Array, size_b: pa.Array, sketch_b: pa.Array) -> pa.Array:
     """Jaccard similarity by the share of equal registers, corrected for chance matches."""
     a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, REGISTERS) for x in (sketch_a, sketch_b))

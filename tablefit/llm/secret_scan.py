@@ -14,9 +14,10 @@ from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KINDS = ("assign", "access", "hex", "literal")
-SPANS_TYPE = "array<struct<start: bigint, kind: string, end: bigint>>"
+SPANS_TYPE = T.ArrayType(T.StructType().add("start", T.LongType()).add("kind", T.StringType()).add("end", T.LongType()))
 MASK = "<secret>"
 
 _ASSIGN = re.compile(
@@ -99,7 +100,7 @@ def secret_spans(text: pa.Array) -> pa.Array:
     return pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())])))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def masked_text(text: pa.Array) -> pa.Array:
     """Every text with its secrets replaced by a mark; overlapping spans share one. Null stays null."""
     return pa.array([_masked(t) for t in text.to_pylist()], pa.string())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefit.llm.kernels import LOWERED, UPPER, blocks, byte_class, span_hashes, sums_by_row, word_spans
 
@@ -18,7 +19,7 @@ NAMES = (
 )
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def text_features(text: pa.Array) -> pa.Array:
     """The statistics of NAMES for every text, in that order; zeros for an empty or null text."""
     found = [np.zeros((0, len(NAMES)))]

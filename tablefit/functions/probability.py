@@ -9,30 +9,24 @@ import math
 
 
 def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction for the incomplete beta function (modified Lentz method)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+    """1 / (1 + d1 / (1 + d2 / ...)), the fraction in the incomplete beta function.
+
+    Evaluated from the last of a number of terms backwards; the number doubles until the value stands.
+    """
+
+    def term(j: int) -> float:
+        m, odd = divmod(j, 2)
+        top = -(a + m) * (a + b + m) if odd else m * (b - m)
+        return top * x / ((a + j - 1) * (a + j))
+
+    terms, before = 16, math.inf
+    while True:
+        value = 1.0
+        for j in range(terms, 0, -1):
+            value = 1.0 + term(j) / value
+        if abs(value - before) <= 1e-15 * abs(value) or terms >= 1 << 20:
+            return 1.0 / value
+        terms, before = 2 * terms, value
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -94,8 +88,6 @@ def skew_z(skew: float, n: float) -> float:
     w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
     delta = 1.0 / math.sqrt(0.5 * math.log(w2))
     alpha = math.sqrt(2.0 / (w2 - 1.0))
-    if y == 0:
-        y = 1.0
     return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
 
 

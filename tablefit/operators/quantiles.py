@@ -205,13 +205,10 @@ def long_quantiles(
     """Exact quantiles of ``value`` per ``(*keys, column_name)`` of a long table of non-null values."""
     group = [*keys, "column_name"]
     vc = long.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    # No group holds more distinct values than the table has rows, so a short
-    # table skips the per-group check. Otherwise the value counts (far fewer
-    # rows than the input) are written once and read by both the check and
-    # the final pass.
-    short = long.limit(max_distinct + 1).count() <= max_distinct
-    if not short:
-        vc = cut_lineage(vc)
+    # The value counts are written once; both the size check and the final
+    # pass read them. No group holds more distinct values than there are rows.
+    vc = cut_lineage(vc)
+    short = vc.count() <= max_distinct
     sizes = vc.groupBy(*group).agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("d"))
     large = sizes.where(F.col("d") > max_distinct)
     if short or large.limit(1).count() == 0:

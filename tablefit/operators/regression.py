@@ -26,8 +26,6 @@ MODEL_NUMERIC = ["Kilometers_Driven", "Mileage", "Engine", "Power", "Seats", "Ag
 # Category columns encoded as dummies, in design order.
 MODEL_CATEGORIES = ["Location", "Fuel_Type", "Transmission", "Owner_Type", "Brand_Class"]
 TARGET = "Price_log"
-# The design is solved on the driver; wider designs should use the iterative fit.
-MAX_FEATURES = 4096
 COLLINEAR_TOL = 1e-9
 
 
@@ -45,7 +43,7 @@ def assign_split(df: DataFrame, key: str = "s_no", test_fraction: float = 0.3, s
     return df.withColumn("split", split_label(F.col(key), test_fraction, seed))
 
 
-def category_levels(df: DataFrame, columns: Sequence[str] = MODEL_CATEGORIES, limit: int = MAX_FEATURES) -> dict[str, list[str]]:
+def category_levels(df: DataFrame, columns: Sequence[str] = MODEL_CATEGORIES) -> dict[str, list[str]]:
     """Sorted distinct values of each category column (code point order); the first is the baseline."""
     pairs = (
         df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in columns])).alias("kv"))
@@ -53,11 +51,8 @@ def category_levels(df: DataFrame, columns: Sequence[str] = MODEL_CATEGORIES, li
         .where(F.col("v").isNotNull())
         .distinct()
     )
-    rows = pairs.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} category levels; the design is too wide for a direct solve")
     levels = {c: [] for c in columns}
-    for r in rows:
+    for r in pairs.toLocalIterator():
         levels[r["c"]].append(r["v"])
     return {c: sorted(v) for c, v in levels.items()}
 

@@ -30,8 +30,8 @@ def deliveries(feed: DataFrame) -> DataFrame:
 
 
 def file_date(feed_file: F.Column) -> F.Column:
-    """The yyyy-mm-dd date after 'used_listings_' in a feed file name."""
-    return F.to_date(F.regexp_extract(feed_file, r"used_listings_(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    """The yyyy-mm-dd date after 'used_listings_' in a feed file name; null if it has no valid one."""
+    return F.regexp_extract(feed_file, r"used_listings_(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
 
 
 def feed_late_files(spark: SparkSession, data_dir: str, max_hours: float = 48.0) -> DataFrame:

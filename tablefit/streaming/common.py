@@ -20,7 +20,8 @@ def file_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructT
     reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+    # A pattern that matches this name alone: a stream takes a single file only by a pattern.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -12,7 +12,10 @@
 * ``feed_daily_counts_job`` records each batch's deliveries and line outcomes
   and counts them per arrival day.
 
-Rejected lines go to a quarantine folder, one sub-folder per micro-batch.
+Rejected lines go to a quarantine folder, one sub-folder per micro-batch. Lines
+that arrive before their delivery's header wait in a pending folder and are
+taken up again with every later batch; what still waits at the end has no
+usable header.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import types as T
 from tablefit.functions.text import utc_date
 from tablefit.operators import clean as cl
 from tablefit.sources import feed as fd
-from tablefit.sources.tables import FEED_SCHEMA, LISTING_COLUMNS, read_listings, read_table
+from tablefit.sources.tables import FEED_SCHEMA, LISTING_COLUMNS, LISTING_SCHEMA, read_listings, read_table
 from tablefit.streaming.common import (
     batch_path,
     file_stream,
@@ -38,6 +41,13 @@ from tablefit.streaming.common import (
 
 DEFAULT_BUCKETS = 64
 VERSION = ["v_arrived", "v_file", "v_line"]
+TABLE_SCHEMA = T.StructType(
+    [
+        *LISTING_SCHEMA.fields,
+        T.StructField("v_arrived", T.TimestampType()), T.StructField("v_file", T.StringType()),
+        T.StructField("v_line", T.LongType()), T.StructField("bucket", T.IntegerType()),
+    ]
+)
 HEADER_SCHEMA = T.StructType(
     [T.StructField("feed_file", T.StringType()), T.StructField("arrived_at", T.TimestampType()), T.StructField("skip", T.IntegerType())]
 )
@@ -55,13 +65,25 @@ def _bucket(buckets: int) -> F.Column:
 
 
 def _classify_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> DataFrame:
-    """Classify one micro-batch's lines, keeping headers seen by earlier batches."""
-    lines = fd.distinct_lines(batch)
+    """Classify one micro-batch's lines and those that waited for a header; lines still without one wait on."""
+    waited = read_batches(spark, batch_path(f"{work}/pending", batch_id - 1), FEED_SCHEMA)
+    lines = fd.distinct_lines(batch.unionByName(waited))
     write_batch(fd.headers(lines), f"{work}/headers", batch_id)
     known = read_batches(spark, f"{work}/headers", HEADER_SCHEMA).dropDuplicates(fd.DELIVERY)
     classified = fd.classify_lines(lines, known)
-    write_batch(fd.rejected_rows(classified), f"{work}/quarantine", batch_id)
-    return classified
+    write_batch(classified.where("reason = 'bad_header'").select(*FEED_SCHEMA.names), f"{work}/pending", batch_id)
+    write_batch(spark.range(batch_id, batch_id + 1).toDF("batch_id"), f"{work}/progress", batch_id)
+    settled = classified.where("reason IS NULL OR reason <> 'bad_header'")
+    write_batch(fd.rejected_rows(settled), f"{work}/quarantine", batch_id)
+    return settled
+
+
+def lines_without_header(spark: SparkSession, work: str) -> DataFrame:
+    """The feed lines that still wait for their delivery's header after the last batch."""
+    if not path_exists(spark, f"{work}/progress"):
+        return spark.createDataFrame([], FEED_SCHEMA)
+    progress = spark.read.parquet(f"{work}/progress").agg(F.max("batch_id")).first()[0]
+    return read_batches(spark, batch_path(f"{work}/pending", progress), FEED_SCHEMA)
 
 
 def init_listing_table(listings: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -113,7 +135,7 @@ def upsert_listing_feed_job(
         )
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         if touched:
-            current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
+            current = spark.read.schema(TABLE_SCHEMA).parquet(table).where(F.col("bucket").isin(touched))
             merged = latest_versions(current.unionByName(incoming))
             staged = f"{work}/staged/batch={batch_id}"
             merged.write.mode("overwrite").parquet(staged)
@@ -133,7 +155,7 @@ def upsert_listing_feed_job(
 
 
 def listing_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*LISTING_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*LISTING_COLUMNS)
 
 
 def parse_feed_listings_job(spark: SparkSession, data_dir: str, work: str, max_files: int | None = None) -> DataFrame:
@@ -178,7 +200,8 @@ def feed_daily_counts_job(spark: SparkSession, data_dir: str, work: str, max_fil
 
     stream = file_stream(spark, data_dir, "listing_feed", FEED_SCHEMA, max_files)
     run_to_completion(stream, handle, f"{work}/checkpoint/daily", "feed_daily_counts")
-    outcomes = read_batches(spark, f"{work}/outcomes", OUTCOME_SCHEMA).dropDuplicates(fd.LINE_KEY)
+    waiting = lines_without_header(spark, work).select(*fd.LINE_KEY, F.lit(False).alias("accepted"), F.lit(None).cast("bigint").alias("s_no"))
+    outcomes = read_batches(spark, f"{work}/outcomes", OUTCOME_SCHEMA).unionByName(waiting).dropDuplicates(fd.LINE_KEY)
     lines = outcomes.groupBy(utc_date(F.col("arrived_at")).alias("arrival_date")).agg(
         F.count_if("accepted").cast("bigint").alias("accepted_lines"),
         F.count_if(~F.col("accepted")).cast("bigint").alias("rejected_lines"),

@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 import os
 import re
 from datetime import datetime
@@ -146,3 +147,32 @@ def test_reject_summary_accounts_for_every_reject(spark, data_root):
     rejects = feed_plans.listing_feed_rejects(spark, d)
     assert sum(r["lines"] for r in summary) == rejects.count()
     assert all(r["first_line_no"] <= r["last_line_no"] for r in summary)
+
+
+def test_lines_wait_for_a_header_in_a_later_file(spark, tmp_path):
+    """Made-up delivery whose data line arrives one micro-batch before its header, beside an empty listing table."""
+    import datetime as dt
+
+    from tablefit.sources.tables import FEED_SCHEMA, LISTING_COLUMNS, LISTING_SCHEMA
+    from tablefit.streaming.feed import feed_daily_counts_job, upsert_listing_feed_job
+
+    at = dt.datetime(2020, 3, 1, 12)
+    header = "S.No.," + ",".join(LISTING_COLUMNS[1:])
+    line = "77,Maruti Alto K10,Pune,2015,1000,Petrol,Manual,First,20 kmpl,998 CC,67 bhp,5,,3.5"
+    feed = tmp_path / "listing_feed.parquet"
+    late = "used_listings_2020-03-01_1.csv"
+    for rows in ([(late, 2, at, line), ("headless.csv", 2, at, line)], [(late, 1, at, header)]):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(str(feed))
+    spark.createDataFrame([("other.csv", 1, at, "x")], FEED_SCHEMA).write.parquet(str(tmp_path / "listing_feed_archive.parquet"))
+    spark.createDataFrame([], LISTING_SCHEMA).write.parquet(str(tmp_path / "car_listings.parquet"))
+    table = upsert_listing_feed_job(spark, str(tmp_path), str(tmp_path / "upsert"), buckets=2, max_files=1)
+    assert [r["s_no"] for r in table.collect()] == [77]
+    days = feed_daily_counts_job(spark, str(tmp_path), str(tmp_path / "daily"), max_files=1).collect()
+    assert [(r["deliveries"], r["accepted_lines"], r["rejected_lines"], r["listings"]) for r in days] == [(2, 1, 1, 1)]
+
+
+def test_file_names_without_a_date_have_none(spark):
+    from tablefit.plans.feed import file_date
+
+    names = [("used_listings_2020-02-30_1.csv",), ("headless.csv",), ("used_listings_2020-02-28_1.csv",)]
+    assert [str(r[0]) for r in spark.createDataFrame(names, ["f"]).select(file_date(F.col("f"))).collect()] == ["None", "None", "2020-02-28"]

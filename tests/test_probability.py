@@ -22,3 +22,9 @@ def test_f_upper_tail():
 def test_omnibus_needs_eight_values():
     assert pr.omnibus(0.1, 3.0, 7) is None
     assert pr.omnibus(0.0, 3.0, 1000) == pytest.approx(pr.kurtosis_z(3.0, 1000) ** 2 + pr.skew_z(0.0, 1000) ** 2)
+
+
+def test_symmetric_values_have_no_skew_score():
+    from tablefit.functions.probability import skew_z
+
+    assert skew_z(0.0, 100) == 0.0

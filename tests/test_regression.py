@@ -86,3 +86,10 @@ def test_iterative_fit_agrees_with_direct_solve(spark, data_root):
     assert set(exact) == set(approx)
     for term, est in exact.items():
         assert approx[term] == pytest.approx(est, rel=1e-4, abs=1e-6), term
+
+
+def test_category_levels_have_no_limit(spark):
+    from tablefit.operators.regression import category_levels
+
+    levels = category_levels(spark.range(5000).selectExpr("cast(id as string) AS city"), ["city"])
+    assert levels == {"city": sorted(str(i) for i in range(5000))}

@@ -100,6 +100,7 @@ def without_repeated_passages(documents: DataFrame, run: int = 3) -> DataFrame:
     documents = documents.select("doc_id", "text")
     runs = cut_lineage(documents.where("doc_id IS NOT NULL").mapInArrow(_run_rows(run), "doc_id bigint, at bigint, run bigint"))
     first = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1")
+    first = small_side(cut_lineage(first))  # as a table of its own, so that the join can split a run found everywhere
     later = runs.join(first, "run").where("doc_id <> first.doc_id OR at <> first.at")
     later = small_side(cut_lineage(later.groupBy("doc_id").agg(F.collect_set("at").alias("repeated"))), 100_000)
     found = documents.join(later, "doc_id", "left").select("doc_id", _without_parts(run)("text", "repeated").alias("found"))

@@ -127,10 +127,12 @@ def fit_languages(texts: DataFrame) -> LanguageModel:
     counts = texts.mapInArrow(_count_ngrams, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     counts = counts.toPandas()
     languages = sorted(counts["lang"].unique())
+    if not languages:
+        return LanguageModel([], np.zeros((0, 0), int), np.zeros((0, len(NGRAMS) * BUCKETS), np.float32))
     table = np.zeros((len(languages), len(NGRAMS), BUCKETS))
-    rows = np.searchsorted(languages, counts["lang"].to_numpy(str)) if languages else []
+    rows = np.searchsorted(languages, counts["lang"].to_numpy(str))
     table.reshape(len(languages), -1)[rows, counts["bucket"].to_numpy(int)] = counts["n"]
     table = (table + 0.5) / (table + 0.5).sum(axis=2, keepdims=True)
-    codes = codewords(len(languages)) if languages else np.zeros((0, 0), int)
+    codes = codewords(len(languages))
     weights = [np.log(table[c == 1].mean(axis=0) / table[c == 0].mean(axis=0)).ravel() for c in codes.T]
     return LanguageModel(languages, codes, np.array(weights, np.float32).reshape(codes.shape[1], len(NGRAMS) * BUCKETS))

@@ -5,19 +5,11 @@ median of the column among rows sharing the level's key values, as the column
 stands after its earlier levels. Rows whose key holds a NULL skip the level and
 a group with no value leaves the NULL.
 
-Levels of different columns that read independent data run together in one
-*pass*, and levels of one pass that share a key set share one median table.
-Per pass the work is:
-
-* one exact median table per key set (see ``quantiles``: value counts
-  aggregated map-side, no task holds an unbounded group);
-* a join of only the rows that still have a gap in the pass's columns to those
-  median tables (adaptive execution broadcasts a small table or splits a
-  skewed key); rows without gaps stream through untouched;
-* a lineage cut, so later passes read the filled table instead of re-deriving it.
-
-A level with no keys uses the whole table; its medians are a single row read
-back to the driver and applied as literals.
+Rows that agree in every key of the cascade get the same fills. So the cascade
+never touches the rows: it runs on *cells*, the counts of each column's values
+per combination of keys. Levels of different columns that read independent data
+run together in one *pass*, which takes one table of medians (see ``quantiles``)
+and settles the gaps it can. The fills are joined to the rows once, at the end.
 """
 
 from __future__ import annotations
@@ -25,11 +17,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.operators.quantiles import approx_group_medians, group_medians
-from tablefit.session import cut_lineage
+from tablefit.operators.quantiles import counted_quantiles
+from tablefit.session import cut_lineage, temporary_table
 
 
 @dataclass(frozen=True)
@@ -59,9 +51,6 @@ LISTING_PASSES: list[list[Level]] = [
     [Level(("Brand",), ("new_price_num",)), Level((), ("Seats",), constant=5.0)],
 ]
 
-IMPUTED_COLUMNS = ("Engine", "Power", "Mileage", "Seats", "new_price_num")
-
-
 def column_levels(passes: Sequence[Sequence[Level]]) -> dict[str, list[int]]:
     """For each filled column, the pass index of its 1st, 2nd, ... level."""
     out: dict[str, list[int]] = {}
@@ -76,117 +65,101 @@ def column_levels(passes: Sequence[Sequence[Level]]) -> dict[str, list[int]]:
     return out
 
 
-def _fill_condition(level: Level) -> F.Column:
-    gap = F.lit(False)
-    for c in level.columns:
-        gap = gap | F.col(c).isNull()
-    for k in level.keys:
-        gap = gap & F.col(k).isNotNull()
-    return gap
-
-
-def _needs_fill(levels: Sequence[Level]) -> F.Column:
-    """Rows with a gap that some level of the pass may fill."""
-    cond = F.lit(False)
-    for level in levels:
-        cond = cond | (_fill_condition(level) if level.keys else _any_null(level.columns))
-    return cond
+def _cells(df: DataFrame, keys: Sequence[str], columns: Sequence[str], exact: bool) -> DataFrame:
+    """Rows ``(*keys, column_name, value, cnt)``, gaps included.
 
+    Equal values are counted, map-side first. Sketches take no counts, so for
+    them every value keeps a row of its own.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
+    long = df.select(*keys, F.explode(pairs).alias("kv")).select(*keys, "kv.*")
+    if not exact:
+        return long.withColumn("cnt", F.lit(1).cast("bigint"))
+    return long.groupBy(*keys, "column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
-def _any_null(columns: Sequence[str]) -> F.Column:
-    gap = F.lit(False)
-    for c in columns:
-        gap = gap | F.col(c).isNull()
-    return gap
 
+def _pass_key(levels: Sequence[Level]) -> Column:
+    """The key values by which a pass groups a cell's column; NULL if the pass skips the cell."""
+    key = F.lit(None).cast("array<string>")
+    for level in levels:
+        if level.constant is None:
+            values = F.array(*[F.col(k).cast("string") for k in level.keys]).cast("array<string>")
+            known = F.lit(True)
+            for k in level.keys:
+                known = known & F.col(k).isNotNull()
+            key = F.when(F.col("column_name").isin(*level.columns) & known, values).otherwise(key)
+    return key
 
-def _fill_pass(df: DataFrame, levels: Sequence[Level], tables: Sequence) -> DataFrame:
-    """Apply one pass: only rows with a gap are joined to the pass's median tables.
 
-    A row whose key is NULL finds no median and keeps its gap; ``coalesce``
-    never changes a known value.
-    """
-    cond = _needs_fill(levels)
-    need = df.where(cond)
-    fills = {}
-    for i, (level, table) in enumerate(zip(levels, tables)):
-        if level.constant is not None:
-            fills.update({c: F.lit(level.constant) for c in level.columns})
-        elif not level.keys:
-            fills.update({c: F.lit(table.get(c)).cast("double") for c in level.columns})
-        else:
-            renamed = table.select(*level.keys, *[F.col(c).alias(f"_median{i}_{c}") for c in level.columns])
-            need = need.join(renamed, list(level.keys), "left")
-            fills.update({c: F.col(f"_median{i}_{c}") for c in level.columns})
-    need = need.withColumns({c: F.coalesce(F.col(c), v) for c, v in fills.items()}).select(*df.columns)
-    return df.where(~cond).unionByName(need)
-
-
-def _median_table(df: DataFrame, level: Level, exact: bool, accuracy: int):
-    if level.constant is not None:
-        return None
+def _medians(cells: DataFrame, exact: bool, accuracy: int) -> DataFrame:
+    """Median per ``(key, column_name)``; the sketch's rank error is about 1/accuracy."""
     if exact:
-        table = group_medians(df, level.keys, level.columns)
-    else:
-        table = approx_group_medians(df, level.keys, level.columns, accuracy=accuracy)
-    if not level.keys:
-        row = table.first()
-        return row.asDict() if row is not None else {}
-    return table
+        return counted_quantiles(cells, ["key"], [0.5]).select("key", "column_name", F.col("quantile").alias("median"))
+    return cells.groupBy("key", "column_name").agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
 
 
-def impute_passes(
+def gap_fills(
     df: DataFrame,
     passes: Sequence[Sequence[Level]] = LISTING_PASSES,
     *,
     exact: bool = True,
     accuracy: int = 10_000,
-) -> list[DataFrame]:
-    """Run the cascade; returns the materialized table after each pass (the last is the result)."""
-    column_levels(passes)
-    current = cut_lineage(df)
-    outputs = []
-    for levels in passes:
-        tables = [_median_table(current, level, exact, accuracy) for level in levels]
-        current = cut_lineage(_fill_pass(current, levels, tables))
-        outputs.append(current)
-    return outputs
+) -> DataFrame:
+    """Run the cascade: one row per combination of keys and column with a gap.
+
+    Returns the keys, column_name, cnt (rows with that gap), value (the fill;
+    NULL if no level had one) and filled_in (the index of the pass that set it).
+    """
+    columns = list(column_levels(passes))
+    keys = list(dict.fromkeys(k for levels in passes for level in levels for k in level.keys))
+    with temporary_table(_cells(df, keys, columns, exact)) as cells:
+        known = cells.where("value IS NOT NULL")
+        gaps = cells.where("value IS NULL").withColumn("filled_in", F.lit(None).cast("int"))
+        for i, levels in enumerate(passes):
+            key = _pass_key(levels)
+            fill = F.lit(None).cast("double")
+            for level in levels:
+                if level.constant is not None:
+                    fill = F.when(F.col("column_name").isin(*level.columns), F.lit(level.constant)).otherwise(fill)
+            if any(level.constant is None for level in levels):
+                seen = known.unionByName(gaps.where("value IS NOT NULL").drop("filled_in"))
+                medians = _medians(seen.withColumn("key", key).where("key IS NOT NULL"), exact, accuracy)
+                gaps = gaps.withColumn("key", key).join(medians, ["key", "column_name"], "left")
+                fill = F.coalesce(F.col("median"), fill)
+            found = F.col("value").isNull() & fill.isNotNull()
+            gaps = cut_lineage(
+                gaps.select(
+                    *keys,
+                    "column_name",
+                    "cnt",
+                    F.coalesce("value", fill).alias("value"),
+                    F.when(found, F.lit(i)).otherwise(F.col("filled_in")).alias("filled_in"),
+                )
+            )
+    return gaps
 
 
 def impute(df: DataFrame, passes: Sequence[Sequence[Level]] = LISTING_PASSES, **kw) -> DataFrame:
-    """The table with gaps filled by the cascade."""
-    return impute_passes(df, passes, **kw)[-1]
+    """The table with gaps filled by the cascade, written once; options as for ``gap_fills``."""
+    columns = list(column_levels(passes))
+    with temporary_table(df) as rows:
+        fills = gap_fills(rows, passes, **kw)
+        keys = [c for c in fills.columns if c not in ("column_name", "cnt", "value", "filled_in")]
+        wide = fills.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
+            *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"_fill_{c}") for c in columns]
+        )
+        same = F.lit(True)
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+        filled = rows.join(wide, same, "left").withColumns({c: F.coalesce(c, f"_fill_{c}") for c in columns})
+        return cut_lineage(filled.select(*df.columns))
 
 
-def fill_audit(
-    start: DataFrame,
-    outputs: Sequence[DataFrame],
-    passes: Sequence[Sequence[Level]] = LISTING_PASSES,
-    columns: Sequence[str] = IMPUTED_COLUMNS,
-) -> DataFrame:
+def fill_audit(df: DataFrame, passes: Sequence[Sequence[Level]] = LISTING_PASSES) -> DataFrame:
     """Gaps per column before any fill (level 0) and after each of its levels."""
-    levels = column_levels(passes)
-
-    def null_counts(df: DataFrame, stage: int) -> DataFrame:
-        return df.agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]
-        ).select(
-            F.lit(stage).alias("stage"),
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("gaps")) for c in columns])
-            ).alias("kv"),
-        )
-
-    counts = null_counts(start, -1)
-    for i, out in enumerate(outputs):
-        counts = counts.unionByName(null_counts(out, i))
-    counts = counts.select("stage", "kv.column_name", "kv.gaps")
-    mapping = [(c, 0, -1) for c in columns] + [
-        (c, j + 1, stage) for c in columns for j, stage in enumerate(levels.get(c, []))
-    ]
-    level_map = counts.sparkSession.createDataFrame(
-        mapping, "column_name string, level int, stage int"
-    )
-    return level_map.join(counts, ["column_name", "stage"]).select(
-        "column_name", "level", F.col("gaps").cast("bigint").alias("gaps")
-    )
+    steps = [(c, 0, -1) for c in column_levels(passes)]
+    steps += [(c, j + 1, i) for c, found in column_levels(passes).items() for j, i in enumerate(found)]
+    steps = df.sparkSession.createDataFrame(steps, "column_name string, level int, pass int")
+    gaps = gap_fills(df, passes).groupBy("column_name", "filled_in").agg(F.sum("cnt").alias("cnt"))
+    left = F.when(F.col("filled_in").isNull() | (F.col("filled_in") > F.col("pass")), F.col("cnt"))
+    return steps.join(gaps, "column_name", "left").groupBy("column_name", "level").agg(F.coalesce(F.sum(left), F.lit(0)).alias("gaps"))

@@ -203,8 +203,21 @@ def long_quantiles(
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``(*keys, column_name)`` of a long table of non-null values."""
+    once = long.withColumn("cnt", F.lit(1))
+    return counted_quantiles(once, keys, probs, max_distinct=max_distinct, buckets=buckets)
+
+
+def counted_quantiles(
+    counts: DataFrame,
+    keys: Sequence[str],
+    probs: Sequence[float],
+    *,
+    max_distinct: int = DEFAULT_MAX_DISTINCT,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """``long_quantiles`` of a table whose rows each stand for ``cnt`` equal values."""
     group = [*keys, "column_name"]
-    vc = long.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    vc = counts.groupBy(*group, "value").agg(F.sum("cnt").alias("cnt"))
     # The value counts are written once; both the size check and the final
     # pass read them. No group holds more distinct values than there are rows.
     vc = cut_lineage(vc)

@@ -21,12 +21,8 @@ def parsed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.parse_listings(raw, read_table(spark, data_dir, "brand_aliases"))
 
 
-def imputed_passes(spark: SparkSession, data_dir: str, *, exact: bool = True) -> list[DataFrame]:
-    return im.impute_passes(parsed_listings(spark, data_dir), exact=exact)
-
-
 def imputed_listings(spark: SparkSession, data_dir: str, *, exact: bool = True) -> DataFrame:
-    return imputed_passes(spark, data_dir, exact=exact)[-1]
+    return im.impute(parsed_listings(spark, data_dir), exact=exact)
 
 
 def complete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +90,7 @@ def approx_impute_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps left in each imputed column at the start and after each of its levels."""
-    start = parsed_listings(spark, data_dir)
-    outputs = im.impute_passes(start)
-    return im.fill_audit(start, outputs)
+    return im.fill_audit(parsed_listings(spark, data_dir))
 
 
 def seats_unfilled_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -79,3 +81,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{root}/tablefit/stages/{uuid.uuid4().hex}"
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``cut_lineage`` for a table that is needed only inside the block; its files are removed at the end."""
+    spark = df.sparkSession
+    if checkpoint_root(spark) is None:
+        kept = cut_lineage(df)
+        yield kept
+        kept.unpersist()
+        return
+    path = work_dir(spark, "temporary")
+    df.write.mode("error").parquet(path)
+    yield spark.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -151,12 +151,12 @@ def _star_pairs(buckets: DataFrame) -> DataFrame:
 def _shingle_rows(shingle: int):
     def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for at in range(0, len(ids), 100):
-                sets = list(distinct_shingles(batch.column(1)[at : at + 100], shingle))
+            nodes, labels = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for at in range(0, len(nodes), 100):
+                sets = list(distinct_shingles(batch.column(2)[at : at + 100], shingle))
                 sizes = [len(x) for x in sets]
-                columns = [np.repeat(ids[at : at + 100], sizes), np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["node", "size", "shingle"])
+                columns = [np.repeat(x[at : at + 100], sizes) for x in (nodes, labels)] + [np.concatenate(sets).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["node", "label", "shingle"])
 
     return shingle_rows
 
@@ -174,12 +174,14 @@ def _rest_pairs(buckets: DataFrame, labels: DataFrame, texts: DataFrame, shingle
     mixed = rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     rows = cut_lineage(rows.join(mixed.select("key"), "key"))
     nodes = rows.select("node", "label").distinct()
-    words = texts.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
-    words = words.mapInArrow(_shingle_rows(shingle), "node bigint, size bigint, shingle bigint").join(nodes, "node")
+    # The label travels with the text: a row per shingle is shuffled by its shingle alone.
+    words = texts.withColumnRenamed("doc_id", "node").join(nodes, "node").select("node", "label", "text")
+    words = words.mapInArrow(_shingle_rows(shingle), "node bigint, label bigint, shingle bigint")
     across = words.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    counts = words.join(across, "shingle").groupBy("node", "size", F.pmod("shingle", F.lit(PARTS)).cast("int").alias("part"))
-    shared = counts.agg(F.count("*").alias("n")).groupBy("node", "size")
-    shared = shared.agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("n"))
+    counts = words.select("node", "shingle").join(across.select("shingle"), "shingle")
+    counts = counts.groupBy("node", F.pmod("shingle", F.lit(PARTS)).cast("int").alias("part")).agg(F.count("*").alias("n"))
+    shared = counts.groupBy("node").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("n"))
+    shared = shared.join(texts.select(F.col("doc_id").alias("node"), "size"), "node")
     shared = shared.where(F.expr(f"100 * total >= {percent} * size"))
     shared = shared.select("node", "size", F.expr(f"transform(sequence(0, {PARTS - 1}), p -> coalesce(n[p], 0))").alias("shared"))
     able = cut_lineage(rows.join(shared, "node"))

@@ -87,8 +87,17 @@ def complete_rows(imputed: DataFrame) -> DataFrame:
     return imputed.where(complete_condition(PARSED_COLUMNS))
 
 
-def finish_clean(complete: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Model-ready rows: brand class, integer engine and log columns."""
+def unpriced_rows(imputed: DataFrame) -> DataFrame:
+    """Imputed rows that only lack a price: no other gap outside ``New_Price``."""
+    others = [c for c in PARSED_COLUMNS if c != "Price"]
+    return imputed.where(F.col("Price").isNull() & complete_condition(others))
+
+
+def finish_clean(complete: DataFrame, tiers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Model-ready rows: brand class, integer engine and log columns.
+
+    ``carry`` names extra columns passed through unchanged, after the rest.
+    """
     from tablefit.operators.lookups import brand_class
 
     classed = brand_class(complete, tiers, "Brand", "Brand_Class")
@@ -99,4 +108,5 @@ def finish_clean(complete: DataFrame, tiers: DataFrame) -> DataFrame:
         "Ageofcar", "Mileage", "Power", "Seats", "Price",
         tx.log_positive(F.col("Kilometers_Driven")).alias("Kilometers_Driven_log"),
         tx.log_positive(F.col("Price")).alias("Price_log"),
+        *carry,
     )

@@ -1,67 +1,15 @@
-"""Generic column operators: dropping, selecting by type, casting, coercion, patching, alignment."""
+"""Choosing columns by type."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Names a CSV reader gives an unnamed leading index column.
-INDEX_COLUMN_NAMES = ("Unnamed: 0", "_c0")
-
-
-def drop_columns(df: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Drop the named columns and any unnamed leading index column."""
-    doomed = [c for c in [*columns, *INDEX_COLUMN_NAMES] if c in df.columns]
-    return df.drop(*doomed)
-
 
 def select_by_type(df: DataFrame, kind: str, exclude: Sequence[str] = ("s_no",)) -> DataFrame:
     """The numeric columns (``kind='numeric'``) or the text columns (``kind='text'``)."""
     wanted = T.NumericType if kind == "numeric" else T.StringType
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, wanted) and f.name not in exclude]
     return df.select(*cols)
-
-
-def features_and_target(df: DataFrame, targets: Sequence[str], key: str = "s_no") -> tuple[DataFrame, DataFrame]:
-    """Split into feature columns and target columns, both keeping the row key."""
-    features = [c for c in df.columns if c not in targets and c != key]
-    return df.select(key, *features), df.select(key, *targets)
-
-
-def drop_null_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows where none of ``columns`` is missing."""
-    return df.na.drop(subset=list(columns))
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Strict casts (bad text raises under ANSI mode; doubles to integers truncate)."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
-def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Lenient casts to double: text that is not a number, and NaN, become NULL."""
-    out = {}
-    for c in columns:
-        v = F.expr(f"try_cast(`{c}` AS DOUBLE)")
-        out[c] = F.when(~F.isnan(v), v)
-    return df.withColumns(out)
-
-
-def patch_where(df: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:
-    """Set columns to the given values (None for missing) on rows meeting ``condition``."""
-    return df.withColumns(
-        {c: F.when(condition, F.lit(v).cast(df.schema[c].dataType)).otherwise(F.col(c)) for c, v in values.items()}
-    )
-
-
-def align_rows(labels: DataFrame, features: DataFrame, key: str) -> DataFrame:
-    """The label rows whose key still has a feature row."""
-    return labels.join(features.select(key), key, "left_semi")
-
-
-def align_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Conform rows to a column list: extra columns dropped, absent ones added as 0.0."""
-    return df.select(*[F.col(c) if c in df.columns else F.lit(0.0).alias(c) for c in columns])

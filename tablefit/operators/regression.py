@@ -34,6 +34,11 @@ def model_rows(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("Price_log").isNotNull() & F.col("Kilometers_Driven_log").isNotNull())
 
 
+def fold_label(key: Column, folds: int = 5, seed: int = 42) -> Column:
+    """The fold of a row, 0 to ``folds`` - 1, from the same seeded hash of its key as the split."""
+    return (seeded_hash_unit(key, seed) % folds).cast("int")
+
+
 def split_label(key: Column, test_fraction: float = 0.3, seed: int = 42) -> Column:
     """'Test' when the seeded MD5 hash of the key falls in the lowest ``test_fraction`` of its range."""
     return F.when(seeded_hash_unit(key, seed) < F.lit(test_fraction * 2**32), "Test").otherwise("Train")
@@ -170,44 +175,69 @@ def select_features(c: np.ndarray, constant: Sequence[bool], tol: float = COLLIN
     """Keep, in order, each non-constant feature that is not a linear combination of kept earlier ones.
 
     Works on the correlation matrix of the centered features (the intercept is
-    implied), growing a Cholesky factor: a feature whose unexplained share of
-    variance falls below ``tol`` is dropped.
+    implied). Each kept feature is eliminated from those after it, which leaves
+    a later feature's unexplained share of variance on the diagonal; a share
+    of ``tol`` or less drops it.
     """
     k = c.shape[0]
+    sd = np.sqrt(np.maximum(np.diag(c), 0.0))
+    sd[sd == 0] = 1.0
+    left = c / np.outer(sd, sd)
     kept = [True] + [False] * (k - 1)
-    order: list[int] = []
-    chol = np.zeros((k, k))
     for j in range(1, k):
-        if constant[j] or c[j, j] <= 0:
-            continue
-        if order:
-            scale = math.sqrt(c[j, j])
-            r = np.array([c[i, j] / (math.sqrt(c[i, i]) * scale) for i in order])
-            m = len(order)
-            z = np.linalg.solve(np.tril(chol[:m, :m]), r) if m else np.zeros(0)
-            resid = 1.0 - float(z @ z)
-        else:
-            z, resid, m = np.zeros(0), 1.0, 0
-        if resid <= tol:
+        if constant[j] or c[j, j] <= 0 or left[j, j] <= tol:
             continue
-        chol[m, :m] = z
-        chol[m, m] = math.sqrt(resid)
-        order.append(j)
         kept[j] = True
+        left[j + 1 :, j + 1 :] -= np.outer(left[j + 1 :, j], left[j, j + 1 :]) / left[j, j]
     return kept
 
 
+@dataclass
+class DesignSums:
+    """The materialized design with the sums that both fits start from, and the features they keep."""
+
+    wide: DataFrame
+    n: int
+    mean: np.ndarray
+    c: np.ndarray
+    cxy: np.ndarray
+    syy: float
+    kept: list[bool]
+
+
+def design_sums(train: DataFrame, design: Design, target: str = TARGET) -> DesignSums:
+    wide = cut_lineage(design_wide(train, design, [target]).where(F.col(target).isNotNull()))
+    n, mean, var, constant = _moments(wide, design.k, target)
+    c, cxy, syy = _centered_products(wide, design.k, target, mean, var)
+    # Sums of centered products are (n - 1) times the sample covariances.
+    return DesignSums(wide, n, mean, c * (n - 1), cxy * (n - 1), syy * (n - 1), select_features(c, constant))
+
+
+def fit_iteratively(train: DataFrame, design: Design, target: str = TARGET) -> list[tuple[str, float]]:
+    """(term, estimate) of the same least squares found by MLlib's L-BFGS, without solving the normal equations."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    sums = design_sums(train, design, target)
+    kept = [i for i in range(1, design.k) if sums.kept[i]]
+    if not kept:
+        return [("Intercept", float(sums.mean[-1]))]
+    rows = VectorAssembler(inputCols=[f"f{i}" for i in kept], outputCol="features").transform(sums.wide)
+    solver = LinearRegression(
+        labelCol=target, solver="l-bfgs", regParam=0.0, elasticNetParam=0.0, maxIter=2000, tol=1e-15,
+        standardization=True, fitIntercept=True,
+    )
+    model = solver.fit(rows.select(target, "features"))
+    terms = zip(kept, model.coefficients.toArray())
+    return [("Intercept", float(model.intercept)), *[(design.names[i], float(b)) for i, b in terms]]
+
+
 def fit_ols(train: DataFrame, design: Design, target: str = TARGET) -> OlsFit:
     """Least squares with intercept over the training rows, after dropping constant and aliased features."""
     k = design.k
-    wide = cut_lineage(design_wide(train, design, [target]).where(F.col(target).isNotNull()))
-    n, mean, var, constant = _moments(wide, k, target)
-    c, cxy, syy = _centered_products(wide, k, target, mean, var)
-    # Sums of centered products are (n - 1) times the sample covariances.
-    c, cxy, syy = c * (n - 1), cxy * (n - 1), syy * (n - 1)
-    means, my = mean[:k], float(mean[k])
-    n = int(n)
-    kept = select_features(c, constant)
+    sums = design_sums(train, design, target)
+    wide, n, c, cxy, syy, kept = sums.wide, sums.n, sums.c, sums.cxy, sums.syy, sums.kept
+    means, my = sums.mean[:k], float(sums.mean[k])
     idx = [i for i in range(1, k) if kept[i]]
     scale = np.sqrt(np.array([c[i, i] for i in idx])) if idx else np.zeros(0)
     if idx:
@@ -294,12 +324,15 @@ def fit_summary(spark: SparkSession, fit: OlsFit) -> DataFrame:
     )
 
 
-def consecutive_sq_diff(df: DataFrame, order_col: str, value_col: str, ranges: int = 64) -> float:
+def consecutive_sq_diff(df: DataFrame, order_col: str, value_col: str, ranges: int | None = None) -> float:
     """Sum of squared differences of ``value_col`` between rows consecutive in ``order_col``.
 
-    Rows are range-partitioned on the order; each range sums its inner
-    differences with ``lag``, and the few range boundaries are joined on the driver.
+    Rows are range-partitioned on the order, by default into as many ranges as a
+    shuffle has partitions; each range sums its inner differences with ``lag``,
+    and the few range boundaries are joined on the driver.
     """
+    if ranges is None:
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(df.select(order_col, value_col).repartitionByRange(ranges, order_col).withColumn("_r", F.spark_partition_id()))
     w = Window.partitionBy("_r").orderBy(order_col)
     inner = ranged.withColumn("_d", F.col(value_col) - F.lag(value_col).over(w))

@@ -14,11 +14,6 @@ def classified_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.classify_lines(fd.distinct_lines(read_table(spark, data_dir, "listing_feed")))
 
 
-def read_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted feed lines as typed listing rows, with file, position and arrival."""
-    return fd.accepted_rows(classified_feed(spark, data_dir))
-
-
 def listing_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that cannot become listing rows, with the first reason each fails."""
     return fd.rejected_rows(classified_feed(spark, data_dir))

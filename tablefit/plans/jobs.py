@@ -7,36 +7,104 @@ checkpoint folder (``spark.checkpoint.dir``) and return the result table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.functions.text import utc_date
 from tablefit.operators import clean as cl
+from tablefit.operators import impute as im
 from tablefit.operators import regression as rg
 from tablefit.plans import listings as ls
 from tablefit.plans import price_model as pm
+from tablefit.plans.feed import classified_feed
 from tablefit.session import work_dir
-from tablefit.sources.tables import read_table, write_csv
+from tablefit.sources import feed as fd
+from tablefit.sources.tables import read_csv, read_listings, read_listings_csv, read_table, write_csv
 from tablefit.streaming import feed as sf
 from tablefit.streaming import requests as sr
+from tablefit.streaming.common import path_exists
 
+PREDICTION_COLUMNS = ["s_no", "split", "actual_price", "predicted_log_price", "predicted_price"]
 
-def clean_listings_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Clean raw listings into the model-ready table at ``out/clean`` (replacing it).
+
+def write_clean(raw: DataFrame, aliases: DataFrame, tiers: DataFrame, out: str) -> DataFrame:
+    """Clean raw listings (one row per s_no) into the model-ready table at ``out/clean`` (replacing it).
 
     Also writes ``out/filter_audit``: row counts before and after the name,
     model and completeness filters.
     """
-    imputed = ls.imputed_listings(spark, data_dir)
-    complete = cl.complete_rows(imputed)
-    cl.finish_clean(complete, read_table(spark, data_dir, "brand_tiers")).write.mode("overwrite").parquet(f"{out}/clean")
-    ls.filter_audit(spark, data_dir, imputed).write.mode("overwrite").parquet(f"{out}/filter_audit")
-    return spark.read.parquet(f"{out}/clean")
+    imputed = im.impute(cl.parse_listings(raw, aliases))
+    cl.finish_clean(cl.complete_rows(imputed), tiers).write.mode("overwrite").parquet(f"{out}/clean")
+    ls.filter_counts(raw, imputed).write.mode("overwrite").parquet(f"{out}/filter_audit")
+    return raw.sparkSession.read.parquet(f"{out}/clean")
+
+
+def clean_listings_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """``write_clean`` for the listing table in ``data_dir``."""
+    return write_clean(read_listings(spark, data_dir), *_lookups(spark, data_dir), out)
+
+
+def clean_listings_csv_job(spark: SparkSession, csv: str, data_dir: str, out: str) -> DataFrame:
+    """``write_clean`` for listings delivered as a headed CSV file or folder; ``data_dir`` holds the brand lookups."""
+    return write_clean(read_listings_csv(spark, csv), *_lookups(spark, data_dir), out)
+
+
+def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "brand_aliases"), read_table(spark, data_dir, "brand_tiers")
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_listings_job(spark, data_dir, work_dir(spark, "clean_listings"))
 
 
+def price_model_fit_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Fit the price model, keep it at ``out/model`` for later scoring, and report its terms."""
+    model = pm.train_price_model(spark, data_dir)
+    sr.save_model(spark, model.design, model.fit, f"{out}/model")
+    return rg.coefficient_table(spark, model.fit)
+
+
+def price_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_model_fit_job(spark, data_dir, work_dir(spark, "price_model_fit"))
+
+
+def _written_csv(df: DataFrame, path: str) -> DataFrame:
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)
+
+
+def predictions_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write the predictions of both splits as a headed CSV folder at ``out`` (replacing it); returns its rows."""
+    pred = pm.predictions(pm.train_price_model(spark, data_dir))
+    return _written_csv(pred.select(*PREDICTION_COLUMNS), out)
+
+
+def price_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions_job(spark, data_dir, work_dir(spark, "price_model_predictions"))
+
+
+def prediction_pairs_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write both splits' predictions side by side as a headed CSV folder at ``out`` (replacing it); returns its rows."""
+    return _written_csv(pm.prediction_pairs(pm.predictions(pm.train_price_model(spark, data_dir))), out)
+
+
+def prediction_pairs_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prediction_pairs_job(spark, data_dir, work_dir(spark, "prediction_pairs_by_position"))
+
+
+def read_listing_feed_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Accepted feed lines as typed listing rows; rejected lines go to ``out/rejected`` with their reason."""
+    classified = classified_feed(spark, data_dir)
+    fd.rejected_rows(classified).write.mode("overwrite").parquet(f"{out}/rejected")
+    return fd.accepted_rows(classified)
+
+
+def read_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_listing_feed_job(spark, data_dir, work_dir(spark, "read_listing_feed"))
+
+
 def used_car_price_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """The whole job: clean, fit the log-price model, write predictions and reports.
 
@@ -52,7 +120,7 @@ def used_car_price_job(spark: SparkSession, data_dir: str, out: str) -> DataFram
     rg.coefficient_table(spark, model.fit).write.mode("overwrite").parquet(f"{out}/coefficients")
     rg.fit_summary(spark, model.fit).write.mode("overwrite").parquet(f"{out}/fit_summary")
     pred = pm.predictions(model)
-    write_csv(pred.select("s_no", "split", "actual_price", "predicted_log_price", "predicted_price"), f"{out}/predictions")
+    write_csv(pred.select(*PREDICTION_COLUMNS), f"{out}/predictions")
     write_csv(pm.prediction_pairs(pred), f"{out}/prediction_pairs")
     train_resid = pred.where(F.col("split") == "Train").select(
         "s_no", (F.col("Price_log") - F.col("predicted_log_price")).alias("e")
@@ -73,28 +141,59 @@ def upsert_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.upsert_listing_feed_job(spark, data_dir, work_dir(spark, "upsert_listing_feed"))
 
 
-def _refreshing(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    """Run the upsert stream, rebuilding ``build(listings)`` into ``work/refreshed`` after every batch."""
-    work = work_dir(spark, name)
+def upsert_listing_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version each listing has had, with the delivery that brought it."""
+    return sf.listing_history_job(spark, data_dir, work_dir(spark, "upsert_listing_feed_history"))
+
+
+def refreshed_table_job(spark: SparkSession, data_dir: str, work: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge the streamed feed and rebuild ``build(listings)`` at ``work/refreshed`` after every batch.
+
+    Running it again over the same ``work`` takes up the stream where it stopped.
+    """
 
     def rebuild(listings: DataFrame, batch_id: int) -> None:
         build(listings).write.mode("overwrite").parquet(f"{work}/refreshed")
 
     merged = sf.upsert_listing_feed_job(spark, data_dir, work, on_merged=rebuild)
-    if not sf.path_exists(spark, f"{work}/refreshed"):
+    if not path_exists(spark, f"{work}/refreshed"):
         rebuild(merged, -1)
     return spark.read.parquet(f"{work}/refreshed")
 
 
 def refreshed_brand_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    aliases = read_table(spark, data_dir, "brand_aliases")
-    return _refreshing(spark, data_dir, "refreshed_brand_price_stats", lambda l: ls.brand_stats_from(l, aliases))
+    aliases, _ = _lookups(spark, data_dir)
+    work = work_dir(spark, "refreshed_brand_price_stats")
+    return refreshed_table_job(spark, data_dir, work, lambda listings: ls.brand_stats_from(listings, aliases))
 
 
 def refreshed_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    aliases = read_table(spark, data_dir, "brand_aliases")
-    tiers = read_table(spark, data_dir, "brand_tiers")
-    return _refreshing(spark, data_dir, "refreshed_clean_listings", lambda l: ls.clean_from(l, aliases, tiers))
+    aliases, tiers = _lookups(spark, data_dir)
+    work = work_dir(spark, "refreshed_clean_listings")
+    return refreshed_table_job(spark, data_dir, work, lambda listings: ls.clean_from(listings, aliases, tiers))
+
+
+def feed_drift_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Monthly error of the saved price model on the listings whose current row a delivery set.
+
+    The model is fitted on the listing table alone and read back from
+    ``out/model``; delivered rows are only scored.
+    """
+    price_model_fit_job(spark, data_dir, out)
+    predicted = sr.prediction_from(*sr.load_model(spark, f"{out}/model"))
+    listings = sf.upsert_listing_feed_job(spark, data_dir, out)
+    delivered = sf.current_versions(spark, out).where("arrived_at IS NOT NULL").select(
+        "s_no", F.trunc(utc_date(F.col("arrived_at")), "month").alias("month")
+    )
+    scored = rg.model_rows(ls.clean_from(listings, *_lookups(spark, data_dir))).join(delivered, "s_no").select(
+        "month", "Price_log", F.col("Price").alias("actual_price"), predicted.alias("predicted_log_price")
+    ).withColumn("predicted_price", F.exp("predicted_log_price"))
+    residual = F.avg(F.col("Price_log") - F.col("predicted_log_price")).alias("mean_log_residual")
+    return scored.groupBy("month").agg(residual, *rg.error_metrics()).select("month", "rows", "mean_log_residual", "RMSE", "MAPE")
+
+
+def price_model_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_drift_job(spark, data_dir, work_dir(spark, "price_model_feed_drift"))
 
 
 def parse_feed_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.functions import text as tx
 from tablefit.operators import clean as cl
 from tablefit.operators import impute as im
 from tablefit.operators.quantiles import group_quantiles
@@ -105,9 +106,13 @@ def filter_audit(spark: SparkSession, data_dir: str, imputed: DataFrame | None =
 
     ``imputed`` may pass an already imputed table to avoid running the cascade again.
     """
-    from tablefit.functions import text as tx
+    if imputed is None:
+        imputed = imputed_listings(spark, data_dir)
+    return filter_counts(read_listings(spark, data_dir), imputed)
 
-    raw = read_listings(spark, data_dir)
+
+def filter_counts(raw: DataFrame, imputed: DataFrame) -> DataFrame:
+    """The filter audit of any raw listing table (one row per s_no) and its imputed rows."""
     tokens = tx.name_tokens(F.col("Name"))
     three = F.get(tokens, 2).isNotNull()
     first = raw.agg(
@@ -115,8 +120,6 @@ def filter_audit(spark: SparkSession, data_dir: str, imputed: DataFrame | None =
         F.count_if(F.col("Name").isNotNull()).alias("named"),
         F.count_if(F.col("Name").isNotNull() & three).alias("modelled"),
     )
-    if imputed is None:
-        imputed = imputed_listings(spark, data_dir)
     last = imputed.agg(
         F.count(F.lit(1)).alias("parsed"),
         F.count_if(cl.complete_condition(cl.PARSED_COLUMNS)).alias("complete"),

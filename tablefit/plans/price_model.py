@@ -6,16 +6,17 @@ fit); the query functions below build their reports from its result.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.operators import clean as cl
 from tablefit.operators import regression as rg
 from tablefit.operators.ordering import global_row_number, top_k
 from tablefit.plans import listings as ls
 from tablefit.session import cut_lineage
+from tablefit.sources.tables import read_table
 
 # The standard what-if quote: a listing re-described with these values.
 STANDARD_QUOTE = {
@@ -117,15 +118,6 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rg.design_long(rows, design, ["s_no", "split"])
 
 
-def price_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rg.coefficient_table(spark, train_price_model(spark, data_dir).fit)
-
-
-def price_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    pred = predictions(train_price_model(spark, data_dir))
-    return pred.select("s_no", "split", "actual_price", "predicted_log_price", "predicted_price")
-
-
 def price_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics(predictions(train_price_model(spark, data_dir)))
 
@@ -142,13 +134,9 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rg.residual_diagnostics(spark, train_pred, model.fit)
 
 
-def prediction_pairs_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prediction_pairs(predictions(train_price_model(spark, data_dir)))
-
-
 def first_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` positions of the wide predictions file."""
-    return prediction_pairs_by_position(spark, data_dir).where(F.col("position") < n)
+    return prediction_pairs(predictions(train_price_model(spark, data_dir))).where(F.col("position") < n)
 
 
 def price_model_residuals_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,29 +157,45 @@ def price_model_residuals_by_group(spark: SparkSession, data_dir: str) -> DataFr
 
 def what_if_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote for the cleaned listing with the smallest s_no under the standard overrides."""
-    model = train_price_model(spark, data_dir)
-    clean = ls.clean_table(spark, data_dir)
+    clean = cut_lineage(ls.clean_table(spark, data_dir))
+    model = train(model_table(clean))
     first = top_k(clean, [F.col("s_no")], 1).drop("rank")
     return what_if(model, first).select("s_no", "predicted_log_price", "predicted_price")
 
 
 def price_model_iterative_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same regression solved by MLlib's L-BFGS on the kept features."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
-    model = train_price_model(spark, data_dir)
-    fit, design = model.fit, model.design
-    kept = [i for i in range(1, design.k) if fit.kept[i]]
-    train = model.rows.where(F.col("split") == "Train").select(
-        F.col(rg.TARGET).alias("label"), *[design.exprs[i].alias(f"f{i}") for i in kept]
-    )
-    assembled = VectorAssembler(inputCols=[f"f{i}" for i in kept], outputCol="features").transform(train)
-    lr = LinearRegression(
-        solver="l-bfgs", regParam=0.0, elasticNetParam=0.0, maxIter=2000, tol=1e-15, standardization=True, fitIntercept=True
+    rows = model_table(ls.clean_table(spark, data_dir))
+    design = rg.build_design(rg.category_levels(rows))
+    terms = rg.fit_iteratively(rows.where(F.col("split") == "Train"), design)
+    return spark.createDataFrame(terms, "term string, estimate double")
+
+
+def price_unpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated price of every listing that lacks nothing but a price; NULL where its kilometres are not positive."""
+    imputed = ls.imputed_listings(spark, data_dir)
+    tiers = read_table(spark, data_dir, "brand_tiers")
+    model = train(model_table(cl.finish_clean(cl.complete_rows(imputed), tiers)))
+    unpriced = cl.finish_clean(cl.unpriced_rows(imputed), tiers, carry=("Brand",))
+    usable = F.col("Kilometers_Driven_log").isNotNull()
+    return score(model, unpriced).select(
+        "s_no", "Brand", *[F.when(usable, F.col(c)).alias(c) for c in ("predicted_log_price", "predicted_price")]
     )
-    m = lr.fit(assembled)
-    rows = [("Intercept", float(m.intercept))] + [
-        (design.names[i], float(c)) for i, c in zip(kept, m.coefficients.toArray())
-    ]
-    return spark.createDataFrame(rows, "term string, estimate double")
+
+
+def cross_validate(clean: DataFrame, folds: int = 5) -> DataFrame:
+    """Price error per fold, each fold predicted by a fit on the others; NULL when there is only one fold."""
+    rows = cut_lineage(rg.model_rows(clean).withColumn("fold", rg.fold_label(F.col("s_no"), folds)))
+    design = rg.build_design(rg.category_levels(rows))
+    present = [r["fold"] for r in rows.select("fold").distinct().collect()]
+    predicted = F.lit(None).cast("double")
+    for fold in present if len(present) > 1 else []:
+        fit = rg.fit_ols(rows.where(F.col("fold") != fold), design)
+        predicted = F.when(F.col("fold") == fold, rg.prediction_expr(fit, design)).otherwise(predicted)
+    scored = rows.select("fold", F.col("Price").alias("actual_price"), F.exp(predicted).alias("predicted_price"))
+    return scored.groupBy("fold").agg(*rg.error_metrics()).select("fold", "rows", "RMSE", "MAE", "MAPE")
+
+
+def price_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validation of the price regression."""
+    return cross_validate(ls.clean_table(spark, data_dir))

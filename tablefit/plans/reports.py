@@ -13,8 +13,10 @@ from tablefit.functions import text as tx
 from tablefit.operators import clean as cl
 from tablefit.operators import distributions as ds
 from tablefit.operators import profile as pf
+from tablefit.operators.columns import select_by_type
 from tablefit.operators.ordering import global_row_number
 from tablefit.operators.quantiles import group_quantiles
+from tablefit.operators.spelling import nearest_spellings
 from tablefit.plans import listings as ls
 from tablefit.sources.tables import LISTING_COLUMNS, read_listings, read_table
 
@@ -193,3 +195,22 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return q.select(
         "Brand", F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("price"))).alias("z")
     ).select("Brand", F.col("z.p").alias("p"), F.col("z.price").alias("price"))
+
+
+def cleaned_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density histogram of each numeric column after gap filling, over the complete listings."""
+    complete = ls.complete_listings(spark, data_dir).withColumn("Engine", F.col("Engine").cast("bigint"))
+    return ds.histograms(complete, select_by_type(complete, "numeric").columns)
+
+
+def brand_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands without a tier that look like a known brand misspelt, with the brand they may stand for."""
+    tiers = read_table(spark, data_dir, "brand_tiers")
+    aliases = read_table(spark, data_dir, "brand_aliases")
+    counts = ls.parsed_listings(spark, data_dir).groupBy("Brand").agg(F.count(F.lit(1)).alias("rows"))
+    unknown = counts.join(tiers.select(F.col("brand").alias("Brand")), "Brand", "left_anti")
+    known = tiers.select(F.col("brand").alias("spelling"), F.col("brand").alias("meaning")).unionByName(
+        aliases.select(F.col("token").alias("spelling"), F.col("brand").alias("meaning"))
+    )
+    near = nearest_spellings(unknown.select(F.col("Brand").alias("word")), known).withColumnRenamed("word", "Brand")
+    return unknown.join(near, "Brand").select("Brand", "rows", F.col("meaning").alias("suggested_brand"), "distance")

@@ -83,6 +83,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote earlier in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
     """``cut_lineage`` for a table that is needed only inside the block; its files are removed at the end."""
@@ -95,5 +101,4 @@ def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
     path = work_dir(spark, "temporary")
     df.write.mode("error").parquet(path)
     yield spark.read.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    remove_folder(spark, path)

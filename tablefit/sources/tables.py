@@ -97,21 +97,42 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV file or folder; ``''``, ``NA``, ``NaN`` and ``null`` cells are missing."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    exprs = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, T.StringType):
-            c = F.when(~c.isin("", "NA", "NaN", "null"), c)
-        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            c = F.when(~F.isnan(c), c)
-        exprs.append(c.alias(field.name))
-    return df.select(*exprs)
+    """Read a headed CSV file or folder; cells that are empty, ``NA``, ``NaN`` or ``null`` are missing, quoted or not.
+
+    Columns get the types of ``schema``, by name; text that does not fit is
+    missing. Without a schema, a column whose every value is a number becomes
+    bigint or double, which takes one more pass. Quoted cells may hold line
+    breaks, so one task reads each file: deliver large tables as several files.
+    """
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    cells = {c: F.col(f"`{c}`") for c in raw.columns}
+    texts = raw.select(*[F.when(~v.isin("", "NA", "NaN", "null"), v).alias(c) for c, v in cells.items()])
+    if schema is not None:
+        return texts.select(*[cells[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    kinds = ("bigint", "double")
+    misfits = texts.agg(
+        *[F.count_if(v.isNotNull() & v.try_cast(k).isNull()).alias(f"{k} {c}") for c, v in cells.items() for k in kinds],
+        *[F.count(v).alias(f"filled {c}") for c, v in cells.items()],
+    ).first()
+    typed = []
+    for c, v in cells.items():
+        kind = next((k for k in kinds if misfits[f"filled {c}"] and not misfits[f"{k} {c}"]), "string")
+        typed.append(v.cast(kind).alias(c))
+    return texts.select(*typed)
+
+
+def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw listings from their headed CSV form, where the serial number is named ``S.No.``; repeats collapsed.
+
+    An unnamed leading index column and any other extra column are ignored.
+    """
+    key = "S.No."
+    named = T.StructType([T.StructField(key, T.LongType()), *LISTING_SCHEMA.fields[1:]])
+    listings = read_csv(spark, path, named).withColumnRenamed(key, "s_no")
+    return listings.where(F.col("s_no").isNotNull()).dropDuplicates(["s_no"])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder, replacing any earlier output at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(**options).csv(path)

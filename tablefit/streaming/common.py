@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -52,10 +53,11 @@ def run_to_completion(
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batch outputs under ``root`` (empty when none was written)."""
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, after: int | None = None) -> DataFrame:
+    """All batch outputs under ``root``, or those of batches later than ``after`` (empty when none was written)."""
     try:
-        return spark.read.schema(schema).parquet(root).drop("batch")
+        found = spark.read.schema(schema).parquet(root)
+        return (found if after is None else found.where(F.col("batch") > after)).drop("batch")
     except AnalysisException:
         return spark.createDataFrame([], schema)
 

@@ -1,12 +1,13 @@
 """Streaming jobs over the delivered listing feed.
 
 * ``upsert_listing_feed_job`` merges delivered files, as they arrive, into the
-  listing table by serial number (latest arrival wins). The table is Parquet,
-  partitioned by a hash bucket of ``s_no``; a micro-batch rewrites only the
-  buckets its lines touch (dynamic partition overwrite). The merge keeps, per
-  serial number, the version with the greatest (arrival, file, line), so
-  re-running a batch after a failure gives the same table: nothing is lost
-  or applied twice.
+  listing table by serial number (latest arrival wins). A micro-batch writes
+  only its own accepted lines; the table is the last snapshot plus the lines
+  accepted since, of which the version with the greatest (arrival, file, line)
+  counts. Now and then, and at the end, both are folded into a new snapshot,
+  which counts only once it is complete. So no live file is ever overwritten,
+  and a batch that runs again after a stop gives the same table.
+* ``listing_history_job`` numbers all versions that each listing has had.
 * ``parse_feed_listings_job`` applies the row-level listing parsing to each
   accepted line.
 * ``feed_daily_counts_job`` records each batch's deliveries and line outcomes
@@ -28,6 +29,8 @@ from pyspark.sql import types as T
 
 from tablefit.functions.text import utc_date
 from tablefit.operators import clean as cl
+from tablefit.operators.ordering import global_row_number
+from tablefit.session import remove_folder
 from tablefit.sources import feed as fd
 from tablefit.sources.tables import FEED_SCHEMA, LISTING_COLUMNS, LISTING_SCHEMA, read_listings, read_table
 from tablefit.streaming.common import (
@@ -39,15 +42,17 @@ from tablefit.streaming.common import (
     write_batch,
 )
 
-DEFAULT_BUCKETS = 64
-VERSION = ["v_arrived", "v_file", "v_line"]
+VERSION = ["arrived_at", "feed_file", "line_no"]
 TABLE_SCHEMA = T.StructType(
     [
         *LISTING_SCHEMA.fields,
-        T.StructField("v_arrived", T.TimestampType()), T.StructField("v_file", T.StringType()),
-        T.StructField("v_line", T.LongType()), T.StructField("bucket", T.IntegerType()),
+        T.StructField("arrived_at", T.TimestampType()), T.StructField("feed_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
     ]
 )
+BATCH_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+# The snapshot that holds the listings from before the first delivery.
+START = -1
 HEADER_SCHEMA = T.StructType(
     [T.StructField("feed_file", T.StringType()), T.StructField("arrived_at", T.TimestampType()), T.StructField("skip", T.IntegerType())]
 )
@@ -60,10 +65,6 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("s_no"), F.lit(buckets)).cast("int")
-
-
 def _classify_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> DataFrame:
     """Classify one micro-batch's lines and those that waited for a header; lines still without one wait on."""
     waited = read_batches(spark, batch_path(f"{work}/pending", batch_id - 1), FEED_SCHEMA)
@@ -78,84 +79,108 @@ def _classify_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work:
     return settled
 
 
+def last_batch(spark: SparkSession, work: str) -> int | None:
+    """The last micro-batch whose lines were classified; None before the first."""
+    return read_batches(spark, f"{work}/progress", BATCH_SCHEMA).agg(F.max("batch_id")).first()[0]
+
+
 def lines_without_header(spark: SparkSession, work: str) -> DataFrame:
     """The feed lines that still wait for their delivery's header after the last batch."""
-    if not path_exists(spark, f"{work}/progress"):
+    done = last_batch(spark, work)
+    if done is None:
         return spark.createDataFrame([], FEED_SCHEMA)
-    progress = spark.read.parquet(f"{work}/progress").agg(F.max("batch_id")).first()[0]
-    return read_batches(spark, batch_path(f"{work}/pending", progress), FEED_SCHEMA)
-
-
-def init_listing_table(listings: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the starting listing table once; an existing table (a restart) is kept."""
-    if path_exists(listings.sparkSession, table):
-        return
-    start = listings.select(
-        *LISTING_COLUMNS,
-        F.lit(None).cast("timestamp").alias("v_arrived"),
-        F.lit(None).cast("string").alias("v_file"),
-        F.lit(None).cast("bigint").alias("v_line"),
-        _bucket(buckets).alias("bucket"),
-    )
-    start.write.mode("overwrite").partitionBy("bucket").parquet(table)
+    return read_batches(spark, batch_path(f"{work}/pending", done), FEED_SCHEMA)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per s_no: the version with the greatest (v_arrived, v_file, v_line); NULLs are oldest."""
-    cols = [*LISTING_COLUMNS[1:], *VERSION, "bucket"]
-    best = versions.groupBy("s_no").agg(
-        F.max_by(F.struct(*cols), F.struct(*VERSION)).alias("best")
-    )
+    """One row per s_no: the version with the greatest (arrived_at, feed_file, line_no); NULLs are oldest."""
+    cols = [*LISTING_COLUMNS[1:], *VERSION]
+    best = versions.groupBy("s_no").agg(F.max_by(F.struct(*cols), F.struct(*VERSION)).alias("best"))
     return best.select("s_no", *[F.col(f"best.{c}").alias(c) for c in cols])
 
 
+def _last_snapshot(spark: SparkSession, work: str) -> int | None:
+    """The last batch that a complete snapshot holds; None before the first snapshot."""
+    return read_batches(spark, f"{work}/complete", BATCH_SCHEMA).agg(F.max("batch_id")).first()[0]
+
+
+def _write_snapshot(versions: DataFrame, work: str, batch_id: int) -> None:
+    """Write the table as of ``batch_id``, then mark it as complete."""
+    write_batch(versions, f"{work}/snapshots", batch_id)
+    write_batch(versions.sparkSession.range(batch_id, batch_id + 1).toDF("batch_id"), f"{work}/complete", batch_id)
+
+
+def current_versions(spark: SparkSession, work: str) -> DataFrame:
+    """The merged listing table with the arrival, file and line that set each row (NULL: no delivery did)."""
+    last = _last_snapshot(spark, work)
+    snapshot = spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/snapshots", last))
+    return latest_versions(snapshot.unionByName(read_batches(spark, f"{work}/accepted", TABLE_SCHEMA, after=last)))
+
+
 def upsert_listing_feed_job(
     spark: SparkSession,
     data_dir: str,
     work: str,
     *,
-    buckets: int = DEFAULT_BUCKETS,
+    snapshot_every: int = 16,
     on_merged: Callable[[DataFrame, int], None] | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Merge the streamed feed into the listing table under ``work``; returns the table."""
-    table = f"{work}/listings"
-    init_listing_table(read_listings(spark, data_dir), table, buckets)
+    """Merge the streamed feed into the listing table kept under ``work``; returns the table.
+
+    Running it again over the same ``work`` takes up the stream where it stopped.
+    ``on_merged(listings, batch_id)`` is called after every merged batch.
+    """
+    if _last_snapshot(spark, work) is None:
+        start = read_listings(spark, data_dir).select(
+            *LISTING_COLUMNS, *[F.lit(None).cast(TABLE_SCHEMA[c].dataType).alias(c) for c in VERSION]
+        )
+        _write_snapshot(start, work, START)
+    made: list[int] = []
+
+    def fold(batch_id: int) -> None:
+        _write_snapshot(current_versions(spark, work), work, batch_id)
+        for old in made:
+            remove_folder(spark, batch_path(f"{work}/snapshots", old))
+        made[:] = [batch_id]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = _classify_batch(spark, batch, batch_id, work)
-        write_batch(fd.accepted_rows(classified), f"{work}/accepted", batch_id)
-        accepted = spark.read.parquet(batch_path(f"{work}/accepted", batch_id))
-        incoming = accepted.select(
-            *LISTING_COLUMNS,
-            F.col("arrived_at").alias("v_arrived"),
-            F.col("feed_file").alias("v_file"),
-            F.col("line_no").alias("v_line"),
-            _bucket(buckets).alias("bucket"),
-        )
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if touched:
-            current = spark.read.schema(TABLE_SCHEMA).parquet(table).where(F.col("bucket").isin(touched))
-            merged = latest_versions(current.unionByName(incoming))
-            staged = f"{work}/staged/batch={batch_id}"
-            merged.write.mode("overwrite").parquet(staged)
-            (
-                spark.read.parquet(staged)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(table)
-            )
+        accepted = fd.accepted_rows(_classify_batch(spark, batch, batch_id, work))
+        write_batch(accepted.select(*TABLE_SCHEMA.names), f"{work}/accepted", batch_id)
         if on_merged is not None:
-            on_merged(listing_table(spark, table), batch_id)
+            on_merged(current_versions(spark, work).select(*LISTING_COLUMNS), batch_id)
+        if batch_id - _last_snapshot(spark, work) >= snapshot_every:
+            fold(batch_id)
 
     stream = file_stream(spark, data_dir, "listing_feed", FEED_SCHEMA, max_files)
     run_to_completion(stream, handle, f"{work}/checkpoint/upsert", "upsert_listing_feed")
-    return listing_table(spark, table)
-
-
-def listing_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*LISTING_COLUMNS)
+    done = last_batch(spark, work)
+    if done is not None and done > _last_snapshot(spark, work):
+        fold(done)
+    snapshot = batch_path(f"{work}/snapshots", _last_snapshot(spark, work))
+    return spark.read.schema(TABLE_SCHEMA).parquet(snapshot).select(*LISTING_COLUMNS)
+
+
+def listing_history_job(spark: SparkSession, data_dir: str, work: str, max_files: int | None = None) -> DataFrame:
+    """Every version of each listing, numbered from 1 in order of arrival, as a table at ``work/history``.
+
+    The numbers come from one global ordering, so a listing with very many
+    versions is still spread over tasks.
+    """
+    upsert_listing_feed_job(spark, data_dir, work, max_files=max_files)
+    start = spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/snapshots", START))
+    lines = read_batches(spark, f"{work}/accepted", TABLE_SCHEMA).dropDuplicates(fd.LINE_KEY)
+    numbered = global_row_number(start.unionByName(lines), ["s_no", *VERSION], "position")
+    spans = numbered.groupBy("s_no").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    history = numbered.join(spans, "s_no").select(
+        "s_no",
+        (F.col("position") - F.col("first") + 1).alias("version"),
+        (F.col("position") == F.col("last")).alias("is_current"),
+        *fd.LINE_KEY,
+        *LISTING_COLUMNS[1:],
+    )
+    history.write.mode("overwrite").parquet(f"{work}/history")
+    return spark.read.parquet(f"{work}/history")
 
 
 def parse_feed_listings_job(spark: SparkSession, data_dir: str, work: str, max_files: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tablefit.functions.text import utc_hour
 from tablefit.operators import regression as rg
 from tablefit.sources.tables import REQUEST_SCHEMA
-from tablefit.streaming.common import file_stream, read_batches, run_to_completion, write_batch
+from tablefit.streaming.common import batch_path, file_stream, read_batches, run_to_completion, write_batch
 
 OVERRIDE_COLUMNS = ["Kilometers_Driven", "Fuel_Type", "Transmission", "Owner_Type", "Location", "Brand_Class"]
 QUOTE_SCHEMA = T.StructType(
@@ -67,9 +67,10 @@ def score_price_requests_job(spark: SparkSession, data_dir: str, work: str, mode
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = batch.dropDuplicates(["request_id"])
         listing = clean.select("s_no", *[F.col(c).alias(f"_l_{c}") for c in OVERRIDE_COLUMNS], *[c for c in clean.columns if c not in OVERRIDE_COLUMNS and c != "s_no"])
-        joined = requests.join(listing, "s_no")
-        write_batch(requests.join(clean.select("s_no"), "s_no", "left_anti"), f"{work}/unknown", batch_id)
-        merged = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_l_{c}")) for c in OVERRIDE_COLUMNS})
+        write_batch(requests.join(listing.withColumn("known", F.lit(True)), "s_no", "left"), f"{work}/matched", batch_id)
+        matched = spark.read.parquet(batch_path(f"{work}/matched", batch_id))
+        write_batch(matched.where("known IS NULL").select(requests.columns), f"{work}/unknown", batch_id)
+        merged = matched.where("known").withColumns({c: F.coalesce(F.col(c), F.col(f"_l_{c}")) for c in OVERRIDE_COLUMNS})
         merged = rg.override_columns(merged, {})
         quotes = merged.select(
             "request_id", "s_no", "requested_at", pred.alias("predicted_log_price")

@@ -1,24 +1,7 @@
-from pyspark.sql import functions as F
+from tablefit.operators.columns import select_by_type
 
-from tablefit.operators import columns as cols
 
-
-def test_column_helpers(spark):
-    # rows made up for the test
-    df = spark.createDataFrame(
-        [(1, "a", "1.5", 0.0, 7), (2, None, "x", 5.0, 8), (3, "c", "NaN", 2.0, 9)],
-        "s_no long, Name string, txt string, Seats double, `Unnamed: 0` int",
-    )
-    assert cols.drop_columns(df, ["txt"]).columns == ["s_no", "Name", "Seats"]
-    assert cols.select_by_type(df, "numeric").columns == ["Seats", "Unnamed: 0"]
-    assert cols.select_by_type(df, "text").columns == ["Name", "txt"]
-    assert cols.drop_null_keys(df, ["Name"]).count() == 2
-    coerced = {r["s_no"]: r["txt"] for r in cols.coerce_numeric(df, ["txt"]).collect()}
-    assert coerced == {1: 1.5, 2: None, 3: None}
-    patched = {r["s_no"]: r["Seats"] for r in cols.patch_where(df, F.col("Seats") == 0, {"Seats": None}).collect()}
-    assert patched == {1: None, 2: 5.0, 3: 2.0}
-    assert cols.cast_columns(df, {"Seats": "bigint"}).schema["Seats"].dataType.simpleString() == "bigint"
-    feats, target = cols.features_and_target(df, ["Seats"])
-    assert target.columns == ["s_no", "Seats"] and "Seats" not in feats.columns
-    assert cols.align_rows(target, feats.where("s_no > 1"), "s_no").count() == 2
-    assert cols.align_features(df, ["Seats", "missing"]).first()["missing"] == 0.0
+def test_columns_by_type(spark):
+    df = spark.createDataFrame([(1, "a", 0.5, 7)], "s_no long, Name string, Seats double, Year int")
+    assert select_by_type(df, "numeric").columns == ["Seats", "Year"]
+    assert select_by_type(df, "text").columns == ["Name"]

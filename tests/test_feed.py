@@ -165,7 +165,7 @@ def test_lines_wait_for_a_header_in_a_later_file(spark, tmp_path):
         spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(str(feed))
     spark.createDataFrame([("other.csv", 1, at, "x")], FEED_SCHEMA).write.parquet(str(tmp_path / "listing_feed_archive.parquet"))
     spark.createDataFrame([], LISTING_SCHEMA).write.parquet(str(tmp_path / "car_listings.parquet"))
-    table = upsert_listing_feed_job(spark, str(tmp_path), str(tmp_path / "upsert"), buckets=2, max_files=1)
+    table = upsert_listing_feed_job(spark, str(tmp_path), str(tmp_path / "upsert"), max_files=1)
     assert [r["s_no"] for r in table.collect()] == [77]
     days = feed_daily_counts_job(spark, str(tmp_path), str(tmp_path / "daily"), max_files=1).collect()
     assert [(r["deliveries"], r["accepted_lines"], r["rejected_lines"], r["listings"]) for r in days] == [(2, 1, 1, 1)]

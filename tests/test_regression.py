@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablefit.operators import regression as rg
-from tablefit.plans import price_model as pm
+from tablefit.plans import jobs, price_model as pm
 
 
 def small_fit(spark, extra=None):
@@ -81,7 +81,7 @@ def test_md5_hash_of_key(spark):
 
 def test_iterative_fit_agrees_with_direct_solve(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
-    exact = {r["term"]: r["estimate"] for r in pm.price_model_fit(spark, d).collect() if not r["dropped"]}
+    exact = {r["term"]: r["estimate"] for r in jobs.price_model_fit(spark, d).collect() if not r["dropped"]}
     approx = {r["term"]: r["estimate"] for r in pm.price_model_iterative_fit(spark, d).collect()}
     assert set(exact) == set(approx)
     for term, est in exact.items():

@@ -4,7 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tablefit.functions.text import utc_date
-from tablefit.plans import feed, listings
+from tablefit.plans import feed, jobs, listings
 from tablefit.sources import feed as fd
 from tablefit.sources.tables import read_table
 from tablefit.streaming.feed import feed_daily_counts_job, parse_feed_listings_job, upsert_listing_feed_job
@@ -15,7 +15,7 @@ def test_streamed_parse_equals_batch_parse(spark, data_root):
     streamed = parse_feed_listings_job(spark, d, tempfile.mkdtemp(prefix="parse-"))
     from tablefit.operators.clean import parse_rows
 
-    batch = parse_rows(feed.read_listing_feed(spark, d), read_table(spark, d, "brand_aliases"), carry=tuple(fd.LINE_KEY))
+    batch = parse_rows(jobs.read_listing_feed(spark, d), read_table(spark, d, "brand_aliases"), carry=tuple(fd.LINE_KEY))
     assert streamed.columns == batch.columns
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
@@ -23,7 +23,7 @@ def test_streamed_parse_equals_batch_parse(spark, data_root):
 def test_daily_counts_equal_batch_counts(spark, data_root):
     d = os.path.join(data_root, "odd")
     got = {r["arrival_date"]: tuple(r) for r in feed_daily_counts_job(spark, d, tempfile.mkdtemp(prefix="daily-")).collect()}
-    acc = feed.read_listing_feed(spark, d).withColumn("day", utc_date(F.col("arrived_at")))
+    acc = jobs.read_listing_feed(spark, d).withColumn("day", utc_date(F.col("arrived_at")))
     rej = feed.listing_feed_rejects(spark, d).withColumn("day", utc_date(F.col("arrived_at")))
     deliveries = read_table(spark, d, "listing_feed").select("feed_file", "arrived_at").distinct().withColumn("day", utc_date(F.col("arrived_at")))
     want = {}
@@ -46,7 +46,7 @@ def test_refreshed_stats_equal_batch_over_merged_table(spark, data_root):
         listings.brand_stats_from(table, aliases).write.mode("overwrite").parquet(f"{work}/stats")
         seen.append(batch_id)
 
-    merged = upsert_listing_feed_job(spark, d, work, buckets=4, on_merged=rebuild)
+    merged = upsert_listing_feed_job(spark, d, work, on_merged=rebuild)
     assert seen
     got = sorted(map(tuple, spark.read.parquet(f"{work}/stats").collect()))
     want = sorted(map(tuple, listings.brand_stats_from(merged, aliases).collect()))

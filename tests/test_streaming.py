@@ -1,11 +1,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablefit.sources import feed as fd
 from tablefit.sources.tables import LISTING_COLUMNS, read_listings, read_table
-from tablefit.streaming.feed import upsert_listing_feed_job
+from tablefit.streaming.feed import listing_history_job, upsert_listing_feed_job
 from tablefit.streaming.requests import request_counts_hourly_job
 
 
@@ -25,13 +26,54 @@ def expected_upsert(spark, d):
 def test_upsert_matches_latest_version_and_survives_restart(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     work = tempfile.mkdtemp(prefix="upsert-")
-    first = sorted(tuple(r) for r in upsert_listing_feed_job(spark, d, work, buckets=8).collect())
+    first = sorted(tuple(r) for r in upsert_listing_feed_job(spark, d, work).collect())
     assert first == expected_upsert(spark, d)
     # a restart over the same folder finds nothing new and leaves the table unchanged
-    again = sorted(tuple(r) for r in upsert_listing_feed_job(spark, d, work, buckets=8).collect())
+    again = sorted(tuple(r) for r in upsert_listing_feed_job(spark, d, work).collect())
     assert again == first
 
 
+def test_merge_stopped_halfway_is_taken_up_again(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.001")
+    feed = read_table(spark, d, "listing_feed")
+    days = [r[0] for r in feed.select(F.to_date("arrived_at")).distinct().orderBy(F.to_date("arrived_at")).collect()]
+    middle = days[len(days) // 2]
+    for part in (F.to_date("arrived_at") < middle, F.to_date("arrived_at") >= middle):
+        feed.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "listing_feed.parquet"))
+    read_table(spark, d, "car_listings").write.parquet(str(tmp_path / "car_listings.parquet"))
+    work = str(tmp_path / "work")
+
+    def stop(listings, batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stopped after the lines were written")
+
+    with pytest.raises(Exception, match="stopped after the lines were written"):
+        upsert_listing_feed_job(spark, str(tmp_path), work, snapshot_every=1, on_merged=stop, max_files=1)
+    merged = upsert_listing_feed_job(spark, str(tmp_path), work, snapshot_every=1, max_files=1)
+    assert sorted(tuple(r) for r in merged.collect()) == expected_upsert(spark, d)
+    # only the starting table and the last snapshots of the two runs are left
+    assert len(list((tmp_path / "work" / "snapshots").iterdir())) <= 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_history_numbers_every_version_by_arrival(spark, data_root, scale, tmp_path):
+    d = os.path.join(data_root, scale)
+    history = listing_history_job(spark, d, str(tmp_path / "work")).collect()
+    found = {}
+    for r in sorted(history, key=lambda r: (r["s_no"], r["version"])):
+        found.setdefault(r["s_no"], []).append(r)
+    lines = fd.accepted_rows(fd.classify_lines(fd.distinct_lines(read_table(spark, d, "listing_feed")))).collect()
+    want = {r["s_no"]: [(None, None, None)] for r in read_listings(spark, d).collect()}
+    for r in sorted(lines, key=lambda r: (r["arrived_at"], r["feed_file"], r["line_no"])):
+        want.setdefault(r["s_no"], []).append((r["arrived_at"], r["feed_file"], r["line_no"]))
+    assert {k: [(r["arrived_at"], r["feed_file"], r["line_no"]) for r in v] for k, v in found.items()} == want
+    for versions in found.values():
+        assert [r["version"] for r in versions] == list(range(1, len(versions) + 1))
+        assert [r["is_current"] for r in versions] == [False] * (len(versions) - 1) + [True]
+    current = sorted(tuple(r[c] for c in LISTING_COLUMNS) for r in history if r["is_current"])
+    assert list(map(repr, current)) == list(map(repr, expected_upsert(spark, d)))
+
+
 def test_hourly_counts_count_each_request_once(spark, data_root):
     d = os.path.join(data_root, "odd")
     work = tempfile.mkdtemp(prefix="hourly-")

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -86,9 +88,11 @@ def find_spans(text: str | None) -> list[tuple[int, str, int]]:
         spans += [(m.start(), "access", m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), "hex", m.end()) for m in _HEX.finditer(text)]
     if assigns:
-        fixed = list(spans)
+        fixed = sorted(spans)
+        starts, reach = [a for a, _, _ in fixed], [0, *accumulate((b for _, _, b in fixed), max)]
         for name, start, end in dict.fromkeys(assigned_literals(text)):
-            if name_score(name) * literal_score(text[start:end]) >= LEAST_SCORE and not any(a <= start and end <= b for a, _, b in fixed):
+            covered = end <= reach[bisect_right(starts, start)]
+            if not covered and name_score(name) * literal_score(text[start:end]) >= LEAST_SCORE:
                 spans.append((start, "literal", end))
     return sorted(set(spans), key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 

@@ -149,6 +149,21 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert found[None][0] == passage
 
 
+def test_repeated_words_are_found_wherever_they_start(spark):
+    rng = random.Random(4)
+    passages = [prose(rng, 50 + k % 30) for k in range(30)]
+    rows = [(k, f"{prose(rng, 5 + k)} {passages[k]} {prose(rng, 20)}") for k in range(30)]
+    rows += [(100 + k, f"Start. {prose(rng, 3 + 7 * k % 16)}\n{prose(rng, k % 16)} {passages[k]} {prose(rng, 9)}") for k in range(30)]
+    rows += [(200, "la " * 100), (201, prose(rng, 100))]
+    found = {r[0]: r for r in sentence_spans.without_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all(found[k]["text"] == text and found[k]["n_removed"] == 0 for k, text in rows[:30] + rows[-1:])
+    for k in range(30):
+        before, after = rows[30 + k][1].split(passages[k])
+        left = found[100 + k]["text"]
+        assert left.startswith(before) and left.endswith(after) and found[100 + k]["n_removed"] > 0
+        assert len(left.split()) <= len((before + after).split()) + 20
+
+
 def test_page_text_leaves_furniture_out():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a></header><nav><ul><li>Menu</ul></nav>
     <div class="cookie notice">We use cookies, really.</div><article><h1>A &amp; B</h1><p>First  text, with <b>bold</b> words, and more of them.

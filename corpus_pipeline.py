@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.llm.common import corpus_session, held_out, read_table, small_side
+from tablefit.llm.common import corpus_session, read_table, small_side
 from tablefit.llm.decontaminate import benchmark_hits
-from tablefit.llm.language import fit_languages
+from tablefit.llm.language import fit_languages, has_letter
 from tablefit.llm.near_dedup import near_duplicates
 from tablefit.llm.packing import pack_documents
 from tablefit.llm.secret_scan import masked_text
@@ -19,9 +19,15 @@ from tablefit.session import cut_lineage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those whose language stays ambiguous; label the rest as predicted."""
+    """Drop documents without a letter and those whose language stays ambiguous; label the rest as predicted.
+
+    The model learns from all labelled documents. If there are none, every
+    document with a letter stays, and its lang is left as it is.
+    """
     corpus_session(spark)
-    model = fit_languages(docs.where(~held_out("doc_id", 3, 1)))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(has_letter("text"))
     found = docs.withColumn("lang", model.predict("text"))
     return found.where("NOT lang.ambiguous").withColumn("lang", F.col("lang.lang")).select(docs.columns)
 

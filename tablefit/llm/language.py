@@ -73,6 +73,12 @@ def codewords(languages: int) -> np.ndarray:
     return best
 
 
+def has_letter(text: str | Column) -> Column:
+    """Whether a text holds a letter of any script; false for null."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 @dataclass
 class LanguageModel:
     """Languages, their codewords, and n-gram weights per bit."""
@@ -92,7 +98,7 @@ class LanguageModel:
         nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
         if not self.languages:
             return nothing
-        return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), _decoder(self)(text)).otherwise(nothing)
+        return F.when(has_letter(text), _decoder(self)(text)).otherwise(nothing)
 
 
 def _decoder(model: LanguageModel):

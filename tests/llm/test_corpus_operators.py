@@ -205,6 +205,17 @@ def test_texts_without_letters_have_no_language(spark):
     assert [r["l"]["lang"] for r in found] == ["und", "und", "de"]
 
 
+def test_language_stage_keeps_texts_when_no_labels_teach_it(spark):
+    import corpus_pipeline
+
+    texts = [(1, "the cat and the dog"), (2, "12 .."), (3, None), (4, "und die Katze"), (5, "")]
+    unlabelled = spark.createDataFrame([(*t, None) for t in texts], "doc_id bigint, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.known_language(spark, unlabelled, "").collect())) == [(1, texts[0][1], None), (4, texts[3][1], None)]
+    held_out = next(k for k in range(10, 99) if zlib.crc32(str(k).encode()) % 3 == 1)
+    labelled = unlabelled.unionByName(spark.createDataFrame([(held_out, "the cat and the dog", "en")], unlabelled.schema))
+    assert {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, labelled, "").collect()} == {1: "en", 4: "en", held_out: "en"}
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, sf0001):
     import corpus_pipeline
 

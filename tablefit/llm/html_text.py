@@ -3,12 +3,16 @@
 Paragraphs earn points for length and commas and pass them to the elements
 around them, less the share of their text that is links. The best container
 and those siblings that score well or read like prose make the article.
+
+Forms and elements with a telling class are page furniture, unless they wrap
+the article.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -26,7 +30,7 @@ BLOCKS = {
     "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
 # Elements that never hold article text.
-LEFT_OUT = {"nav", "aside", "footer", "form", "menu", "button", "select", "dialog", "svg", "object", "canvas", "head"}
+LEFT_OUT = {"nav", "aside", "footer", "menu", "button", "select", "dialog", "svg", "object", "canvas", "head"}
 # Words in a class, id or role that mark page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay|nav\w*|menu|breadcrumbs?|sidebar|side|"
@@ -34,25 +38,40 @@ FURNITURE = re.compile(
     r"pagination|pager|tags|complementary|contentinfo|hidden)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Those whose text may well be longer than the article.
+LONG_FURNITURE = re.compile(r"(?:^|[\s_-])(?:cookies?|consent|comments?|replies|reply|disqus|respond|related|recommend\w*)(?:$|[\s_-])", re.IGNORECASE)
 PARAGRAPHS = {"p", "pre", "blockquote", "td", "li", "dd", "div", "section", "article", "main", "body", "html"}
 
 
 class _Element:
-    """One element: its place in the tree, its score, and how much of its text is links."""
+    """One element: its place in the tree, its score, and how much of its text is links.
+
+    ``furniture`` is the share of the text that it must hold to count as a wrapper instead; 0 if nothing marks it.
+    """
 
-    __slots__ = ("tag", "parent", "left_out", "score", "chars", "links", "depth")
+    __slots__ = ("tag", "parent", "left_out", "furniture", "score", "chars", "links", "depth")
 
-    def __init__(self, tag: str, parent: _Element | None, left_out: bool):
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+    def __init__(self, tag: str, parent: _Element | None, left_out: bool, furniture: float = 0.0):
+        self.tag, self.parent, self.left_out, self.furniture = tag, parent, left_out, furniture
         self.score, self.chars, self.links = 0.0, 0, 0
         self.depth = parent.depth + 1 if parent else 0
 
     def density(self) -> float:
         return self.links / self.chars if self.chars else 0.0
 
+    def plain(self) -> int:
+        return self.chars - self.links
+
+    def around(self) -> Iterator[_Element]:
+        """The element and all that hold it, from the inside out."""
+        element: _Element | None = self
+        while element is not None:
+            yield element
+            element = element.parent
+
 
-def _blocks(page: str) -> tuple[list[tuple[_Element, str]], list[_Element]]:
-    """The text blocks of a page in order, each with its element, and all elements."""
+def _blocks(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]:
+    """The text blocks of a page in order, each with its element and its characters in links, and all elements."""
     root = _Element("html", None, False)
     at, current, elements, found, parts, linked, in_link = 0, root, [root], [], [], 0, False
 
@@ -61,17 +80,15 @@ def _blocks(page: str) -> tuple[list[tuple[_Element, str]], list[_Element]]:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text and not current.left_out:
-            found.append((current, text))
-            element: _Element | None = current
-            while element is not None:
-                element.chars += len(text)
-                element.links += min(linked, len(text))
-                element = element.parent
+            found.append((current, text, min(linked, len(text))))
         linked = 0
 
     while at < len(page):
         token = _TOKEN.search(page, at)
         piece = page[at : token.start() if token else len(page)]
+        if current.tag == "head" and piece.strip():  # text ends a head that nothing closed
+            parts.clear()
+            current = current.parent or root
         parts.append(piece)
         linked += len(piece) if in_link else 0
         if token is None:
@@ -96,29 +113,62 @@ def _blocks(page: str) -> tuple[list[tuple[_Element, str]], list[_Element]]:
                     element = element.parent
                 current = element.parent if element.parent is not None and element.tag == tag else current
             elif tag not in VOID:
-                if current.tag == "p" or (current.tag == tag and tag in ("li", "dt", "dd", "td", "th", "tr")):
+                if current.tag in ("p", "head") or (current.tag == tag and tag in ("li", "dt", "dd", "td", "th", "tr")):
                     current = current.parent or current
                 names = " ".join(a or b or c for a, b, c in _NAMED.findall(token[3]))
-                out = current.left_out or tag in LEFT_OUT or (tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(names)))
-                out = out or (tag == "header" and not _inside_article(current))
-                current = _Element(tag, current, out)
+                marked = tag == "form" or (tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(names)))
+                out = current.left_out or tag in LEFT_OUT or (tag == "header" and not _inside_article(current))
+                current = _Element(tag, current, out, marked and (0.9 if LONG_FURNITURE.search(names) else 0.5))
                 elements.append(current)
     flush()
     return found, elements
 
 
-def _inside_article(element: _Element | None) -> bool:
-    while element is not None and element.tag not in ("article", "main"):
-        element = element.parent
-    return element is not None
+def _inside_article(element: _Element) -> bool:
+    return any(e.tag in ("article", "main") for e in element.around())
+
+
+def _count_text(found: list[tuple[_Element, str, int]], elements: list[_Element]) -> None:
+    for element in elements:
+        element.chars = element.links = 0
+    for block, text, linked in found:
+        for element in block.around():
+            element.chars += len(text)
+            element.links += linked
+
+
+def _leave_furniture_out(found: list[tuple[_Element, str, int]], elements: list[_Element]) -> None:
+    """Mark as left out what lies in page furniture.
+
+    A marked element is a wrapper, not furniture, if it holds the longest
+    article or main element, or most of the text in that one (or in the page,
+    if it has none).
+    """
+    _count_text(found, elements)
+    page = elements[0]
+
+    def long_furniture(element: _Element) -> bool:
+        return element.furniture > 0.5 and element.plain() <= element.furniture * page.plain()
+
+    articles = [e for e in elements if e.tag in ("article", "main") and e.plain() and not any(map(long_furniture, e.around()))]
+    article = max(articles, key=_Element.plain, default=page)
+    wrappers = {id(e) for e in article.around()}
+    for element in elements:  # parents come first
+        if element.furniture and id(element) not in wrappers:
+            inside = any(e is article for e in element.around())
+            element.left_out |= not inside or element.plain() <= element.furniture * article.plain()
+        element.left_out |= element.parent is not None and element.parent.left_out
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if the page has none."""
     found, elements = _blocks(page or "")
+    _leave_furniture_out(found, elements)
+    found = [block for block in found if not block[0].left_out]
     if not found:
         return ""
-    for element, text in found:
+    _count_text(found, elements)
+    for element, text, _ in found:
         if element.tag in PARAGRAPHS:
             points = 1 + text.count(",") + min(len(text) / 100, 3)
             holder, share = element.parent if element.tag == "p" and element.parent else element, 1.0
@@ -130,16 +180,22 @@ def main_text(page: str | None) -> str:
     while best.parent is not None and best.tag not in ("article", "main") and _inside_article(best.parent):
         best = best.parent  # a part of a marked article stands for the whole
     least = max(10.0, rated[id(best)] * 0.2)
-
-    def kept(element: _Element, text: str) -> bool:
-        while element is not None and element is not best:
-            if element.parent is best.parent and best.parent is not None:
-                prose = element.tag == "p" and element.density() < 0.25 and (len(text) > 80 or text.endswith((".", "!", "?")))
-                return prose or rated[id(element)] >= least or element.tag in ("h1", "h2")
-            element = element.parent
-        return element is best
-
-    return "\n".join(text for element, text in found if kept(element, text))
+    path = {id(e) for e in best.around()}
+
+    def kept(block: _Element, text: str, linked: int) -> bool:
+        branch = None
+        for element in block.around():
+            if id(element) in path:
+                break
+            branch = element
+        if element is best:
+            return True
+        if branch is None or element is not best.parent:
+            return False
+        prose = branch.tag == "p" and branch.density() < 0.25 and (len(text) > 80 or text.endswith((".", "!", "?")))
+        return prose or rated[id(branch)] >= least or branch.tag in ("h1", "h2")
+
+    return "\n".join(block[1] for block in found if kept(*block))
 
 
 @F.arrow_udf(T.StringType())

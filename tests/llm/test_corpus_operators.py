@@ -174,6 +174,23 @@ def test_page_text_leaves_furniture_out():
     assert html_text.main_text("<div><p>Just, one, line") == "Just, one, line"
 
 
+def test_page_text_in_wrappers_that_look_like_furniture():
+    text = "<p>The article, which is long enough, says this.<p>And then, at last, it ends."
+    lines = "The article, which is long enough, says this.\nAnd then, at last, it ends."
+    side = "<div class='sidebar'><p>Beside it.</div>"
+    for page in (
+        f"<html><head><title>T</title></head><body><form action=x><div>{text}</div></form></body></html>",
+        f"<html><head><title>T</title><body><div>{text}</div></body></html>",
+        f"<html><head><title>T</title>{text}",
+        *(f"<body><div class='{name}'><div>{text}</div>{side}</div>" for name in ("content-sidebar-wrap", "with-sidebar", "no-sidebar", "has-comments")),
+        f"<body><main><div class='with-sidebar'>{text}</div></main>",
+        f"<body><form><article>{text}</article></form>{'<div><p>Teaser, of another page.</div>' * 2}",
+        f"<body><article>{text}</article><div id=comments>{'<article><p>Nice, very nice, so nice, I say.</article>' * 9}</div>",
+        f"<body><div>{text}</div><div class='cookie consent'>{'<p>We use cookies, really.' * 9}</div>",
+    ):
+        assert html_text.main_text(page) == lines, page
+
+
 def test_statistics_of_odd_texts(spark):
     texts = [(1, "a b c d e a b c d e f"), (2, None), (3, "x |\nx |\n\n\n"), (4, "q " * 7)]
     found = {r[0]: tuple(r[1:6]) for r in quality_rules.text_statistics(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}

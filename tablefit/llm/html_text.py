@@ -161,7 +161,10 @@ def _leave_furniture_out(found: list[tuple[_Element, str, int]], elements: list[
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page, one line per block; empty if the page has none."""
+    """The article of a page, one line per block; empty if the page has none.
+
+    Without an article or main element, all text counts that is neither in page furniture nor mostly links.
+    """
     found, elements = _blocks(page or "")
     _leave_furniture_out(found, elements)
     found = [block for block in found if not block[0].left_out]
@@ -190,6 +193,8 @@ def main_text(page: str | None) -> str:
             branch = element
         if element is best:
             return True
+        if best.tag not in ("article", "main"):
+            return (branch.density() if branch else linked / len(text)) < 0.5
         if branch is None or element is not best.parent:
             return False
         prose = branch.tag == "p" and branch.density() < 0.25 and (len(text) > 80 or text.endswith((".", "!", "?")))

@@ -191,6 +191,13 @@ def test_page_text_in_wrappers_that_look_like_furniture():
         assert html_text.main_text(page) == lines, page
 
 
+def test_page_text_beside_the_best_container():
+    long = "".join(f"<p>Sentence {k}, with commas, and more of them, to score." for k in range(9))
+    page = f"<body><div><a href=/>Home</a> <a href=/b>More</a></div><div>One line of introduction.</div><div><div>{long}</div><h3>Parts</h3><ul><li>One<li>Two</ul></div><pre>x = 1</pre>"
+    found = html_text.main_text(page).split("\n")
+    assert found == ["One line of introduction.", *(f"Sentence {k}, with commas, and more of them, to score." for k in range(9)), "Parts", "One", "Two", "x = 1"]
+
+
 def test_statistics_of_odd_texts(spark):
     texts = [(1, "a b c d e a b c d e f"), (2, None), (3, "x |\nx |\n\n\n"), (4, "q " * 7)]
     found = {r[0]: tuple(r[1:6]) for r in quality_rules.text_statistics(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}

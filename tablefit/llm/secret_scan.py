@@ -1,7 +1,8 @@
 """Secrets in text: fixed patterns, and literals assigned to names that sound secret.
 
 The lexer reads assignments as source code and configuration files write them
-(``name = "value"``, ``"name": "value"``, ``name: value``, ``name => value``),
+(``name = "value"``, ``"name": "value"``, ``name: value``, ``name => value``,
+``name: type = "value"``),
 follows a name that is set from an earlier one back to its literal, and scores
 each literal by the name it ends up in and by how random it looks.
 """
@@ -31,6 +32,12 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _OPERATOR = re.compile(r"=>|:=|(?<![=!<>:])[:=](?![=:/])")
 _NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["']?\]?[ \t]*$""", re.ASCII)
 _VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;#<>(){}\[\]]+))""")
+# What may stand between the colon and the equals sign of a typed assignment.
+_TYPE_NAME = r"""[A-Za-z_][A-Za-z0-9_.:]{0,80}+(?:\[[^=\n"']{0,80}\]|<[^=\n"']{0,80}>)?(?:\[\]){0,4}[?!]?"""
+_TYPE = re.compile(
+    rf"""[ \t]*["']?(?:&(?:'[a-z_]+[ ]+)?)?(?P<type>{_TYPE_NAME}(?:[ ]*\|[ ]*{_TYPE_NAME}){{0,8}})["']?(?P<space>[ \t]*)=(?![=>~])""", re.ASCII
+)
+_TEXT_TYPES = {"str", "string", "bytes", "any", "object"}
 _NAME_REACH = 80
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
@@ -60,12 +67,30 @@ def literal_score(value: str) -> float:
     return min(1.0, bits / 30) if mixed else min(1.0, bits / 80)
 
 
+def _typed(text: str, colon: int) -> int | None:
+    """Where the value of a typed assignment starts, given the end of its colon; None if no type follows.
+
+    In ``env: db_pwd=value`` a second name follows, not a type: it is written
+    close to the equals sign or sounds secret, and doesn't look like a class.
+    """
+    found = _TYPE.match(text, colon)
+    if found is None:
+        return None
+    kind = found["type"]
+    is_name = re.fullmatch(r"[a-z_][A-Za-z0-9_.]*|[A-Z0-9_]+", kind) and kind.lower() not in _TEXT_TYPES
+    return None if is_name and (not found["space"] or name_score(kind) > 0) else found.end()
+
+
 def assigned_literals(text: str) -> list[tuple[str, int, int]]:
     """Every (name, start, end) of a literal that a name is given, directly or through an earlier name."""
-    found, known = [], {}
+    found, known, done = [], {}, 0
     for operator in _OPERATOR.finditer(text):
+        if operator.start() < done:
+            continue
         name = _NAME.search(text[max(0, operator.start() - _NAME_REACH) : operator.start()])
-        value = _VALUE.match(text, operator.end())
+        typed = _typed(text, operator.end()) if name and operator[0] == ":" else None
+        done = typed or operator.end()
+        value = _VALUE.match(text, done)
         if name is None or value is None:
             continue
         start, end = value.span(value.lastindex)

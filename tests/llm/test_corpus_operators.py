@@ -140,6 +140,17 @@ def test_secrets_are_found_where_names_say_so():
     assert secret_scan.find_spans(f"é {key} {'0a' * 12} {'0a' * 11}") == [(2, "access", 22), (23, "hex", 47)]
 
 
+def test_typed_assignments_belong_to_the_name():
+    def found(text):
+        return [text[a:b] for a, kind, b in secret_scan.find_spans(text) if kind == "literal"]
+
+    key = "Zx9-Qm2_Lr8"  # made up for the test
+    for kind in ("str", "string", "Optional[str]", "str | None", "dict[str, list[str]]", "Array<string>", "&'static str", "SecretStr", "'str'"):
+        assert found(f'db_pwd: {kind} = "{key}"') == [key], kind
+        assert found(f'endpoint: {kind} = "api.example.com/v2"\ndb_pwd: {kind} = "{key}"\npassword: {kind} = load()\ndef f(pwd: {kind}): pass') == [key], kind
+    assert found(f"pwd:string='{key}'") == found(f"env: db_pwd={key}") == found(f'run: k="{key}"\nclient_pwd = k') == [key]
+
+
 def test_repeated_passages_keep_their_first_place(spark):
     passage = "The first part is here. A second one follows it.\nThe third closes the passage."
     rows = [(1, f"Own start of one. {passage} Own end."), (2, f"Another start. {passage} Other end."), (3, "Short. Text."), (4, None), (None, passage)]

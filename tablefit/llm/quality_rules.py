@@ -4,7 +4,8 @@ For every stratum and statistic, cutoffs are tried from lenient to strict. A
 cutoff holds if an exact binomial test on the documents labelled good shows
 that it rejects no more than a stated share of them; the first failure ends
 the series. Within a series no correction is needed; the test level is divided
-by the number of series. A stratum with too few labels gets no rule.
+by the number of series. A stratum with too few labels gets no rule, so bands
+of text length are joined with a neighbour until each has enough.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ CUTOFFS = {
     "repeated_word_share": [0.18, 0.15, 0.1],
     "chars_per_word": [20.0, 15.0, 12.0, 10.0],
 }
+BANDS = ("short", "medium", "long")
 # Largest share of good documents that one rule may reject, and the chance that any certificate is wrong.
 RISK, DOUBT = 0.005, 0.05
 
@@ -109,12 +111,29 @@ def certified_cutoffs(good: DataFrame, risk: float = RISK, doubt: float = DOUBT)
     return holds.select("*", F.min("holds").over(so_far).alias("all_hold")).where("all_hold").groupBy("stratum", "name").agg(F.min("cutoff").alias("cutoff"))
 
 
+def joined_bands(good: dict[str, int], risk: float = RISK, doubt: float = DOUBT) -> dict[str, str]:
+    """The stratum of every band of text length, given how many documents labelled good each has.
+
+    While a band has too few for any cutoff to hold, the smallest is joined with its smaller neighbour.
+    """
+    groups = [([band], good.get(band, 0)) for band in BANDS]
+    while len(groups) > 1:
+        least = math.log(doubt / (len(groups) * len(CUTOFFS))) / math.log1p(-risk)
+        at = min(range(len(groups)), key=lambda k: groups[k][1])
+        if groups[at][1] >= least:
+            break
+        other = min((k for k in (at - 1, at + 1) if 0 <= k < len(groups)), key=lambda k: groups[k][1])
+        low, high = sorted((at, other))
+        groups[low : high + 1] = [(groups[low][0] + groups[high][0], groups[low][1] + groups[high][1])]
+    return {band: "+".join(bands) for bands, _ in groups for band in bands}
+
+
 def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Judge ``documents`` (doc_id, text) by base rules and by cutoffs certified on ``labels`` (doc_id, quality 1: good).
 
     Returns a row per row of ``documents``: doc_id, the statistics,
     base_failed (fewer than 10 words, or more than a fifth of them repeated),
-    and kept. Strata are bands of text length. Without labels only the base
+    and kept. Strata are bands of text length, joined where labels are few. Without labels only the base
     rules apply. Null texts have no words and fail. More columns are ignored.
     """
     words = F.greatest("n_words", F.lit(1))
@@ -129,7 +148,11 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     )
     found = cut_lineage(found)
     good = labels.where("quality = 1").select("doc_id").distinct()
-    cutoffs = certified_cutoffs(found.where("NOT base_failed").join(good, "doc_id", "left_semi"))
+    good = cut_lineage(found.where("NOT base_failed").join(good, "doc_id", "left_semi").select("stratum", *CUTOFFS))
+    strata = joined_bands({r["stratum"]: r["count"] for r in good.groupBy("stratum").count().collect()})
+    stratum = F.create_map(*(F.lit(x) for pair in strata.items() for x in pair))[F.col("stratum")]
+    good, found = good.withColumn("stratum", stratum), found.withColumn("stratum", stratum)
+    cutoffs = certified_cutoffs(good)
     cutoffs = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("name", "cutoff"))).alias("cutoffs"))
     judged = found.join(F.broadcast(cutoffs), "stratum", "left")  # a row per stratum
     over = [F.coalesce(F.col(name) > F.col("cutoffs")[name], F.lit(False)) for name in CUTOFFS]

@@ -223,6 +223,17 @@ def test_cutoffs_hold_only_with_enough_evidence(spark):
     assert found == {("many", n): c[-1] for n, c in quality_rules.CUTOFFS.items()} | {("many", names[0]): 0.5}
 
 
+def test_bands_with_few_labels_share_the_rules_of_a_neighbour(spark):
+    assert quality_rules.joined_bands({"short": 2000, "medium": 2000, "long": 2000}) == {b: b for b in quality_rules.BANDS}
+    assert quality_rules.joined_bands({"short": 399, "medium": 4000, "long": 1200}) == {"short": "short+medium", "medium": "short+medium", "long": "long"}
+    assert set(quality_rules.joined_bands({"medium": 5}).values()) == {"short+medium+long"}
+    rng = random.Random(6)
+    rows = [(k, prose(rng, 110 if k % 10 else 20)) for k in range(1500)] + [(2001, " ".join(f"#|{k}|#" for k in range(40)))]
+    labels = spark.createDataFrame([(k, 1) for k in range(1500)], "doc_id bigint, quality int")
+    found = quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string"), labels)
+    assert [r["doc_id"] for r in found.where("NOT kept AND NOT base_failed").collect()] == [2001]
+
+
 def test_language_and_classifiers_on_held_out_documents(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = queries.document_languages(spark, sf001).join(documents, "doc_id").where("held_out").toPandas()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablefit.session import apply_job_conf, cut_lineage
@@ -64,3 +64,21 @@ def components(links: DataFrame) -> DataFrame:
 def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """Hint a broadcast of a table of a few short columns, if counting shows it small enough; else leave the join to Spark."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def running_sums(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
+    """``df`` with each of ``columns`` summed over the rows of its ``key`` up to this one in ``order`` (a unique number within the key).
+
+    Rows are dealt by ranges of (key, order), so a key with very many rows is
+    split; at most two keys a range carry a sum over from earlier ranges.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = cut_lineage(df.repartitionByRange(ranges, key, order).withColumn("_range", F.spark_partition_id()))
+    edges = dealt.groupBy("_range").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    totals = dealt.join(F.broadcast(edges), "_range").where(f"{key} IN (_first, _last)")  # a row per range
+    totals = totals.groupBy("_range", key).agg(*(F.sum(c).alias(c) for c in columns))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select("_range", key, *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in columns))
+    so_far = Window.partitionBy("_range", key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = dealt.withColumns({c: F.sum(c).over(so_far) for c in columns}).join(F.broadcast(before), ["_range", key], "left")
+    return summed.withColumns({c: F.col(c) + F.coalesce(f"_before_{c}", F.lit(0)) for c in columns}).select(df.columns)

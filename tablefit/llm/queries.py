@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablefit.llm import decontaminate, html_text, language, near_dedup, packing, quality_rules, rule_ensemble, secret_scan, sentence_spans, toxicity
+from tablefit.llm import (
+    centroids, decontaminate, html_text, language, near_dedup, packing, prefix_trie, quality_rules, rule_ensemble, secret_scan, sentence_spans,
+    token_counts, toxicity,
+)
 from tablefit.llm.common import held_out, read_table
 
 
@@ -89,3 +92,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", html_text.extracted_text("html").alias("text"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the tokens of every document, and tell which have more than 1024."""
+    found = token_counts.token_counts(read_table(spark, folder, "documents"))
+    return found.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of conversations in which each starts with up to five turns of the first conversation of its hundred."""
+    head = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6
+    return prefix_trie.prefix_trie(read_table(spark, folder, "conversations"), F.col("conv_id") - F.col("conv_id") % 100, head)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Assign every embedding to one of 40 centroids after five rounds, with the distances summed per cluster and over all."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = centroids.cluster_vectors(vectors)
+    inertia = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # a row per centroid
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    digests = F.array(*map(F.lit, found.digests())).cast("array<string>")
+    joined = found.assigned.join(F.broadcast(inertia), "cluster")
+    return joined.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", F.get(digests, "cluster").alias("centroid_sha256"))

@@ -39,9 +39,11 @@ def _let(value: Column, body) -> Column:
 
 def _repeated_words(words: str) -> Column:
     """Words inside windows of five words that occur at least twice."""
-    grams = F.transform(words, lambda w: F.xxhash64(w))
-    for step in (1, 2):
-        grams = _let(grams, lambda g, step=step: F.transform(g, lambda x, i: F.xxhash64(x, F.get(g, i + step))))
+
+    def joined(step: int):
+        return lambda g: F.transform(g, lambda x, i: F.xxhash64(x, F.get(g, i + step)))
+
+    grams = _let(_let(F.transform(words, lambda w: F.xxhash64(w)), joined(1)), joined(2))
     grams = _let(grams, lambda g: F.transform(g, lambda x, i: F.xxhash64(x, F.get(words, i + 4))))
     grams = F.slice(grams, 1, F.greatest(F.lit(0), F.size(words) - (_REPEAT_WINDOW - 1)))
 

@@ -10,7 +10,6 @@ the sequence length alone; pieces find their place by length and rank.
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterator
@@ -21,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablefit.llm.token_counts import read_tokenizer
 from tablefit.session import cut_lineage
 
 END_TOKEN = 1
@@ -30,17 +30,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, part bigint, place bigint"
 
 
-def _cut_documents(vocabulary: bytes, window: int):
+def _cut_documents(vocabulary: dict[bytes, int], added: dict[str, int], window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-        encode = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens=added)
         part, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encode(text or ""), END_TOKEN], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_TOKEN], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), part, seen[len(piece)]))
@@ -141,21 +140,22 @@ def _places(plan: np.ndarray):
     return places
 
 
-def pack_documents(documents: DataFrame, vocabulary_file: str | None = None, window: int = 2048) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, window: int = 2048) -> DataFrame:
     """Tokenize all ``documents`` (doc_id, text) and place every token in a sequence of at most ``window`` tokens.
 
-    ``vocabulary_file`` holds byte-pair ranks, by default ``byte_bpe_50k.tiktoken``
-    in the folder named by TOKENIZER_DIR; only the driver reads it. Each
+    ``tokenizer_file`` is a byte-level tokenizer of the ``tokenizers`` library, by
+    default ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR; only the
+    driver reads it. The text of an added token, such as an end mark, gets that
+    token's id. Each
     document ends with token 1, so a null or empty text is that token alone.
     Returns a row per piece of a document: doc_id, start (tokens of the
     document before it), length, ids_crc32 (of its ids as little-endian
     unsigned 32-bit numbers), doc_tokens, sequence_id and offset (there).
     Repeated rows are packed like any other; more columns are ignored.
     """
-    with open(vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        vocabulary = file.read()
+    vocabulary, added = read_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     # Written once: a piece's place in its partition holds even if a task is run again later.
-    pieces = cut_lineage(documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_cut_documents(vocabulary, window), _PIECES))
+    pieces = cut_lineage(documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_cut_documents(vocabulary, added, window), _PIECES))
     counts = cut_lineage(pieces.groupBy("part", "length").agg(F.count("*").alias("n")))
     histogram = np.zeros(window + 1, np.int64)
     for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():

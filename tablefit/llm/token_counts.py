@@ -249,24 +249,29 @@ def safe_parts(text: str, limit: int = BLOCK_CHARS) -> Iterator[str]:
         yield text[at:]
 
 
-def compile_tokenizer(file: str) -> CompiledTokenizer:
-    """Compile a byte-level tokenizer of the ``tokenizers`` library from its JSON ``file``."""
+def read_tokenizer(file: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The byte sequences and the added tokens, with their ids, of a byte-level tokenizer in a JSON ``file``."""
     with open(file, encoding="utf-8") as opened:
         tokenizer = json.load(opened)
     model, split = tokenizer["model"], tokenizer["pre_tokenizer"]
     if model["type"] != "BPE" or split["type"] != "ByteLevel" or split["add_prefix_space"] or tokenizer["normalizer"]:
-        raise ValueError("only byte-level tokenizers without a normalizer or a space in front can be compiled")
+        raise ValueError("only byte-level tokenizers without a normalizer or a space in front can be used")
     # Bytes stand for themselves where they are visible characters; the others follow from 256 on.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in set(visible)]
     to_byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    added = [t["content"] for t in tokenizer["added_tokens"]]
-    ranks = {bytes(map(to_byte.__getitem__, token)): rank for token, rank in model["vocab"].items() if token not in added}
+    added = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+    return {bytes(map(to_byte.__getitem__, token)): rank for token, rank in model["vocab"].items() if token not in added}, added
+
+
+def compile_tokenizer(file: str) -> CompiledTokenizer:
+    """Compile a byte-level tokenizer of the ``tokenizers`` library from its JSON ``file``."""
+    ranks, added = read_tokenizer(file)
     merge = _merger(ranks)
     machine = WordMachine(lambda word: len(merge(word)))
     words = [w for w in ranks if len(w) <= LONGEST_WORD]
     machine.learn(words, *([0] * len(words) for _ in range(3)))
-    return CompiledTokenizer(ranks, (machine.keys, machine.targets, machine.adds), character_classes(), added)
+    return CompiledTokenizer(ranks, (machine.keys, machine.targets, machine.adds), character_classes(), list(added))
 
 
 def token_counts(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from tablefit.session import cut_lineage
 SECOND_PERSON = ("you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "ihr", "tu", "te", "toi", "ton", "vous", "votre", "ti", "usted", "vos")
 NEAR = 5
 LEXICON_SIZE = 300
+FOLDS = 3
 
 # Characters often written for a letter, and that letter.
 _SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
@@ -143,19 +145,32 @@ def _calibrated(raw: Column, steps: list[tuple[float, float]]) -> Column:
     return F.when(raw <= steps[0][0], steps[0][1]).otherwise(result)
 
 
+def _fit_trees(rows: DataFrame) -> GBTClassificationModel:
+    trees = GBTClassifier(featuresCol="toxic_features", maxIter=15, maxDepth=3, stepSize=0.3, seed=3).fit(rows)
+    return trees.setPredictionCol("toxic_class").setProbabilityCol("toxic_probability").setRawPredictionCol("toxic_margin")
+
+
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Fit on ``sample`` (doc_id, text, label); a fifth of it, picked by id, only calibrates."""
-    sample = cut_lineage(sample.select("text", "label", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("calibrates")))
-    mean = sample.where("NOT calibrates").agg(F.avg("label")).first()[0]
+    """Fit on ``sample`` (doc_id, text, label); documents of one id stay together.
+
+    The sample is dealt into folds. The trees see each document through a word
+    list learned on the other folds, as they will see new texts, and the
+    calibration sees scores of trees fitted on the other folds.
+    """
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")
+    sample = cut_lineage(sample.select("text", "label", F.coalesce(fold, F.lit(0)).alias("fold")))
+    mean = sample.agg(F.avg("label")).first()[0]
     if mean is None or mean in (0.0, 1.0):
         return ToxicityModel(np.zeros(0, np.uint64), None, [], mean or 0.0)
-    lexicon = learn_lexicon(sample.where("NOT calibrates"))
-    rows = cut_lineage(sample.select("label", "calibrates", toxic_features(lexicon)("text").alias("f")))
-    rows = rows.select("label", "calibrates", array_to_vector("f").alias("toxic_features"))
-    trees = GBTClassifier(featuresCol="toxic_features", maxIter=15, maxDepth=3, stepSize=0.3, seed=3).fit(rows.where("NOT calibrates"))
-    trees.setPredictionCol("toxic_class").setProbabilityCol("toxic_probability").setRawPredictionCol("toxic_margin")
-    raw = _raw(trees, rows.where("calibrates"))
-    if not raw.head(1):
-        return ToxicityModel(lexicon, trees, [(0.0, 0.0), (1.0, 1.0)])
-    fit = IsotonicRegression(featuresCol="raw_score", labelCol="label").fit(raw)
-    return ToxicityModel(lexicon, trees, list(zip(map(float, fit.boundaries), map(float, fit.predictions))))
+    seen = [sample.where(F.col("fold") == k).select("label", "fold", toxic_features(learn_lexicon(sample.where(F.col("fold") != k)))("text").alias("f")) for k in range(FOLDS)]
+    rows = cut_lineage(reduce(DataFrame.unionByName, seen)).select("label", "fold", array_to_vector("f").alias("toxic_features"))
+    held = []
+    for k in range(FOLDS):
+        others = rows.where(F.col("fold") != k)
+        if others.select("label").distinct().count() == 2:
+            held.append(_raw(_fit_trees(others), rows.where(F.col("fold") == k)).select("raw_score", "label"))
+    steps = [(0.0, 0.0), (1.0, 1.0)]
+    if held:
+        fit = IsotonicRegression(featuresCol="raw_score", labelCol="label").fit(cut_lineage(reduce(DataFrame.unionByName, held)))
+        steps = list(zip(map(float, fit.boundaries), map(float, fit.predictions)))
+    return ToxicityModel(learn_lexicon(sample), _fit_trees(rows), steps)

@@ -18,7 +18,10 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+# Quotes enclose an attribute's value only right after the equals sign. A tag that nothing closes takes the rest of the page.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)", re.DOTALL
+)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
@@ -49,12 +52,13 @@ class _Element:
     ``furniture`` is the share of the text that it must hold to count as a wrapper instead; 0 if nothing marks it.
     """
 
-    __slots__ = ("tag", "parent", "left_out", "furniture", "score", "chars", "links", "depth")
+    __slots__ = ("tag", "parent", "left_out", "furniture", "score", "chars", "links", "depth", "in_article")
 
     def __init__(self, tag: str, parent: _Element | None, left_out: bool, furniture: float = 0.0):
         self.tag, self.parent, self.left_out, self.furniture = tag, parent, left_out, furniture
         self.score, self.chars, self.links = 0.0, 0, 0
         self.depth = parent.depth + 1 if parent else 0
+        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
 
     def density(self) -> float:
         return self.links / self.chars if self.chars else 0.0
@@ -117,24 +121,23 @@ def _blocks(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]
                     current = current.parent or current
                 names = " ".join(a or b or c for a, b, c in _NAMED.findall(token[3]))
                 marked = tag == "form" or (tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(names)))
-                out = current.left_out or tag in LEFT_OUT or (tag == "header" and not _inside_article(current))
+                out = current.left_out or tag in LEFT_OUT or (tag == "header" and not current.in_article)
                 current = _Element(tag, current, out, marked and (0.9 if LONG_FURNITURE.search(names) else 0.5))
                 elements.append(current)
     flush()
     return found, elements
 
 
-def _inside_article(element: _Element) -> bool:
-    return any(e.tag in ("article", "main") for e in element.around())
-
-
 def _count_text(found: list[tuple[_Element, str, int]], elements: list[_Element]) -> None:
     for element in elements:
         element.chars = element.links = 0
     for block, text, linked in found:
-        for element in block.around():
-            element.chars += len(text)
-            element.links += linked
+        block.chars += len(text)
+        block.links += linked
+    for element in reversed(elements):  # from the inside out
+        if element.parent is not None:
+            element.parent.chars += element.chars
+            element.parent.links += element.links
 
 
 def _leave_furniture_out(found: list[tuple[_Element, str, int]], elements: list[_Element]) -> None:
@@ -146,17 +149,18 @@ def _leave_furniture_out(found: list[tuple[_Element, str, int]], elements: list[
     """
     _count_text(found, elements)
     page = elements[0]
-
-    def long_furniture(element: _Element) -> bool:
-        return element.furniture > 0.5 and element.plain() <= element.furniture * page.plain()
-
-    articles = [e for e in elements if e.tag in ("article", "main") and e.plain() and not any(map(long_furniture, e.around()))]
+    in_long = set()  # what lies in furniture whose text may be long; parents come first
+    for element in elements:
+        if id(element.parent) in in_long or (element.furniture > 0.5 and element.plain() <= element.furniture * page.plain()):
+            in_long.add(id(element))
+    articles = [e for e in elements if e.tag in ("article", "main") and e.plain() and id(e) not in in_long]
     article = max(articles, key=_Element.plain, default=page)
-    wrappers = {id(e) for e in article.around()}
-    for element in elements:  # parents come first
+    wrappers, inside = {id(e) for e in article.around()}, {id(article)}
+    for element in elements:
+        if id(element.parent) in inside:
+            inside.add(id(element))
         if element.furniture and id(element) not in wrappers:
-            inside = any(e is article for e in element.around())
-            element.left_out |= not inside or element.plain() <= element.furniture * article.plain()
+            element.left_out |= id(element) not in inside or element.plain() <= element.furniture * article.plain()
         element.left_out |= element.parent is not None and element.parent.left_out
 
 
@@ -180,25 +184,26 @@ def main_text(page: str | None) -> str:
                 holder, share = holder.parent, share / 2
     rated = {id(e): e.score * (1 - e.density()) for e in elements}
     best = max(elements, key=lambda e: (rated[id(e)], -e.depth))
-    while best.parent is not None and best.tag not in ("article", "main") and _inside_article(best.parent):
+    while best.parent is not None and best.tag not in ("article", "main") and best.parent.in_article:
         best = best.parent  # a part of a marked article stands for the whole
     least = max(10.0, rated[id(best)] * 0.2)
     path = {id(e) for e in best.around()}
+    # Where each element's branch leaves the way from the best container to the root: that element, and the branch.
+    places: dict[int, tuple[_Element, _Element | None]] = {}
+    for element in elements:
+        joint, branch = (element, None) if id(element) in path else places[id(element.parent)]
+        places[id(element)] = joint, branch or (None if joint is element else element)
 
     def kept(block: _Element, text: str, linked: int) -> bool:
-        branch = None
-        for element in block.around():
-            if id(element) in path:
-                break
-            branch = element
-        if element is best:
+        joint, branch = places[id(block)]
+        if joint is best:
             return True
         if best.tag not in ("article", "main"):
             return (branch.density() if branch else linked / len(text)) < 0.5
-        if branch is None or element is not best.parent:
+        if branch is None or joint is not best.parent:
             return False
         prose = branch.tag == "p" and branch.density() < 0.25 and (len(text) > 80 or text.endswith((".", "!", "?")))
-        return prose or rated[id(branch)] >= least or branch.tag in ("h1", "h2")
+        return prose or rated[id(branch)] >= least or branch.tag in ("h1", "h2") or (branch.tag == "article" and branch.density() < 0.5)
 
     return "\n".join(block[1] for block in found if kept(*block))
 

@@ -16,11 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefit.llm.common import small_side
 from tablefit.llm.kernels import LOWERED, blocks, byte_class, run_hashes, span_hashes, word_spans
 from tablefit.session import cut_lineage
 
@@ -121,6 +120,15 @@ def _without_words(text: pa.Array, repeated: pa.Array) -> pa.Array:
     )
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """The words covered by ``spans`` (doc_id, at, to) as ranges that don't touch."""
+    ordered = Window.partitionBy("doc_id").orderBy("at", "to")
+    reached = F.max("to").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.select("doc_id", "at", "to", F.coalesce(F.col("at") > reached, F.lit(True)).alias("opens"))
+    ranges = opened.select("doc_id", "at", "to", F.count_if("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("range"))
+    return ranges.groupBy("doc_id", "range").agg(F.min("at").alias("at"), F.max("to").alias("to"))
+
+
 def without_repeated_passages(documents: DataFrame, run: int = 3) -> DataFrame:
     """Remove what lies in a repeat of ``run`` consecutive sentences, or of 40 words, seen before by document id and place.
 
@@ -134,8 +142,8 @@ def without_repeated_passages(documents: DataFrame, run: int = 3) -> DataFrame:
     documents = documents.select("doc_id", "text")
     runs = cut_lineage(documents.where("doc_id IS NOT NULL").mapInArrow(_run_rows(run), "doc_id bigint, at int, to int, apart int, run bigint"))
     first = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1")
-    first = small_side(cut_lineage(first))  # as a table of its own, so that the join can split a run found everywhere
+    first = cut_lineage(first)  # as a table of its own, so that the join can split a run found everywhere
     later = runs.join(first, "run").where("doc_id <> first.doc_id OR at >= first.at + apart")  # a window doesn't repeat itself
-    later = small_side(cut_lineage(later.groupBy("doc_id").agg(F.collect_set(F.struct("at", "to")).alias("repeated"))), 100_000)
+    later = cut_lineage(_merged(later).groupBy("doc_id").agg(F.collect_list(F.struct("at", "to")).alias("repeated")))
     found = documents.join(later, "doc_id", "left").select("doc_id", _without_words("text", "repeated").alias("found"))
     return found.select("doc_id", "found.*")

@@ -81,33 +81,26 @@ def chi2_2df_p(stat: float) -> float:
     return math.exp(-stat / 2.0)
 
 
-def skew_z(skew: float, n: float) -> float:
-    """Normal score of sample skewness (D'Agostino's transformation)."""
-    y = skew * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1.0))
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
-
-
-def kurtosis_z(kurt: float, n: float) -> float:
-    """Normal score of sample (Pearson) kurtosis (Anscombe and Glynn's transformation)."""
-    mean = 3.0 * (n - 1) / (n + 1)
-    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurt - mean) / math.sqrt(var)
-    root_beta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / root_beta1 * (2.0 / root_beta1 + math.sqrt(1.0 + 4.0 / root_beta1**2))
-    term1 = 1.0 - 2.0 / (9.0 * a)
-    denom = 1.0 + x * math.sqrt(2.0 / (a - 4.0))
-    if denom == 0:
-        return float("nan")
-    term2 = math.copysign(1.0, denom) * ((1.0 - 2.0 / a) / abs(denom)) ** (1.0 / 3.0)
-    return (term1 - term2) / math.sqrt(2.0 / (9.0 * a))
+def normality_scores(skew: float, kurt: float, n: float) -> tuple[float, float]:
+    """How far a sample's skewness and kurtosis lie from a normal sample's, each as a standard normal score.
+
+    Skewness follows D'Agostino (1970), who fits Johnson's S_U curve to its
+    variance and fourth moment; kurtosis follows Anscombe and Glynn (1983), who
+    fit the reciprocal of a chi-square variable to its first three moments.
+    """
+    fourth = 3 * (n + 1) * (n + 3) * (n * n + 27 * n - 70) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w = math.sqrt(2 * fourth - 2) - 1
+    scaled = skew / math.sqrt(6 * (n - 2) / ((n + 1) * (n + 3)))
+    by_skew = math.asinh(scaled * math.sqrt((w - 1) / 2)) * math.sqrt(2 / math.log(w))
+
+    expected, spread = 3 - 6 / (n + 1), math.sqrt(24 * n * (n - 2) * (n - 3) / (n + 3) / (n + 5)) / (n + 1)
+    third = math.sqrt(6 * (n + 3) * (n + 5) / n / (n - 2) / (n - 3)) * 6 * (n * n - 5 * n + 2) / (n + 7) / (n + 9)
+    freedom = 6 + 8 / third * (2 / third + math.hypot(1, 2 / third))
+    ratio = (1 - 2 / freedom) / (1 + (kurt - expected) / spread * math.sqrt(2 / (freedom - 4)))
+    unit = 2 / (9 * freedom)
+    return by_skew, (1 - unit - math.cbrt(ratio)) / math.sqrt(unit)
 
 
 def omnibus(skew: float, kurt: float, n: float) -> float | None:
     """D'Agostino and Pearson's K^2 normality statistic; None for fewer than 8 values."""
-    if n < 8:
-        return None
-    return skew_z(skew, n) ** 2 + kurtosis_z(kurt, n) ** 2
+    return sum(score**2 for score in normality_scores(skew, kurt, n)) if n >= 8 else None

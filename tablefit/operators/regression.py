@@ -1,10 +1,9 @@
 """Ordinary least squares on Spark: encoding, split, fit, inference, scoring and diagnostics.
 
-The fit needs one distributed pass for feature means and ranges and one for the
-centered cross-product matrix; both are plain aggregations whose partial
-results are combined map-side. Only the k x k matrix (k features) reaches the
-driver, where the kept features are chosen and the normal equations solved.
-Scoring is a single projection; residual statistics are one more aggregation.
+The fit needs one pass over the rows, which reduces them to a triangular factor
+(see ``factor``). Estimates, standard errors, simpler models and the fit that
+keeps every feature all follow from that factor on the driver. Scoring is a
+single projection; residual statistics are one more aggregation.
 """
 
 from __future__ import annotations
@@ -12,13 +11,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablefit.functions import probability as pr
 from tablefit.functions.text import log_positive, seeded_hash_unit
+from tablefit.operators.factor import Factor, factors, independent_columns
+from tablefit.operators.ordering import rank_within
 from tablefit.session import cut_lineage
 
 # Numeric features of the price model, in design order.
@@ -26,7 +29,6 @@ MODEL_NUMERIC = ["Kilometers_Driven", "Mileage", "Engine", "Power", "Seats", "Ag
 # Category columns encoded as dummies, in design order.
 MODEL_CATEGORIES = ["Location", "Fuel_Type", "Transmission", "Owner_Type", "Brand_Class"]
 TARGET = "Price_log"
-COLLINEAR_TOL = 1e-9
 
 
 def model_rows(clean: DataFrame) -> DataFrame:
@@ -62,6 +64,14 @@ def category_levels(df: DataFrame, columns: Sequence[str] = MODEL_CATEGORIES) ->
     return {c: sorted(v) for c, v in levels.items()}
 
 
+def levels_table(df: DataFrame, columns: Sequence[str] = MODEL_CATEGORIES) -> DataFrame:
+    """``category_levels`` as a table: column_name, level, level_index from 0, is_baseline."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in columns])).alias("pair")
+    levels = df.select(pairs).select("pair.*").where("level IS NOT NULL").distinct()
+    index = (F.col("rank") - 1).cast("int")
+    return rank_within(levels, ["column_name"], ["level"]).select("column_name", "level", index.alias("level_index"), (index == 0).alias("is_baseline"))
+
+
 def levels_frame(spark: SparkSession, levels: dict[str, list[str]]) -> DataFrame:
     rows = [(c, v, i, i == 0) for c, vs in levels.items() for i, v in enumerate(vs)]
     return spark.createDataFrame(rows, "column_name string, level string, level_index int, is_baseline boolean")
@@ -107,6 +117,12 @@ def design_long(df: DataFrame, design: Design, keep: Sequence[str]) -> DataFrame
 
 @dataclass
 class OlsFit:
+    """A least-squares fit. ``estimate`` and ``std_error`` are None for dropped features.
+
+    ``root`` times its transpose is the inverse of the kept features' cross-product
+    matrix, and ``spread`` writes every feature as a combination of the kept ones.
+    """
+
     names: list[str]
     kept: list[bool]
     estimate: list[float | None]
@@ -116,168 +132,120 @@ class OlsFit:
     ssr: float
     sst: float
     t_crit: float
-    means: np.ndarray = field(repr=False, default=None)
-    gram_raw: np.ndarray = field(repr=False, default=None)
+    condition_number: float = float("nan")
+    root: np.ndarray = field(repr=False, default=None)
+    spread: np.ndarray = field(repr=False, default=None)
 
     @property
     def df_resid(self) -> int:
         return self.n - self.k
 
+    @property
+    def variance(self) -> float:
+        """The residual variance; NaN when the features explain every row."""
+        return self.ssr / self.df_resid if self.df_resid > 0 else float("nan")
+
     def coefficients(self) -> list[tuple[str, float]]:
         """(feature name, estimate) for kept features, const first."""
         return [(n, e) for n, kp, e in zip(self.names, self.kept, self.estimate) if kp]
 
 
-def _assembled(wide: DataFrame, columns: list[Column]) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-
-    named = wide.select(*[c.alias(f"_c{i}") for i, c in enumerate(columns)])
-    return VectorAssembler(inputCols=named.columns, outputCol="_v").transform(named).select("_v")
-
-
-def _moments(wide: DataFrame, k: int, target: str):
-    """Rows, means, sample variances and constant flags of the features and the target (one pass)."""
-    from pyspark.ml.stat import Summarizer
-
-    cols = [F.col(f"f{i}") for i in range(1, k)] + [F.col(target)]
-    stats = Summarizer.metrics("count", "mean", "variance", "min", "max")
-    row = _assembled(wide, cols).select(stats.summary(F.col("_v")).alias("s")).select("s.*").first()
-    n = int(row["count"])
-    mean = np.concatenate([[1.0], row["mean"].toArray()])
-    var = np.concatenate([[0.0], row["variance"].toArray()])
-    lo, hi = row["min"].toArray(), row["max"].toArray()
-    constant = [True] + [bool(lo[i] == hi[i]) for i in range(k - 1)]
-    return n, mean, var, constant
+def fit_factor(factor: Factor, names: Sequence[str]) -> OlsFit:
+    """Least squares of a factor's last column on the others, called ``names`` (const first).
 
+    Constant features and those that earlier ones determine are dropped.
+    """
+    k = len(names)
+    kept, basis = independent_columns(factor, k)
+    inside = basis.T @ factor.r  # every column in terms of the basis
+    triangle, target = np.triu(inside[:, kept]), factor.r[:, k]
+    # The factor measures columns from a shift; in their own units they gain a multiple of the ones.
+    own_units = np.eye(len(kept))
+    own_units[0, 1:] = factor.shift[kept[1:]]
+    root = np.linalg.solve(own_units, np.linalg.inv(triangle))
+    spread = np.linalg.solve(triangle, inside[:, :k])
+    spread = np.linalg.solve(own_units, spread + np.outer(spread[:, 0], [0.0, *factor.shift[1:k]]))
+    beta = root @ inside[:, k]
+    beta[0] += factor.shift[k]
+    residual = target - basis @ inside[:, k]
+    ssr, df_resid = float(residual @ residual), factor.rows - len(kept)
+    singular = np.linalg.svd(triangle @ own_units, compute_uv=False)
+    fit = OlsFit(
+        names=list(names), kept=[i in set(kept) for i in range(k)], estimate=[None] * k, std_error=[None] * k, n=factor.rows, k=len(kept),
+        ssr=ssr, sst=float(target @ target - (basis[:, 0] @ target) ** 2), t_crit=pr.t_quantile(0.975, df_resid) if df_resid > 0 else float("nan"),
+        condition_number=float(singular[0] / singular[-1]), root=root, spread=spread,
+    )
+    errors = np.sqrt(fit.variance) * np.linalg.norm(root, axis=1)
+    for i, b, error in zip(kept, beta, errors):
+        fit.estimate[i], fit.std_error[i] = float(b), float(error) if df_resid > 0 else None
+    return fit
 
-def _centered_products(wide: DataFrame, k: int, target: str, mean: np.ndarray, var: np.ndarray):
-    """Centered cross products of the features and the target.
 
-    Features are shifted by their means before MLlib's distributed correlation
-    pass, so the covariance carries no cancellation from large means; the
-    result is scaled back with the variances.
-    """
-    from pyspark.ml.stat import Correlation
-
-    cols = [F.col(f"f{i}") - F.lit(float(mean[i])) for i in range(1, k)] + [F.col(target) - F.lit(float(mean[k]))]
-    corr = Correlation.corr(_assembled(wide, cols), "_v", "pearson").first()[0].toArray()
-    corr = np.nan_to_num(corr, nan=0.0)
-    sd = np.sqrt(np.maximum(var[1:], 0.0))
-    cov = corr * np.outer(sd, sd)
-    c = np.zeros((k, k))
-    c[1:, 1:] = cov[: k - 1, : k - 1]
-    cxy = np.zeros(k)
-    cxy[1:] = cov[: k - 1, k - 1]
-    return c, cxy, cov[k - 1, k - 1]
-
-
-def select_features(c: np.ndarray, constant: Sequence[bool], tol: float = COLLINEAR_TOL) -> list[bool]:
-    """Keep, in order, each non-constant feature that is not a linear combination of kept earlier ones.
-
-    Works on the correlation matrix of the centered features (the intercept is
-    implied). Each kept feature is eliminated from those after it, which leaves
-    a later feature's unexplained share of variance on the diagonal; a share
-    of ``tol`` or less drops it.
-    """
-    k = c.shape[0]
-    sd = np.sqrt(np.maximum(np.diag(c), 0.0))
-    sd[sd == 0] = 1.0
-    left = c / np.outer(sd, sd)
-    kept = [True] + [False] * (k - 1)
-    for j in range(1, k):
-        if constant[j] or c[j, j] <= 0 or left[j, j] <= tol:
-            continue
-        kept[j] = True
-        left[j + 1 :, j + 1 :] -= np.outer(left[j + 1 :, j], left[j, j + 1 :]) / left[j, j]
-    return kept
+def fit_ols(train: DataFrame, design: Design, target: str = TARGET) -> OlsFit:
+    """Least squares with intercept over the training rows that have a target, after dropping constant and aliased features."""
+    return fit_factor(design_factors(train, design, target)[0], design.names)
 
 
-@dataclass
-class DesignSums:
-    """The materialized design with the sums that both fits start from, and the features they keep."""
+def design_factors(rows: DataFrame, design: Design, target: str = TARGET, fold: str | None = None) -> dict[int, Factor]:
+    """The factor of the design and the target per value of ``fold``, over the rows that have a target."""
+    wide = design_wide(rows.where(F.col(target).isNotNull()), design, [target, *([fold] if fold else [])])
+    return factors(wide, [*(f"f{i}" for i in range(1, design.k)), target], fold)
 
-    wide: DataFrame
-    n: int
-    mean: np.ndarray
-    c: np.ndarray
-    cxy: np.ndarray
-    syy: float
-    kept: list[bool]
 
+def fits_without_fold(rows: DataFrame, design: Design, fold: str, target: str = TARGET) -> dict[int, OlsFit]:
+    """For every value of ``fold``, the fit on all other rows; the rows are read once. A single fold has no fit."""
+    found = design_factors(rows, design, target, fold)
+    others = {k: [f for other, f in found.items() if other != k] for k in found}
+    return {k: fit_factor(reduce(Factor.__add__, parts), design.names) for k, parts in others.items() if parts}
 
-def design_sums(train: DataFrame, design: Design, target: str = TARGET) -> DesignSums:
-    wide = cut_lineage(design_wide(train, design, [target]).where(F.col(target).isNotNull()))
-    n, mean, var, constant = _moments(wide, design.k, target)
-    c, cxy, syy = _centered_products(wide, design.k, target, mean, var)
-    # Sums of centered products are (n - 1) times the sample covariances.
-    return DesignSums(wide, n, mean, c * (n - 1), cxy * (n - 1), syy * (n - 1), select_features(c, constant))
 
+def minimum_norm(fit: OlsFit) -> tuple[np.ndarray, np.ndarray]:
+    """Estimates and standard errors of all features if none is dropped.
 
-def fit_iteratively(train: DataFrame, design: Design, target: str = TARGET) -> list[tuple[str, float]]:
-    """(term, estimate) of the same least squares found by MLlib's L-BFGS, without solving the normal equations."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
+    Of the coefficients with the smallest residuals these have the smallest
+    norm: features that depend on each other share their effect.
+    """
+    share = np.linalg.pinv(fit.spread)
+    kept = np.array([e for e in fit.estimate if e is not None])
+    return share @ kept, np.sqrt(fit.variance) * np.linalg.norm(share @ fit.root, axis=1)
 
-    sums = design_sums(train, design, target)
-    kept = [i for i in range(1, design.k) if sums.kept[i]]
-    if not kept:
-        return [("Intercept", float(sums.mean[-1]))]
-    rows = VectorAssembler(inputCols=[f"f{i}" for i in kept], outputCol="features").transform(sums.wide)
-    solver = LinearRegression(
-        labelCol=target, solver="l-bfgs", regParam=0.0, elasticNetParam=0.0, maxIter=2000, tol=1e-15,
-        standardization=True, fitIntercept=True,
-    )
-    model = solver.fit(rows.select(target, "features"))
-    terms = zip(kept, model.coefficients.toArray())
-    return [("Intercept", float(model.intercept)), *[(design.names[i], float(b)) for i, b in terms]]
 
+def simplified(fit: OlsFit, level: float = 0.05) -> tuple[list[tuple[int, float]], dict[int, float]]:
+    """Drop the least significant term until each p-value is at most ``level``.
 
-def fit_ols(train: DataFrame, design: Design, target: str = TARGET) -> OlsFit:
-    """Least squares with intercept over the training rows, after dropping constant and aliased features."""
-    k = design.k
-    sums = design_sums(train, design, target)
-    wide, n, c, cxy, syy, kept = sums.wide, sums.n, sums.c, sums.cxy, sums.syy, sums.kept
-    means, my = sums.mean[:k], float(sums.mean[k])
-    idx = [i for i in range(1, k) if kept[i]]
-    scale = np.sqrt(np.array([c[i, i] for i in idx])) if idx else np.zeros(0)
-    if idx:
-        corr = c[np.ix_(idx, idx)] / np.outer(scale, scale)
-        corr_inv = np.linalg.inv(corr)
-        cov_inv = corr_inv / np.outer(scale, scale)
-        beta = cov_inv @ cxy[idx]
-    else:
-        cov_inv = np.zeros((0, 0))
-        beta = np.zeros(0)
-    intercept = float(my - float(beta @ means[idx])) if idx else float(my)
-    kk = len(idx) + 1
-    # Residual sum of squares from the rows themselves, not from the normal equations.
-    fitted = F.lit(float(intercept))
-    for pos, i in enumerate(idx):
-        fitted = fitted + F.lit(float(beta[pos])) * F.col(f"f{i}")
-    resid = F.col(target) - fitted
-    ssr = float(wide.agg(F.sum(resid * resid)).first()[0])
-    df_resid = n - kk
-    s2 = ssr / df_resid if df_resid > 0 else float("nan")
-    estimate: list[float | None] = [None] * k
-    se: list[float | None] = [None] * k
-    estimate[0] = intercept
-    m_kept = means[idx]
-    se[0] = math.sqrt(s2 * (1.0 / n + float(m_kept @ cov_inv @ m_kept))) if df_resid > 0 else None
-    for pos, i in enumerate(idx):
-        estimate[i] = float(beta[pos])
-        se[i] = math.sqrt(s2 * cov_inv[pos, pos]) if df_resid > 0 else None
-    # Raw (uncentered) X'X of the kept design, for the condition number.
-    full = [0, *idx]
-    mk = means[full]
-    raw = c[np.ix_(full, full)] + n * np.outer(mk, mk)
-    raw[0, :] = n * mk
-    raw[:, 0] = n * mk
-    fit = OlsFit(
-        names=list(design.names), kept=kept, estimate=estimate, std_error=se, n=n, k=kk,
-        ssr=ssr, sst=float(syy), t_crit=pr.t_quantile(0.975, df_resid) if df_resid > 0 else float("nan"),
-        means=means, gram_raw=raw,
-    )
-    return fit
+    Returns the removed terms in order as (feature, p-value), and the last
+    fit's estimates by feature. The intercept stays. Leaving a term out changes
+    the rest of a fit in a known way, so the rows aren't read again.
+    """
+    terms = [i for i, kept in enumerate(fit.kept) if kept]
+    beta, inverse, ssr = np.array([fit.estimate[i] for i in terms]), fit.root @ fit.root.T, fit.ssr
+    removed = []
+    while len(terms) > 1 and fit.n > len(terms):
+        errors = np.sqrt(ssr / (fit.n - len(terms)) * np.diag(inverse))
+        p_values = [pr.t_two_sided_p(b / e if e else math.inf, fit.n - len(terms)) for b, e in zip(beta[1:], errors[1:])]
+        worst = max(range(1, len(terms)), key=lambda i: (p_values[i - 1], terms[i]))
+        if not p_values[worst - 1] > level:
+            break
+        removed.append((terms[worst], float(p_values[worst - 1])))
+        column, own = inverse[:, worst].copy(), inverse[worst, worst]
+        ssr += beta[worst] ** 2 / own
+        beta = np.delete(beta - column * beta[worst] / own, worst)
+        inverse = np.delete(np.delete(inverse - np.outer(column, column) / own, worst, 0), worst, 1)
+        terms.pop(worst)
+    return removed, dict(zip(terms, beta.tolist()))
+
+
+def prediction_spread(fit: OlsFit, design: Design) -> Column:
+    """sqrt(1 + x'(X'X)^-1 x) of a row's features x: how much wider than the residuals its prediction spreads."""
+    features = [e for e, kept in zip(design.exprs, fit.kept) if kept]
+    root = fit.root
+
+    @F.arrow_udf("double")
+    def spread(*columns: pa.Array) -> pa.Array:
+        table = np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns])
+        return pa.array(np.sqrt(1.0 + ((table @ root) ** 2).sum(axis=1)))
+
+    return spread(*features)
 
 
 def prediction_expr(fit: OlsFit, design: Design) -> Column:
@@ -371,10 +339,8 @@ def residual_diagnostics(spark: SparkSession, train_pred: DataFrame, fit: OlsFit
     jb = n / 6.0 * (skew**2 + (kurt - 3.0) ** 2 / 4.0)
     omni = pr.omnibus(skew, kurt, n)
     dw = consecutive_sq_diff(train_pred, key, "e") / mom["ssr"]
-    eig = np.linalg.eigvalsh(fit.gram_raw)
-    cond = math.sqrt(eig.max() / eig.min()) if eig.min() > 0 else float("inf")
     return spark.createDataFrame(
-        [(skew, kurt, jb, pr.chi2_2df_p(jb), omni, pr.chi2_2df_p(omni) if omni is not None else None, dw, cond)],
+        [(skew, kurt, jb, pr.chi2_2df_p(jb), omni, pr.chi2_2df_p(omni) if omni is not None else None, dw, fit.condition_number)],
         "skew double, kurtosis double, jarque_bera double, jb_pvalue double, omnibus double, "
         "omnibus_pvalue double, durbin_watson double, condition_number double",
     )

@@ -7,13 +7,16 @@ fit); the query functions below build their reports from its result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.functions.probability import t_quantile
 from tablefit.operators import clean as cl
 from tablefit.operators import regression as rg
 from tablefit.operators.ordering import global_row_number, top_k
+from tablefit.operators.wide import fit_iteratively
 from tablefit.plans import listings as ls
 from tablefit.session import cut_lineage
 from tablefit.sources.tables import read_table
@@ -109,7 +112,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_table(ls.clean_table(spark, data_dir))
-    return rg.levels_frame(spark, rg.category_levels(rows))
+    return rg.levels_table(rows)
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +131,13 @@ def price_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_price_model(spark, data_dir)
-    train_pred = predictions(model).where(F.col("split") == "Train").select(
-        "s_no", (F.col("Price_log") - F.col("predicted_log_price")).alias("e")
-    )
-    return rg.residual_diagnostics(spark, train_pred, model.fit)
+    return diagnostics(predictions(model), model.fit)
+
+
+def diagnostics(pred: DataFrame, fit: rg.OlsFit) -> DataFrame:
+    """Residual diagnostics of a fit from its predicted rows."""
+    residuals = pred.where(F.col("split") == "Train").select("s_no", (F.col("Price_log") - F.col("predicted_log_price")).alias("e"))
+    return rg.residual_diagnostics(pred.sparkSession, residuals, fit)
 
 
 def first_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -141,7 +147,12 @@ def first_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 def price_model_residuals_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split error per location and per brand class."""
-    test = predictions(train_price_model(spark, data_dir)).where(F.col("split") == "Test")
+    return errors_by_group(predictions(train_price_model(spark, data_dir)))
+
+
+def errors_by_group(pred: DataFrame) -> DataFrame:
+    """Error of the predicted test rows per location and per brand class."""
+    test = pred.where(F.col("split") == "Test")
     pairs = F.explode(
         F.array(*[F.struct(F.lit(g).alias("group_column"), F.col(g).alias("group_value")) for g in ["Location", "Brand_Class"]])
     ).alias("g")
@@ -164,10 +175,9 @@ def what_if_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_model_iterative_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same regression solved by MLlib's L-BFGS on the kept features."""
+    """The same regression solved iteratively on sparse rows, for categories with very many levels."""
     rows = model_table(ls.clean_table(spark, data_dir))
-    design = rg.build_design(rg.category_levels(rows))
-    terms = rg.fit_iteratively(rows.where(F.col("split") == "Train"), design)
+    terms = fit_iteratively(rows.where(F.col("split") == "Train"), rg.category_levels(rows))
     return spark.createDataFrame(terms, "term string, estimate double")
 
 
@@ -183,14 +193,18 @@ def price_unpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cross_validate(clean: DataFrame, folds: int = 5) -> DataFrame:
-    """Price error per fold, each fold predicted by a fit on the others; NULL when there is only one fold."""
+def _folded(clean: DataFrame, folds: int) -> tuple[DataFrame, rg.Design, dict[int, rg.OlsFit]]:
+    """Model rows with their fold, the design, and each fold's fit on the others."""
     rows = cut_lineage(rg.model_rows(clean).withColumn("fold", rg.fold_label(F.col("s_no"), folds)))
     design = rg.build_design(rg.category_levels(rows))
-    present = [r["fold"] for r in rows.select("fold").distinct().collect()]
+    return rows, design, rg.fits_without_fold(rows, design, "fold")
+
+
+def cross_validate(clean: DataFrame, folds: int = 5) -> DataFrame:
+    """Price error per fold, each fold predicted by a fit on the others; NULL when there is only one fold."""
+    rows, design, fits = _folded(clean, folds)
     predicted = F.lit(None).cast("double")
-    for fold in present if len(present) > 1 else []:
-        fit = rg.fit_ols(rows.where(F.col("fold") != fold), design)
+    for fold, fit in fits.items():
         predicted = F.when(F.col("fold") == fold, rg.prediction_expr(fit, design)).otherwise(predicted)
     scored = rows.select("fold", F.col("Price").alias("actual_price"), F.exp(predicted).alias("predicted_price"))
     return scored.groupBy("fold").agg(*rg.error_metrics()).select("fold", "rows", "RMSE", "MAE", "MAPE")
@@ -199,3 +213,40 @@ def cross_validate(clean: DataFrame, folds: int = 5) -> DataFrame:
 def price_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of the price regression."""
     return cross_validate(ls.clean_table(spark, data_dir))
+
+
+def price_model_min_norm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price regression with every feature kept: features that depend on each other share their effect."""
+    fit = train_price_model(spark, data_dir).fit
+    terms = zip(["Intercept", *fit.names[1:]], range(len(fit.names)), *(x.tolist() for x in rg.minimum_norm(fit)))
+    return spark.createDataFrame(list(terms), "term string, term_index int, estimate double, std_error double")
+
+
+def outside_expected_price(clean: DataFrame, confidence: float = 0.95, folds: int = 5) -> DataFrame:
+    """Listings priced outside the range that a fit on the other folds expects for a single such car.
+
+    ``clean`` is the model-ready table with a Brand column.
+    """
+    rows, design, fits = _folded(clean, folds)
+    judged = []
+    for fold, fit in fits.items():
+        if fit.df_resid > 0:
+            reach = t_quantile((1 + confidence) / 2, fit.df_resid) * fit.variance**0.5
+            own = rows.where(F.col("fold") == fold).select(
+                "s_no", "Brand", "Price", rg.prediction_expr(fit, design).alias("log_price"), (reach * rg.prediction_spread(fit, design)).alias("reach")
+            )
+            judged.append(own)
+    if not judged:
+        judged = [rows.select("s_no", "Brand", "Price", F.lit(0.0).alias("log_price"), F.lit(0.0).alias("reach")).limit(0)]
+    priced = reduce(DataFrame.unionByName, judged).select(
+        "s_no", "Brand", "Price", F.exp("log_price").alias("predicted_price"),
+        F.exp(F.col("log_price") - F.col("reach")).alias("low_price"), F.exp(F.col("log_price") + F.col("reach")).alias("high_price"),
+    )
+    side = F.when(F.col("Price") < F.col("low_price"), "under").when(F.col("Price") > F.col("high_price"), "over")
+    return priced.withColumn("side", side).where("side IS NOT NULL")
+
+
+def mispriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bargains, overpriced cars and typing errors: prices outside the range that the model expects."""
+    tiers = read_table(spark, data_dir, "brand_tiers")
+    return outside_expected_price(cl.finish_clean(ls.complete_listings(spark, data_dir), tiers, carry=("Brand",)))

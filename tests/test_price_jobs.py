@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablefit.operators import clean as cl
+from tablefit.operators import clean as cl, factor
 from tablefit.operators import regression as rg
 from tablefit.plans import jobs, listings as ls, price_model as pm
 from tablefit.sources.tables import read_csv
@@ -81,9 +81,10 @@ def test_wide_designs_choose_features_quickly():
     # 2,000 features, every tenth a copy of the one before it
     x = np.random.default_rng(0).normal(size=(4000, 2000))
     x[:, 10::10] = x[:, 9:-1:10]
-    c = np.cov(x, rowvar=False)
-    kept = rg.select_features(c, [False] * 2000)
-    assert [i for i, k in enumerate(kept) if not k] == list(range(10, 2000, 10))
+    table = np.column_stack([np.ones(len(x)), x])
+    found = factor.Factor(len(x), table.min(axis=0), table.max(axis=0), np.linalg.qr(table, mode="r"), np.zeros(2001))
+    kept, _ = factor.independent_columns(found, 2001)
+    assert sorted(set(range(2001)) - set(kept)) == list(range(11, 2001, 10))
 
 
 def test_rejected_feed_lines_are_set_aside(spark, data_root, tmp_path):

@@ -19,12 +19,17 @@ def test_f_upper_tail():
     assert pr.f_upper_p(4.5, 1, 3) == pytest.approx(pr.t_two_sided_p(4.5**0.5, 3), rel=1e-9)
 
 
-def test_omnibus_needs_eight_values():
-    assert pr.omnibus(0.1, 3.0, 7) is None
-    assert pr.omnibus(0.0, 3.0, 1000) == pytest.approx(pr.kurtosis_z(3.0, 1000) ** 2 + pr.skew_z(0.0, 1000) ** 2)
+def moments(values):
+    mean = sum(values) / len(values)
+    second, third, fourth = (sum((v - mean) ** k for v in values) / len(values) for k in (2, 3, 4))
+    return third / second**1.5, fourth / second**2, len(values)
+
 
+def test_normality_scores_of_known_samples():
+    assert pr.normality_scores(*moments([2, 8, 0, 4, 1, 9, 9, 0]))[0] == pytest.approx(0.44626385374196975)
+    assert pr.normality_scores(*moments(range(20))) == pytest.approx((0.0, -1.7058104152122062), abs=1e-12)
 
-def test_symmetric_values_have_no_skew_score():
-    from tablefit.functions.probability import skew_z
 
-    assert skew_z(0.0, 100) == 0.0
+def test_omnibus_needs_eight_values():
+    assert pr.omnibus(0.1, 3.0, 7) is None
+    assert pr.omnibus(*moments(range(20))) == pytest.approx(1.7058104152122062**2)

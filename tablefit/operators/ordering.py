@@ -26,21 +26,31 @@ def global_row_number(
     ranges: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 1, 2, 3, ... in ``order`` over the whole table (order must be total)."""
+    return running_total(df, order, F.lit(1), name, ranges=ranges)
+
+
+def running_total(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    value: Column,
+    name: str,
+    *,
+    ranges: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value``, whole numbers, over all rows up to this one in ``order`` (which must be total)."""
     if ranges is None:
         ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     bucketed = cut_lineage(
-        df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+        df.withColumn("_value", value).repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
     )
-    sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = bucketed.groupBy("_range").agg(F.sum("_value").alias("_size"))
     offsets = sizes.select(
         "_range",
         (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"),
     )
-    numbered = bucketed.withColumn(
-        "_within", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    )
-    return numbered.join(F.broadcast(offsets), "_range").select(
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return bucketed.withColumn("_within", F.sum("_value").over(so_far)).join(F.broadcast(offsets), "_range").select(
         *df.columns, (F.col("_within") + F.col("_offset")).cast("bigint").alias(name)
     )
 

@@ -7,6 +7,7 @@ checkpoint folder (``spark.checkpoint.dir``) and return the result table.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from tablefit.streaming import feed as sf
 from tablefit.streaming import requests as sr
 from tablefit.streaming.common import path_exists
 
+log = logging.getLogger(__name__)
+
 PREDICTION_COLUMNS = ["s_no", "split", "actual_price", "predicted_log_price", "predicted_price"]
 
 
@@ -108,7 +111,7 @@ def read_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def used_car_price_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """The whole job: clean, fit the log-price model, write predictions and reports.
 
-    Writes under ``out``: ``clean`` (Parquet), ``predictions`` and
+    Writes under ``out``: ``clean`` and ``scored`` (Parquet), ``predictions`` and
     ``prediction_pairs`` (headed CSV folders), ``model`` (kept terms and
     category levels), ``coefficients``, ``fit_summary``,
     ``residual_diagnostics``, ``what_if`` and ``metrics``. Every output is
@@ -119,13 +122,11 @@ def used_car_price_job(spark: SparkSession, data_dir: str, out: str) -> DataFram
     sr.save_model(spark, model.design, model.fit, f"{out}/model")
     rg.coefficient_table(spark, model.fit).write.mode("overwrite").parquet(f"{out}/coefficients")
     rg.fit_summary(spark, model.fit).write.mode("overwrite").parquet(f"{out}/fit_summary")
-    pred = pm.predictions(model)
+    pm.predictions(model).write.mode("overwrite").parquet(f"{out}/scored")
+    pred = spark.read.parquet(f"{out}/scored")
     write_csv(pred.select(*PREDICTION_COLUMNS), f"{out}/predictions")
     write_csv(pm.prediction_pairs(pred), f"{out}/prediction_pairs")
-    train_resid = pred.where(F.col("split") == "Train").select(
-        "s_no", (F.col("Price_log") - F.col("predicted_log_price")).alias("e")
-    )
-    rg.residual_diagnostics(spark, train_resid, model.fit).write.mode("overwrite").parquet(f"{out}/residual_diagnostics")
+    pm.diagnostics(pred, model.fit).write.mode("overwrite").parquet(f"{out}/residual_diagnostics")
     first = clean.orderBy("s_no").limit(1)
     pm.what_if(model, first).select("s_no", "predicted_log_price", "predicted_price").write.mode("overwrite").parquet(f"{out}/what_if")
     pm.metrics(pred).write.mode("overwrite").parquet(f"{out}/metrics")
@@ -173,15 +174,18 @@ def refreshed_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshed_table_job(spark, data_dir, work, lambda listings: ls.clean_from(listings, aliases, tiers))
 
 
-def feed_drift_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+def feed_drift_job(spark: SparkSession, data_dir: str, out: str, feed: str = "listing_feed") -> DataFrame:
     """Monthly error of the saved price model on the listings whose current row a delivery set.
 
     The model is fitted on the listing table alone and read back from
-    ``out/model``; delivered rows are only scored.
+    ``out/model``; delivered rows are only scored. Its error per split lies in
+    ``out/metrics``.
     """
-    price_model_fit_job(spark, data_dir, out)
+    model = pm.train_price_model(spark, data_dir)
+    sr.save_model(spark, model.design, model.fit, f"{out}/model")
+    pm.metrics(pm.predictions(model)).write.mode("overwrite").parquet(f"{out}/metrics")
     predicted = sr.prediction_from(*sr.load_model(spark, f"{out}/model"))
-    listings = sf.upsert_listing_feed_job(spark, data_dir, out)
+    listings = sf.upsert_listing_feed_job(spark, data_dir, out, feed=feed)
     delivered = sf.current_versions(spark, out).where("arrived_at IS NOT NULL").select(
         "s_no", F.trunc(utc_date(F.col("arrived_at")), "month").alias("month")
     )
@@ -196,6 +200,96 @@ def price_model_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_drift_job(spark, data_dir, work_dir(spark, "price_model_feed_drift"))
 
 
+def drift_alert_job(spark: SparkSession, data_dir: str, out: str, feed: str = "listing_feed_2021", margin: float = 0.1) -> DataFrame:
+    """Months whose error exceeds the test split's by more than ``margin``, written to ``out/alerts``.
+
+    A warning is logged if there are any: the model is due for a refit.
+    """
+    drift = feed_drift_job(spark, data_dir, out, feed)
+    test = spark.read.parquet(f"{out}/metrics").where("Data = 'Test'").select(F.col("MAPE").alias("test_MAPE"))  # one row
+    alerts = drift.join(F.broadcast(test), F.col("MAPE") > (1 + margin) * F.col("test_MAPE"))
+    alerts.select("month", "rows", "mean_log_residual", "MAPE", "test_MAPE").write.mode("overwrite").parquet(f"{out}/alerts")
+    found = spark.read.parquet(f"{out}/alerts")
+    months = found.count()
+    if months:
+        log.warning("The price model is due for a refit: its error is too large in %d months", months)
+    return found
+
+
+def price_model_drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift_alert_job(spark, data_dir, work_dir(spark, "price_model_drift_alert"))
+
+
+def refit_job(spark: SparkSession, data_dir: str, out: str, feed: str = "listing_feed_2021") -> DataFrame:
+    """Merge the feed, refit the price model on the merged listings, and keep the better of the old and the new model.
+
+    Writes the merged and cleaned table to ``out/clean`` and the chosen model to
+    ``out/model``; rejected lines are in ``out/quarantine``. Both models predict
+    the test rows of the merged table. Returns their errors.
+    """
+    saved = pm.train_price_model(spark, data_dir)
+    merged = sf.upsert_listing_feed_job(spark, data_dir, out, feed=feed)
+    refitted = pm.train(pm.model_table(write_clean(merged, *_lookups(spark, data_dir), out)))
+    models = {"Saved": saved, "Refitted": refitted}
+    test = refitted.rows.where("split = 'Test'").select(
+        F.col("Price").alias("actual_price"), *(F.exp(rg.prediction_expr(m.fit, m.design)).alias(name) for name, m in models.items())
+    )
+    each = F.explode(F.array(*(F.struct(F.lit(name).alias("model"), F.col(name).alias("predicted_price")) for name in models))).alias("by")
+    errors = test.select("actual_price", each).select("actual_price", "by.*").groupBy("model").agg(*rg.error_metrics())
+    errors.write.mode("overwrite").parquet(f"{out}/errors")
+    errors = spark.read.parquet(f"{out}/errors")
+    # Of equally good models, the saved one stays.
+    mape = {r["model"]: r["MAPE"] for r in errors.collect()}
+    chosen = "Refitted" if mape and mape["Refitted"] < mape["Saved"] else "Saved"
+    sr.save_model(spark, models[chosen].design, models[chosen].fit, f"{out}/model")
+    return errors.withColumn("chosen", F.col("model") == chosen)
+
+
+def price_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refit_job(spark, data_dir, work_dir(spark, "price_model_refit"))
+
+
+def simplify_job(spark: SparkSession, data_dir: str, out: str, level: float = 0.05) -> DataFrame:
+    """Reduce the price regression to its significant terms and keep the reduced model at ``out/model``."""
+    model = pm.train_price_model(spark, data_dir)
+    fit, names = model.fit, model.fit.names
+    removed, left = rg.simplified(fit, level)
+    sr.save_terms(spark, model.design, [(names[i], b) for i, b in sorted(left.items())], f"{out}/model")
+    rows = [("Intercept" if i == 0 else names[i], i, None, None, b) for i, b in left.items()]
+    rows += [(names[i], i, place + 1, p_value, None) for place, (i, p_value) in enumerate(removed)]
+    return spark.createDataFrame(rows, "term string, term_index int, removed_at int, p_value double, estimate double")
+
+
+def price_model_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
+    return simplify_job(spark, data_dir, work_dir(spark, "price_model_simplify"))
+
+
+def _measures(df: DataFrame, report: str, item: F.Column, measures: list[str]) -> DataFrame:
+    """One row (report, item, measure, value) per row of ``df`` and measure."""
+    values = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures))
+    return df.select(F.lit(report).alias("report"), item.alias("item"), F.explode(values).alias("m")).select("report", "item", "m.*")
+
+
+def model_report_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Every report on the price model from one fit, as one long table.
+
+    ``used_car_price_job`` cleans and fits once and saves the model, its reports
+    and the scored rows under ``out``; everything here is read from there.
+    """
+    used_car_price_job(spark, data_dir, out)
+    terms, summary, errors = (spark.read.parquet(f"{out}/{name}") for name in ("coefficients", "fit_summary", "metrics"))
+    groups = pm.errors_by_group(spark.read.parquet(f"{out}/scored"))
+    found = _measures(terms.where("NOT dropped"), "coefficients", F.col("term"), ["estimate", "std_error", "t_value", "p_value", "ci_low", "ci_high"])
+    found = found.unionByName(_measures(summary, "fit", F.lit("Train"), summary.columns))
+    found = found.unionByName(_measures(errors, "errors", F.col("Data"), ["rows", "RMSE", "MAE", "MAPE"]))
+    group = F.concat_ws("=", "group_column", "group_value")
+    return found.unionByName(_measures(groups, "groups", group, ["rows", "mean_log_residual", "RMSE", "MAPE"]))
+
+
+def price_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_report_job(spark, data_dir, work_dir(spark, "price_model_report"))
+
+
 def parse_feed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.parse_feed_listings_job(spark, data_dir, work_dir(spark, "parse_feed_listings"))
 

@@ -99,3 +99,13 @@ CLEAN_LISTINGS_SQL = "WITH " + IMPUTED_CTES + "\nSELECT * FROM cleaned"
 BRAND_PRICE_STATS_SQL = "WITH " + IMPUTED_CTES + r"""
 SELECT Brand, count(*) AS rows, median(Price) AS median_price, avg(Price) AS mean_price, max(Price) AS max_price
 FROM complete GROUP BY Brand"""
+
+COMPARABLE_LISTINGS_SQL = "WITH " + IMPUTED_CTES + r""",
+pairs AS (
+  SELECT t.s_no, c.s_no AS comparable_s_no, c.Price AS comparable_price,
+         row_number() OVER (PARTITION BY t.s_no ORDER BY abs(c.Year - t.Year), abs(c.Kilometers_Driven - t.Kilometers_Driven), c.s_no) AS position
+  FROM imputed t JOIN imputed c ON c.Brand = t.Brand AND c.Model = t.Model
+  WHERE t.Price IS NULL AND c.Price > 0 AND t.Year IS NOT NULL AND c.Year IS NOT NULL
+    AND t.Kilometers_Driven IS NOT NULL AND c.Kilometers_Driven IS NOT NULL
+)
+SELECT s_no, position, comparable_s_no, comparable_price FROM pairs WHERE position <= 5"""

@@ -125,8 +125,9 @@ def upsert_listing_feed_job(
     snapshot_every: int = 16,
     on_merged: Callable[[DataFrame, int], None] | None = None,
     max_files: int | None = None,
+    feed: str = "listing_feed",
 ) -> DataFrame:
-    """Merge the streamed feed into the listing table kept under ``work``; returns the table.
+    """Merge the streamed table ``feed`` into the listing table kept under ``work``; returns the table.
 
     Running it again over the same ``work`` takes up the stream where it stopped.
     ``on_merged(listings, batch_id)`` is called after every merged batch.
@@ -152,7 +153,7 @@ def upsert_listing_feed_job(
         if batch_id - _last_snapshot(spark, work) >= snapshot_every:
             fold(batch_id)
 
-    stream = file_stream(spark, data_dir, "listing_feed", FEED_SCHEMA, max_files)
+    stream = file_stream(spark, data_dir, feed, FEED_SCHEMA, max_files)
     run_to_completion(stream, handle, f"{work}/checkpoint/upsert", "upsert_listing_feed")
     done = last_batch(spark, work)
     if done is not None and done > _last_snapshot(spark, work):

@@ -35,7 +35,12 @@ ARRIVAL_SCHEMA = T.StructType(
 
 def save_model(spark: SparkSession, design: rg.Design, fit: rg.OlsFit, path: str) -> None:
     """Keep the fitted terms and the category levels for later scoring."""
-    coefs = [(name, float(est)) for name, est in fit.coefficients()]
+    save_terms(spark, design, fit.coefficients(), path)
+
+
+def save_terms(spark: SparkSession, design: rg.Design, terms: list[tuple[str, float]], path: str) -> None:
+    """``save_model`` for given (feature, estimate) pairs; const is among them."""
+    coefs = [(name, float(est)) for name, est in terms]
     spark.createDataFrame(coefs, "feature string, estimate double").write.mode("overwrite").parquet(f"{path}/coefficients")
     rg.levels_frame(spark, design.levels).write.mode("overwrite").parquet(f"{path}/levels")
 

@@ -15,6 +15,7 @@ and settles the gaps it can. The fills are joined to the rows once, at the end.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,23 @@ def column_levels(passes: Sequence[Sequence[Level]]) -> dict[str, list[int]]:
     return out
 
 
+def cascade_keys(passes: Sequence[Sequence[Level]] = LISTING_PASSES) -> list[str]:
+    """Every column that some level groups by."""
+    return list(dict.fromkeys(k for levels in passes for level in levels for k in level.keys))
+
+
+def value_counts(df: DataFrame, passes: Sequence[Sequence[Level]] = LISTING_PASSES) -> DataFrame:
+    """All that the exact cascade needs to know of the rows: ``(*keys, column_name, value, cnt)``, gaps included."""
+    return _cells(df, cascade_keys(passes), list(column_levels(passes)), True)
+
+
+def updated_counts(counts: DataFrame, gone: DataFrame, come: DataFrame, passes: Sequence[Sequence[Level]] = LISTING_PASSES) -> DataFrame:
+    """``value_counts`` of a table after the rows ``gone`` were replaced by ``come``, without reading the others."""
+    less = value_counts(gone, passes).withColumn("cnt", -F.col("cnt"))
+    every = counts.unionByName(less).unionByName(value_counts(come, passes))
+    return every.groupBy(*(c for c in counts.columns if c != "cnt")).agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
+
+
 def _cells(df: DataFrame, keys: Sequence[str], columns: Sequence[str], exact: bool) -> DataFrame:
     """Rows ``(*keys, column_name, value, cnt)``, gaps included.
 
@@ -104,15 +122,17 @@ def gap_fills(
     *,
     exact: bool = True,
     accuracy: int = 10_000,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Run the cascade: one row per combination of keys and column with a gap.
 
+    ``counts`` may hold the ``value_counts`` of ``df``, which is then not read.
     Returns the keys, column_name, cnt (rows with that gap), value (the fill;
     NULL if no level had one) and filled_in (the index of the pass that set it).
     """
     columns = list(column_levels(passes))
-    keys = list(dict.fromkeys(k for levels in passes for level in levels for k in level.keys))
-    with temporary_table(_cells(df, keys, columns, exact)) as cells:
+    keys = cascade_keys(passes)
+    with nullcontext(counts) if counts is not None else temporary_table(_cells(df, keys, columns, exact)) as cells:
         known = cells.where("value IS NOT NULL")
         gaps = cells.where("value IS NULL").withColumn("filled_in", F.lit(None).cast("int"))
         for i, levels in enumerate(passes):

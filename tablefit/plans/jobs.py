@@ -147,31 +147,42 @@ def upsert_listing_feed_history(spark: SparkSession, data_dir: str) -> DataFrame
     return sf.listing_history_job(spark, data_dir, work_dir(spark, "upsert_listing_feed_history"))
 
 
-def refreshed_table_job(spark: SparkSession, data_dir: str, work: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge the streamed feed and rebuild ``build(listings)`` at ``work/refreshed`` after every batch.
+def refreshed_table_job(spark: SparkSession, data_dir: str, work: str, build: Callable[[DataFrame, DataFrame], DataFrame], **stream) -> DataFrame:
+    """Merge the streamed feed and rebuild ``build(listings, counts)`` at ``work/refreshed`` after every batch.
 
+    ``counts`` are the value counts behind the medians. They are kept up to date
+    with the listings that a batch replaces, so medians of the whole table are
+    found without reading the untouched ones. ``stream`` goes to the merge.
     Running it again over the same ``work`` takes up the stream where it stopped.
     """
+    aliases, _ = _lookups(spark, data_dir)
+
+    def counted(listings: DataFrame) -> DataFrame:
+        return im.value_counts(cl.parse_listings(listings, aliases))
+
+    def updated(counts: DataFrame, gone: DataFrame, come: DataFrame) -> DataFrame:
+        return im.updated_counts(counts, cl.parse_listings(gone, aliases), cl.parse_listings(come, aliases))
 
     def rebuild(listings: DataFrame, batch_id: int) -> None:
-        build(listings).write.mode("overwrite").parquet(f"{work}/refreshed")
+        counts = sf.merged_counts(spark, work, batch_id, counted, updated)
+        build(listings, counts).write.mode("overwrite").parquet(f"{work}/refreshed")
 
-    merged = sf.upsert_listing_feed_job(spark, data_dir, work, on_merged=rebuild)
+    merged = sf.upsert_listing_feed_job(spark, data_dir, work, on_merged=rebuild, **stream)
     if not path_exists(spark, f"{work}/refreshed"):
-        rebuild(merged, -1)
+        rebuild(merged, sf.START)
     return spark.read.parquet(f"{work}/refreshed")
 
 
 def refreshed_brand_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     aliases, _ = _lookups(spark, data_dir)
     work = work_dir(spark, "refreshed_brand_price_stats")
-    return refreshed_table_job(spark, data_dir, work, lambda listings: ls.brand_stats_from(listings, aliases))
+    return refreshed_table_job(spark, data_dir, work, lambda listings, counts: ls.brand_stats_from(listings, aliases, counts))
 
 
 def refreshed_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     aliases, tiers = _lookups(spark, data_dir)
     work = work_dir(spark, "refreshed_clean_listings")
-    return refreshed_table_job(spark, data_dir, work, lambda listings: ls.clean_from(listings, aliases, tiers))
+    return refreshed_table_job(spark, data_dir, work, lambda listings, counts: ls.clean_from(listings, aliases, tiers, counts))
 
 
 def feed_drift_job(spark: SparkSession, data_dir: str, out: str, feed: str = "listing_feed") -> DataFrame:

@@ -36,19 +36,19 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.finish_clean(complete_listings(spark, data_dir), read_table(spark, data_dir, "brand_tiers"))
 
 
-def complete_from(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Complete imputed rows from any raw listing table (one row per s_no)."""
-    return cl.complete_rows(im.impute(cl.parse_listings(raw, aliases)))
+def complete_from(raw: DataFrame, aliases: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Complete imputed rows from any raw listing table (one row per s_no); ``counts`` as for ``gap_fills``."""
+    return cl.complete_rows(im.impute(cl.parse_listings(raw, aliases), counts=counts))
 
 
-def clean_from(raw: DataFrame, aliases: DataFrame, tiers: DataFrame) -> DataFrame:
+def clean_from(raw: DataFrame, aliases: DataFrame, tiers: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The model-ready table from any raw listing table (one row per s_no)."""
-    return cl.finish_clean(complete_from(raw, aliases), tiers)
+    return cl.finish_clean(complete_from(raw, aliases, counts), tiers)
 
 
-def brand_stats_from(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+def brand_stats_from(raw: DataFrame, aliases: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Brand price statistics from any raw listing table (one row per s_no)."""
-    return _brand_stats(complete_from(raw, aliases))
+    return _brand_stats(complete_from(raw, aliases, counts))
 
 
 def price_stats_by(df: DataFrame, key: str, value: str = "Price") -> DataFrame:

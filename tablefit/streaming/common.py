@@ -13,7 +13,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 
 def file_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -53,18 +52,19 @@ def run_to_completion(
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, after: int | None = None) -> DataFrame:
-    """All batch outputs under ``root``, or those of batches later than ``after`` (empty when none was written)."""
-    try:
-        found = spark.read.schema(schema).parquet(root)
-        return (found if after is None else found.where(F.col("batch") > after)).drop("batch")
-    except AnalysisException:
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, after: int | None = None, until: int | None = None) -> DataFrame:
+    """All batch outputs under ``root``, or those of batches later than ``after`` and up to ``until`` (empty when none was written)."""
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
+    found = spark.read.schema(schema).parquet(root)
+    if after is not None:
+        found = found.where(F.col("batch") > after)
+    if until is not None:
+        found = found.where(F.col("batch") <= until)
+    return found.drop("batch")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether there is a file or folder at ``path``; a store that can't be read raises its error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

@@ -110,11 +110,36 @@ def _write_snapshot(versions: DataFrame, work: str, batch_id: int) -> None:
     write_batch(versions.sparkSession.range(batch_id, batch_id + 1).toDF("batch_id"), f"{work}/complete", batch_id)
 
 
-def current_versions(spark: SparkSession, work: str) -> DataFrame:
-    """The merged listing table with the arrival, file and line that set each row (NULL: no delivery did)."""
+def current_versions(spark: SparkSession, work: str, until: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """The merged listing table with the arrival, file and line that set each row (NULL: no delivery did).
+
+    ``until`` gives the table as of an earlier batch since the last snapshot, and ``keys`` only the rows of some s_no.
+    """
     last = _last_snapshot(spark, work)
     snapshot = spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/snapshots", last))
-    return latest_versions(snapshot.unionByName(read_batches(spark, f"{work}/accepted", TABLE_SCHEMA, after=last)))
+    versions = snapshot.unionByName(read_batches(spark, f"{work}/accepted", TABLE_SCHEMA, after=last, until=until))
+    return latest_versions(versions if keys is None else versions.join(keys, "s_no", "left_semi"))
+
+
+def merged_counts(spark: SparkSession, work: str, batch_id: int, count: Callable[[DataFrame], DataFrame], update: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Counts over the merged table as of ``batch_id``, kept under ``work/counts`` from batch to batch.
+
+    ``count(listings)`` counts a whole table, which happens once; after that
+    ``update(counts, gone, come)`` takes the listings that a batch replaced and
+    their new versions. A batch that runs again finds the counts it started from.
+    """
+    def counted(batch: int) -> str:
+        return batch_path(f"{work}/counts", batch)
+
+    if not path_exists(spark, f"{counted(START)}/_SUCCESS"):
+        start = spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/snapshots", START))
+        count(start.select(*LISTING_COLUMNS)).write.mode("overwrite").parquet(counted(START))
+    if batch_id > _last_snapshot(spark, work):  # else a stop came after the counts were written and the batch was folded
+        keys = spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/accepted", batch_id)).select("s_no").distinct()
+        gone, come = (current_versions(spark, work, until, keys).select(*LISTING_COLUMNS) for until in (batch_id - 1, batch_id))
+        before = spark.read.parquet(counted(batch_id - 1 if batch_id else START))
+        update(before, gone, come).write.mode("overwrite").parquet(counted(batch_id))
+    return spark.read.parquet(counted(batch_id))
 
 
 def upsert_listing_feed_job(

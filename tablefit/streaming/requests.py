@@ -17,6 +17,7 @@ from tablefit.operators import regression as rg
 from tablefit.sources.tables import REQUEST_SCHEMA
 from tablefit.streaming.common import batch_path, file_stream, read_batches, run_to_completion, write_batch
 
+BUCKETS = 256
 OVERRIDE_COLUMNS = ["Kilometers_Driven", "Fuel_Type", "Transmission", "Owner_Type", "Location", "Brand_Class"]
 QUOTE_SCHEMA = T.StructType(
     [
@@ -63,14 +64,36 @@ def prediction_from(design: rg.Design, coefs: dict[str, float]) -> F.Column:
     return total
 
 
+def listing_bucket(s_no: F.Column) -> F.Column:
+    """The bucket, 0 to 255, of a listing in a table written for look-ups."""
+    return F.pmod(F.xxhash64(s_no), F.lit(BUCKETS)).cast("int")
+
+
+def write_bucketed(listings: DataFrame, path: str) -> None:
+    """Write ``listings`` at ``path``, replacing it, with a folder per bucket of s_no."""
+    bucketed = listings.withColumn("bucket", listing_bucket(F.col("s_no"))).repartition("bucket")
+    bucketed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
+
+
+def own_buckets(listings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The bucketed ``listings`` without the buckets that no request needs; Spark doesn't open their files."""
+    wanted = [r[0] for r in requests.select(listing_bucket(F.col("s_no"))).distinct().collect()]  # at most 256 numbers
+    return listings.where(F.col("bucket").isin(wanted)).drop("bucket")
+
+
 def score_price_requests_job(spark: SparkSession, data_dir: str, work: str, model_path: str, clean_path: str, max_files: int | None = None) -> DataFrame:
-    """Quote each streamed request from its listing with the request's overrides applied."""
+    """Quote each streamed request from its listing with the request's overrides applied.
+
+    The cleaned table is first written by buckets of s_no, so that a small batch reads few of its files.
+    """
     design, coefs = load_model(spark, model_path)
     pred = prediction_from(design, coefs)
-    clean = spark.read.parquet(clean_path)
+    write_bucketed(spark.read.parquet(clean_path), f"{work}/listings")
+    listings = spark.read.parquet(f"{work}/listings")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = batch.dropDuplicates(["request_id"])
+        clean = own_buckets(listings, requests)
         listing = clean.select("s_no", *[F.col(c).alias(f"_l_{c}") for c in OVERRIDE_COLUMNS], *[c for c in clean.columns if c not in OVERRIDE_COLUMNS and c != "s_no"])
         write_batch(requests.join(listing.withColumn("known", F.lit(True)), "s_no", "left"), f"{work}/matched", batch_id)
         matched = spark.read.parquet(batch_path(f"{work}/matched", batch_id))

@@ -4,10 +4,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tablefit.operators.clean import parse_listings
+from tablefit.operators.impute import value_counts
+from tablefit.plans.jobs import refreshed_table_job
+from tablefit.plans.listings import clean_from
 from tablefit.sources import feed as fd
 from tablefit.sources.tables import LISTING_COLUMNS, read_listings, read_table
 from tablefit.streaming.feed import listing_history_job, upsert_listing_feed_job
-from tablefit.streaming.requests import request_counts_hourly_job
+from tablefit.streaming.requests import own_buckets, request_counts_hourly_job, write_bucketed
 
 
 def expected_upsert(spark, d):
@@ -86,3 +90,39 @@ def test_hourly_counts_count_each_request_once(spark, data_root):
     assert sum(r["late"] for r in out) == late
     rerun = request_counts_hourly_job(spark, d, work).collect()
     assert sorted(map(tuple, rerun)) == sorted(map(tuple, out))
+
+
+def test_refreshed_table_follows_every_batch_from_its_counts(spark, data_root, tmp_path):
+    """The feed comes in three parts, and the job stops once after a batch was merged."""
+    d = os.path.join(data_root, "sf0.001")
+    for name in ("car_listings", "brand_aliases", "brand_tiers"):
+        read_table(spark, d, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    feed = read_table(spark, d, "listing_feed").withColumn("part", F.month("arrived_at") % 3)
+    for part in range(3):
+        feed.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(str(tmp_path / "listing_feed.parquet"))
+    aliases, tiers = (read_table(spark, d, name) for name in ("brand_aliases", "brand_tiers"))
+    work, built = str(tmp_path / "work"), []
+
+    def build(listings, counts):
+        direct = value_counts(parse_listings(listings, aliases))
+        assert counts.exceptAll(direct).count() == direct.exceptAll(counts).count() == 0
+        built.append(1)
+        if len(built) == 2:
+            raise RuntimeError("stopped while the table was rebuilt")
+        return clean_from(listings, aliases, tiers, counts)
+
+    with pytest.raises(Exception, match="stopped while the table was rebuilt"):
+        refreshed_table_job(spark, str(tmp_path), work, build, max_files=1, snapshot_every=1)
+    found = refreshed_table_job(spark, str(tmp_path), work, build, max_files=1, snapshot_every=1)
+    expected = clean_from(spark.createDataFrame(expected_upsert(spark, d), read_listings(spark, d).select(*LISTING_COLUMNS).schema), aliases, tiers)
+    assert len(built) == 4
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_requests_read_only_their_own_buckets(spark, tmp_path):
+    write_bucketed(spark.range(5000).withColumnRenamed("id", "s_no"), str(tmp_path / "listings"))
+    requests = spark.createDataFrame([(7,), (4000,), (-1,)], "s_no long")
+    found = own_buckets(spark.read.parquet(str(tmp_path / "listings")), requests)
+    files = {r[0] for r in found.select(F.input_file_name()).distinct().collect()}
+    assert len(files) <= 3 and found.join(requests, "s_no").count() == 2
+    assert "PartitionFilters: [isnotnull(bucket" in found._jdf.queryExecution().toString() or "PartitionFilters: [bucket" in found._jdf.queryExecution().toString()

@@ -9,8 +9,10 @@ emits pairs of rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -271,41 +273,43 @@ def pair_bins(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.groupBy("column_a", "column_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _pair_sums(shift: np.ndarray):
+    """The products of values, squares and presence marks of all column pairs, summed over a task's rows."""
+
+    def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((3 * len(shift), 3 * len(shift)))
+        for batch in batches:
+            table = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - shift
+            present = ~np.isnan(table)
+            values = np.where(present, table, 0.0)
+            parts = np.hstack([values, values**2, present.astype(float)])
+            total += parts.T @ parts
+        yield pa.RecordBatch.from_arrays([pa.array(range(total.size), pa.int32()), pa.array(total.ravel())], ["place", "total"])
+
+    return pair_sums
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair on pairwise-complete rows.
 
     NULL when either column is constant on those rows or fewer than two remain.
-    Each row contributes one ``(pair, x, y)`` record per column pair, so one
-    grouped aggregation (combined map-side) serves every pair.
+    One product of matrices per batch of rows gives the sums of all pairs; NaN
+    counts as missing. Values are measured from their mean, so large ones lose
+    no digits.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    records = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                         F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-                for a, b in pairs
-            ]
-        )
-    ).alias("p")
-    stats = (
-        df.select(records)
-        .select("p.*")
-        .groupBy("col_a", "col_b")
-        .agg(
-            F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-            F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-        )
-    )
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(ok & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    both = stats.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b")),
-                F.struct(F.col("col_b").alias("a"), F.col("col_a").alias("b")),
-            )
-        ).alias("o"),
-        r.alias("r"),
-    )
-    return both.select(F.col("o.a").alias("col_a"), F.col("o.b").alias("col_b"), "r").distinct()
+    spark, k = df.sparkSession, len(columns)
+    numbers = df.select(*(F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in columns))
+    means = numbers.agg(*(F.avg(c) for c in columns)).first()
+    sums = numbers.mapInArrow(_pair_sums(np.array([m or 0.0 for m in means])), "place int, total double").groupBy("place").agg(F.sum("total").alias("total"))
+    total = np.zeros(9 * k * k)
+    for row in sums.collect():  # nine numbers per pair
+        total[row["place"]] = row["total"]
+    value, square, present = total.reshape(3, k, 3, k).transpose(0, 2, 1, 3)
+    n, own, squares = present[2], value[2], square[2]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread = squares - own**2 / n
+        varies = (n >= 2) & (spread > 1e-12 * squares)
+        r = (value[0] - own * own.T / n) / np.sqrt(spread * spread.T)
+    known = varies & varies.T
+    rows = [(a, b, (1.0 if i == j else float(r[i, j])) if known[i, j] else None) for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    return spark.createDataFrame(rows, "col_a string, col_b string, r double")

@@ -25,6 +25,10 @@ from tablefit.operators.quantiles import counted_quantiles
 from tablefit.session import cut_lineage, temporary_table
 
 
+# Size of the sketches behind approximate medians: their rank error stays below half a percent.
+SKETCH_SIZE = 800
+
+
 @dataclass(frozen=True)
 class Level:
     """Fill ``columns`` by the median over ``keys``; ``constant`` fills with a fixed value instead."""
@@ -83,17 +87,24 @@ def updated_counts(counts: DataFrame, gone: DataFrame, come: DataFrame, passes:
     return every.groupBy(*(c for c in counts.columns if c != "cnt")).agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
 
 
+def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
+    return df.select(*keys, F.explode(pairs).alias("kv")).select(*keys, "kv.*")
+
+
 def _cells(df: DataFrame, keys: Sequence[str], columns: Sequence[str], exact: bool) -> DataFrame:
-    """Rows ``(*keys, column_name, value, cnt)``, gaps included.
+    """Rows ``(*keys, column_name, value, cnt)``, gaps included; equal values are counted, map-side first.
 
-    Equal values are counted, map-side first. Sketches take no counts, so for
-    them every value keeps a row of its own.
+    For approximate medians a column's known values under one combination of
+    keys become a single row with their ``sketch``, and no value.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
-    long = df.select(*keys, F.explode(pairs).alias("kv")).select(*keys, "kv.*")
-    if not exact:
-        return long.withColumn("cnt", F.lit(1).cast("bigint"))
-    return long.groupBy(*keys, "column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    long = _long(df, keys, columns)
+    if exact:
+        return long.groupBy(*keys, "column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    sketched = long.groupBy(*keys, "column_name", F.col("value").isNull().alias("gap")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch")
+    )
+    return sketched.select(*keys, "column_name", F.lit(None).cast("double").alias("value"), "cnt", F.when(~F.col("gap"), F.col("sketch")).alias("sketch"))
 
 
 def _pass_key(levels: Sequence[Level]) -> Column:
@@ -109,11 +120,12 @@ def _pass_key(levels: Sequence[Level]) -> Column:
     return key
 
 
-def _medians(cells: DataFrame, exact: bool, accuracy: int) -> DataFrame:
-    """Median per ``(key, column_name)``; the sketch's rank error is about 1/accuracy."""
-    if exact:
-        return counted_quantiles(cells, ["key"], [0.5]).select("key", "column_name", F.col("quantile").alias("median"))
-    return cells.groupBy("key", "column_name").agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
+def _sketched_medians(known: DataFrame, filled: DataFrame) -> DataFrame:
+    """Approximate median per ``(key, column_name)``, by merging the sketches of known values and one of the fills."""
+    again = filled.select("key", "column_name", "value", F.explode(F.sequence(F.lit(1).cast("bigint"), "cnt")))
+    fills = again.groupBy("key", "column_name").agg(F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch"))
+    merged = known.select("key", "column_name", "sketch").unionByName(fills).groupBy("key", "column_name").agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    return merged.select("key", "column_name", F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median"))
 
 
 def gap_fills(
@@ -121,7 +133,6 @@ def gap_fills(
     passes: Sequence[Sequence[Level]] = LISTING_PASSES,
     *,
     exact: bool = True,
-    accuracy: int = 10_000,
     counts: DataFrame | None = None,
 ) -> DataFrame:
     """Run the cascade: one row per combination of keys and column with a gap.
@@ -133,8 +144,8 @@ def gap_fills(
     columns = list(column_levels(passes))
     keys = cascade_keys(passes)
     with nullcontext(counts) if counts is not None else temporary_table(_cells(df, keys, columns, exact)) as cells:
-        known = cells.where("value IS NOT NULL")
-        gaps = cells.where("value IS NULL").withColumn("filled_in", F.lit(None).cast("int"))
+        known = cells.where("value IS NOT NULL" if exact else "sketch IS NOT NULL")
+        gaps = cells.where("value IS NULL" if exact else "sketch IS NULL").select(*keys, "column_name", "value", "cnt", F.lit(None).cast("int").alias("filled_in"))
         for i, levels in enumerate(passes):
             key = _pass_key(levels)
             fill = F.lit(None).cast("double")
@@ -142,8 +153,11 @@ def gap_fills(
                 if level.constant is not None:
                     fill = F.when(F.col("column_name").isin(*level.columns), F.lit(level.constant)).otherwise(fill)
             if any(level.constant is None for level in levels):
-                seen = known.unionByName(gaps.where("value IS NOT NULL").drop("filled_in"))
-                medians = _medians(seen.withColumn("key", key).where("key IS NOT NULL"), exact, accuracy)
+                seen, filled = (part.withColumn("key", key).where("key IS NOT NULL") for part in (known, gaps.where("value IS NOT NULL").drop("filled_in")))
+                if exact:
+                    medians = counted_quantiles(seen.unionByName(filled), ["key"], [0.5]).select("key", "column_name", F.col("quantile").alias("median"))
+                else:
+                    medians = _sketched_medians(seen, filled)
                 gaps = gaps.withColumn("key", key).join(medians, ["key", "column_name"], "left")
                 fill = F.coalesce(F.col("median"), fill)
             found = F.col("value").isNull() & fill.isNotNull()

@@ -18,6 +18,10 @@ from tablefit.operators.ordering import rank_within, top_k
 from tablefit.operators.quantiles import group_quantiles
 
 
+# Two to this power counters in a distinct-value sketch.
+SKETCH_BITS = 14
+
+
 def type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
@@ -55,21 +59,32 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
-def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Distinct non-null values per column from HyperLogLog++ sketches (one pass, fixed memory).
+def distinct_sketches(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """A small HyperLogLog sketch of each column's non-null values: (column_name, sketch).
 
-    Columns are unpivoted first so each task keeps one sketch per column name
-    rather than one very wide aggregation buffer per row group.
+    Sketches of parts of a table can be kept and merged later, so that new rows
+    never need the old ones. Columns are unpivoted first, so each task keeps one
+    sketch per column name rather than one very wide aggregation buffer.
     """
     columns = list(columns or df.columns)
     pairs = df.select(_as_text_pairs(df, columns)).select("kv.*")
-    est = pairs.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(est, "column_name", "left").select(
+    return pairs.groupBy("column_name").agg(F.hll_sketch_agg("value", F.lit(SKETCH_BITS)).alias("sketch"))
+
+
+def distinct_from_sketches(sketches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The approximate number of distinct values per column over everything that ``sketches`` saw."""
+    merged = sketches.groupBy("column_name").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"))
+    names = sketches.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(merged, "column_name", "left").select(
         "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
     )
 
 
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct non-null values per column from HyperLogLog sketches (one pass, fixed memory, about 1 % off)."""
+    return distinct_from_sketches(distinct_sketches(df, columns), list(columns or df.columns))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: type, rows, nulls, distinct values, and minimum and maximum as text."""
     aggs = [F.count(F.lit(1)).alias("_rows")]

@@ -305,6 +305,11 @@ def parse_feed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.parse_feed_listings_job(spark, data_dir, work_dir(spark, "parse_feed_listings"))
 
 
+def feed_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values per column of the delivered listings, from sketches kept per batch."""
+    return sf.feed_distinct_counts_job(spark, data_dir, work_dir(spark, "feed_distinct_counts"))
+
+
 def feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.feed_daily_counts_job(spark, data_dir, work_dir(spark, "feed_daily_counts"))
 

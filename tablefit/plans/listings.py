@@ -85,7 +85,7 @@ def impute_listings_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_impute_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cascade with sketch medians (rank error about 1e-4 of each group)."""
+    """The cascade with medians from mergeable sketches (rank error below half a percent of each group)."""
     return imputed_listings(spark, data_dir, exact=False)
 
 

@@ -15,8 +15,8 @@
 
 Rejected lines go to a quarantine folder, one sub-folder per micro-batch. Lines
 that arrive before their delivery's header wait in a pending folder and are
-taken up again with every later batch; what still waits at the end has no
-usable header.
+taken up again with every later batch; what still waits at the end of a run
+joins the quarantine until its header comes.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from tablefit.functions.text import utc_date
 from tablefit.operators import clean as cl
 from tablefit.operators.ordering import global_row_number
+from tablefit.operators.profile import distinct_from_sketches, distinct_sketches
 from tablefit.session import remove_folder
 from tablefit.sources import feed as fd
 from tablefit.sources.tables import FEED_SCHEMA, LISTING_COLUMNS, LISTING_SCHEMA, read_listings, read_table
@@ -92,6 +93,15 @@ def lines_without_header(spark: SparkSession, work: str) -> DataFrame:
     return read_batches(spark, batch_path(f"{work}/pending", done), FEED_SCHEMA)
 
 
+def _quarantine_waiting(spark: SparkSession, work: str) -> None:
+    """Put lines that still have no header at the end of a run into the quarantine.
+
+    The next run replaces them, so they leave it when their header has come.
+    """
+    waiting = lines_without_header(spark, work).withColumn("reason", F.lit("bad_header"))
+    write_batch(waiting.select(*REJECT_SCHEMA.names), f"{work}/quarantine", START)
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per s_no: the version with the greatest (arrived_at, feed_file, line_no); NULLs are oldest."""
     cols = [*LISTING_COLUMNS[1:], *VERSION]
@@ -180,6 +190,7 @@ def upsert_listing_feed_job(
 
     stream = file_stream(spark, data_dir, feed, FEED_SCHEMA, max_files)
     run_to_completion(stream, handle, f"{work}/checkpoint/upsert", "upsert_listing_feed")
+    _quarantine_waiting(spark, work)
     done = last_batch(spark, work)
     if done is not None and done > _last_snapshot(spark, work):
         fold(done)
@@ -220,6 +231,7 @@ def parse_feed_listings_job(spark: SparkSession, data_dir: str, work: str, max_f
 
     stream = file_stream(spark, data_dir, "listing_feed", FEED_SCHEMA, max_files)
     run_to_completion(stream, handle, f"{work}/checkpoint/parse", "parse_feed_listings")
+    _quarantine_waiting(spark, work)
     if not path_exists(spark, f"{work}/parsed"):
         return spark.createDataFrame([], _parsed_schema(spark, aliases))
     return spark.read.parquet(f"{work}/parsed").drop("batch").dropDuplicates(fd.LINE_KEY)
@@ -240,6 +252,26 @@ OUTCOME_SCHEMA = T.StructType(
 DELIVERY_SCHEMA = T.StructType([T.StructField("feed_file", T.StringType()), T.StructField("arrived_at", T.TimestampType())])
 
 
+SKETCH_SCHEMA = T.StructType([T.StructField("column_name", T.StringType()), T.StructField("sketch", T.BinaryType())])
+
+
+def feed_distinct_counts_job(spark: SparkSession, data_dir: str, work: str, max_files: int | None = None) -> DataFrame:
+    """The approximate number of distinct values per column over all accepted feed lines.
+
+    Every batch leaves one small sketch per column under ``work/sketches``; the
+    counts come from these, so a new delivery needs no look at older lines.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        accepted = fd.accepted_rows(_classify_batch(spark, batch, batch_id, work))
+        write_batch(distinct_sketches(accepted, LISTING_COLUMNS), f"{work}/sketches", batch_id)
+
+    stream = file_stream(spark, data_dir, "listing_feed", FEED_SCHEMA, max_files)
+    run_to_completion(stream, handle, f"{work}/checkpoint/distinct", "feed_distinct_counts")
+    _quarantine_waiting(spark, work)
+    return distinct_from_sketches(read_batches(spark, f"{work}/sketches", SKETCH_SCHEMA), LISTING_COLUMNS)
+
+
 def feed_daily_counts_job(spark: SparkSession, data_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     """Per UTC arrival date: deliveries, accepted and rejected lines and distinct listings."""
 
@@ -251,6 +283,7 @@ def feed_daily_counts_job(spark: SparkSession, data_dir: str, work: str, max_fil
 
     stream = file_stream(spark, data_dir, "listing_feed", FEED_SCHEMA, max_files)
     run_to_completion(stream, handle, f"{work}/checkpoint/daily", "feed_daily_counts")
+    _quarantine_waiting(spark, work)
     waiting = lines_without_header(spark, work).select(*fd.LINE_KEY, F.lit(False).alias("accepted"), F.lit(None).cast("bigint").alias("s_no"))
     outcomes = read_batches(spark, f"{work}/outcomes", OUTCOME_SCHEMA).unionByName(waiting).dropDuplicates(fd.LINE_KEY)
     lines = outcomes.groupBy(utc_date(F.col("arrived_at")).alias("arrival_date")).agg(

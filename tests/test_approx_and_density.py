@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablefit.operators.distributions import kernel_density
+from tablefit.operators.distributions import correlation_matrix, kernel_density
+from tablefit.operators.impute import Level, impute
 from tablefit.plans import listings, reports
 
 
@@ -61,3 +62,36 @@ def test_approx_imputation_keeps_known_values_and_fills_same_gaps(spark, data_ro
             if parsed[k][c] is not None:
                 assert row[c] == parsed[k][c]
             assert (row[c] is None) == (exact[k][c] is None)
+
+
+def test_sketched_medians_keep_their_rank_error(spark):
+    """One large group and its gaps, filled from the group and then from the whole table."""
+    rows = spark.range(60_000).selectExpr(
+        "IF(id % 3 = 0, 'a', 'b') AS name", "CAST(IF(id % 20 = 7, NULL, pow(sin(id), 3) * 1000) AS double) AS v", "id"
+    ).withColumn("v", F.when(F.col("name") == "a", F.col("v")).otherwise(F.when(F.col("id") % 2 == 0, F.col("v"))))
+    rows = rows.unionByName(spark.createDataFrame([("c", None, -1)], "name string, v double, id long"))
+    filled = impute(rows, [[Level(("name",), ("v",))], [Level((), ("v",))]], exact=False).toPandas().set_index("id")["v"]
+    known = rows.toPandas().set_index("id")
+    for name, values in (("a", known[known.name == "a"]["v"]), ("b", known[known.name == "b"]["v"]), ("c", filled.drop(-1))):
+        gap = -1 if name == "c" else known[(known.name == name) & known.v.isna()].index[0]
+        ordered = np.sort(values.dropna().to_numpy())
+        assert _rank_ok(ordered, filled[gap], math.ceil(len(ordered) / 2), 0.005 * len(ordered)), name
+
+
+def test_correlations_on_pairwise_complete_rows(spark):
+    random = np.random.default_rng(6)
+    table = random.normal(1e6, 1, (400, 4))
+    table[:, 1] += table[:, 0]
+    table[random.random((400, 4)) < 0.2] = np.nan
+    table[:, 3] = 7.1
+    table[3, 3] = np.nan
+    names = ["a", "b", "c", "constant"]
+    df = spark.createDataFrame([[None if np.isnan(v) else float(v) for v in row] for row in table], ", ".join(f"{n} double" for n in names)).repartition(5)
+    found = {(r["col_a"], r["col_b"]): r["r"] for r in correlation_matrix(df, names).collect()}
+    assert len(found) == 16
+    for i, a in enumerate(names):
+        for j, b in enumerate(names):
+            both = ~np.isnan(table[:, i]) & ~np.isnan(table[:, j])
+            expected = None if "constant" in (a, b) else pytest.approx(np.corrcoef(table[both, i], table[both, j])[0, 1], rel=1e-7)
+            assert found[a, b] == expected
+    assert {r["r"] for r in correlation_matrix(df.limit(0), names).collect()} == {None}

@@ -1,13 +1,15 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablefit.functions.text import utc_date
+from tablefit.operators.profile import distinct_counts
 from tablefit.plans import feed, jobs, listings
 from tablefit.sources import feed as fd
-from tablefit.sources.tables import read_table
-from tablefit.streaming.feed import feed_daily_counts_job, parse_feed_listings_job, upsert_listing_feed_job
+from tablefit.sources.tables import LISTING_COLUMNS, read_table
+from tablefit.streaming.feed import feed_daily_counts_job, feed_distinct_counts_job, parse_feed_listings_job, upsert_listing_feed_job
 
 
 def test_streamed_parse_equals_batch_parse(spark, data_root):
@@ -51,3 +53,15 @@ def test_refreshed_stats_equal_batch_over_merged_table(spark, data_root):
     got = sorted(map(tuple, spark.read.parquet(f"{work}/stats").collect()))
     want = sorted(map(tuple, listings.brand_stats_from(merged, aliases).collect()))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_distinct_counts_from_kept_sketches(spark, data_root, scale, tmp_path):
+    folder = os.path.join(data_root, scale)
+    found = {r["column_name"]: r["approx_distinct"] for r in feed_distinct_counts_job(spark, folder, str(tmp_path)).collect()}
+    lines = fd.accepted_rows(feed.classified_feed(spark, folder)).select(*LISTING_COLUMNS)
+    for r in distinct_counts(lines, LISTING_COLUMNS).collect():
+        exact = r["distinct_values"]
+        assert abs(found[r["column_name"]] - exact) <= (2 if exact < 40 else 0.05 * exact), r["column_name"]
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).drop("batch").collect()
+    assert quarantine and sorted(map(repr, quarantine)) == sorted(map(repr, feed.listing_feed_rejects(spark, folder).collect()))

@@ -4,7 +4,9 @@ The lexer reads assignments as source code and configuration files write them
 (``name = "value"``, ``"name": "value"``, ``name: value``, ``name => value``,
 ``name: type = "value"``),
 follows a name that is set from an earlier one back to its literal, and scores
-each literal by the name it ends up in and by how random it looks.
+each literal by the name it ends up in and by how random it looks. Quoted
+pieces joined by an operator are one literal. Addresses and values that read
+as words count for less than random ones.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _OPERATOR = re.compile(r"=>|:=|(?<![=!<>:])[:=](?![=:/])")
 _NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["']?\]?[ \t]*$""", re.ASCII)
 _VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;#<>(){}\[\]]+))""")
+_JOINED = re.compile(r"""[ \t]*+(?:\+|\.{1,2})[ \t]*+(?:\n[ \t]*+)?(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)')""")
 # What may stand between the colon and the equals sign of a typed assignment.
 _TYPE_NAME = r"""[A-Za-z_][A-Za-z0-9_.:]{0,80}+(?:\[[^=\n"']{0,80}\]|<[^=\n"']{0,80}>)?(?:\[\]){0,4}[?!]?"""
 _TYPE = re.compile(
@@ -48,23 +51,33 @@ SENSITIVE = {
 }
 # Parts that name something about a secret, not the secret.
 HARMLESS = {"public", "path", "file", "name", "url", "type", "length", "count", "id", "hint", "policy", "expiry", "header"}
+# Parts that make a key one to look something up by.
+LOOKUPS = {"cache", "sort", "primary", "foreign", "partition", "group", "row", "index", "map", "dict", "order", "unique", "lookup", "object"}
 _PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|changeme|example.*|your[_-].*|none|null|true|false|undefined|todo|\$.*|%.*%)$")
+_ADDRESS = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*+://[^@]*$")  # one that names no user
+# Words of one case, years and versions, such as user-profile-2024-v2.
+_WORDED = re.compile(r"(?:(?:[A-Z]?[a-z]{2,12}|[A-Z]{2,12}|[a-z]|[0-9]{1,4}|v[0-9]{1,3})(?:[-_./:]|$))+")
+_WORDED_SHARE = 0.65
 LEAST_SCORE = 0.6
 
 
 def name_score(name: str) -> float:
     """From 0 to 1, how surely a variable or setting of this name holds a secret."""
     parts = [p.lower() for p in _NAME_PART.findall(name)]
-    return 0.0 if HARMLESS.intersection(parts) else min(1.0, sum(SENSITIVE.get(p, 0.0) for p in set(parts)))
+    if HARMLESS.intersection(parts):
+        return 0.0
+    telling = set(parts) - {"key"} if LOOKUPS.intersection(parts) else set(parts)
+    return min(1.0, sum(SENSITIVE.get(p, 0.0) for p in telling))
 
 
 def literal_score(value: str) -> float:
     """From 0 to 1, how much a literal looks like a key rather than a word or a placeholder."""
-    if len(value) < 6 or _PLACEHOLDER.match(value) or any(c.isspace() for c in value):
+    if len(value) < 6 or _PLACEHOLDER.match(value) or _ADDRESS.match(value) or any(c.isspace() for c in value):
         return 0.0
     bits = sum(-n * math.log2(n / len(value)) for n in Counter(value).values())
     mixed = any(c.isdigit() for c in value) or any(not c.isalnum() for c in value)
-    return min(1.0, bits / 30) if mixed else min(1.0, bits / 80)
+    score = min(1.0, bits / 30) if mixed else min(1.0, bits / 80)
+    return score * _WORDED_SHARE if mixed and _WORDED.fullmatch(value) else score
 
 
 def _typed(text: str, colon: int) -> int | None:
@@ -81,8 +94,18 @@ def _typed(text: str, colon: int) -> int | None:
     return None if is_name and (not found["space"] or name_score(kind) > 0) else found.end()
 
 
-def assigned_literals(text: str) -> list[tuple[str, int, int]]:
-    """Every (name, start, end) of a literal that a name is given, directly or through an earlier name."""
+def _literal(text: str, value: re.Match[str]) -> tuple[int, int, str]:
+    """Start, end and content of a literal; of quoted pieces that are joined, from the first to the last."""
+    start, end = value.span(value.lastindex)
+    pieces, after = [value[value.lastindex]], value.end()
+    while value.lastindex != 3 and (more := _JOINED.match(text, after)):
+        pieces.append(more[more.lastindex])
+        end, after = more.end(more.lastindex), more.end()
+    return start, end, "".join(pieces)
+
+
+def assigned_literals(text: str) -> list[tuple[str, int, int, str]]:
+    """Every (name, start, end, content) of a literal that a name is given, directly or through an earlier name."""
     found, known, done = [], {}, 0
     for operator in _OPERATOR.finditer(text):
         if operator.start() < done:
@@ -93,11 +116,9 @@ def assigned_literals(text: str) -> list[tuple[str, int, int]]:
         value = _VALUE.match(text, done)
         if name is None or value is None:
             continue
-        start, end = value.span(value.lastindex)
-        if value.lastindex == 3:
-            start, end = known.get(value[3], (start, end))
-        known[name[1]] = (start, end)
-        found.append((name[1], start, end))
+        literal = known.get(value[3]) or _literal(text, value)
+        known[name[1]] = literal
+        found.append((name[1], *literal))
     return found
 
 
@@ -115,9 +136,9 @@ def find_spans(text: str | None) -> list[tuple[int, str, int]]:
     if assigns:
         fixed = sorted(spans)
         starts, reach = [a for a, _, _ in fixed], [0, *accumulate((b for _, _, b in fixed), max)]
-        for name, start, end in dict.fromkeys(assigned_literals(text)):
+        for name, start, end, content in dict.fromkeys(assigned_literals(text)):
             covered = end <= reach[bisect_right(starts, start)]
-            if not covered and name_score(name) * literal_score(text[start:end]) >= LEAST_SCORE:
+            if not covered and name_score(name) * literal_score(content) >= LEAST_SCORE:
                 spans.append((start, "literal", end))
     return sorted(set(spans), key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 

@@ -31,7 +31,7 @@ BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer",
     "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary",
     "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
-}
+}
 # Elements that never hold article text.
 LEFT_OUT = {"nav", "aside", "footer", "menu", "button", "select", "dialog", "svg", "object", "canvas", "head"}
 # Words in a class, id or role that mark page furniture.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablefit.llm import (
     centroids, decontaminate, html_text, language, near_dedup, packing, prefix_trie, quality_rules, rule_ensemble, secret_scan, sentence_spans,
     token_counts, toxicity,
-)
+)
 from tablefit.llm.common import held_out, read_table
 
 

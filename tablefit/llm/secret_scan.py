@@ -48,7 +48,7 @@ _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 1.0, "apikey": 1.0,
     "credential": 1.0, "credentials": 1.0, "key": 0.7, "auth": 0.7, "bearer": 0.7, "private": 0.5, "access": 0.4, "signature": 0.4,
-}
+}
 # Parts that name something about a secret, not the secret.
 HARMLESS = {"public", "path", "file", "name", "url", "type", "length", "count", "id", "hint", "policy", "expiry", "header"}
 # Parts that make a key one to look something up by.

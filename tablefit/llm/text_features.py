@@ -16,7 +16,7 @@ MARKS = byte_class("!?")
 STOPS = byte_class(".,;:")
 NAMES = (
     "log_words", "word_length", "symbols", "capitals", "digits", "marks", "stops", "distinct_words", "repeated_next", "line_words", "beyond_ascii",
-)
+)
 
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))

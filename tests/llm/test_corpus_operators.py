@@ -159,13 +159,13 @@ def test_harmless_settings_are_not_secrets():
         'cache_key = "user-profile-2024-v2"', "sort_key = user.created_at_2024", "key: https://example.com/a1b2c3",
         "The key: well-known-fact-2020", 'cache_key = "9fK2-xQ71_LmPz"', 'key = "settings.theme.dark"', 'public_key = "AAAAB3NzaC1yc2E"',
         'auth_url = "https://login.example.com/v2"', "object_key: images/2024/05/cat.png", 'auth_type = "oauth2-pkce"', "signature: Jane-Doe-1987",
-    )
+    )
     assert [line for line in harmless if secret_scan.find_spans(line)] == []
     key = "Zx9-Qm2_Lr8Tp4w"
     secret = {
         f'encryption_key = "{key}"': key, f"signing_key: {key}": key, f'k = "{key}"\nuser_pwd = k': key, 'db_pwd => "correct-horse-2020"': "correct-horse-2020",
         f'db_pwd = "a" + "{key}"': f'a" + "{key}', f"pwd = 'ab' .\n  '{key}'": f"ab' .\n  '{key}", f'db_pwd = "sql://app:{key}@db/x"': f"sql://app:{key}@db/x",
-    }
+    }
     assert {line: [line[a:b] for a, _, b in secret_scan.find_spans(line)] for line in secret} == {line: [span] for line, span in secret.items()}
 
 

@@ -39,7 +39,7 @@ def brute_force(rows):
             hashlib.sha256(",".join(map(str, sorted(ends.get(node, [])))).encode()).hexdigest(),
         )
         for node, m in members.items()
-    )
+    )
 
 
 def trie_of(spark, folder, rows):

@@ -49,9 +49,12 @@ def clean_listings_job(spark: SparkSession, data_dir: str, out: str) -> DataFram
     return write_clean(read_listings(spark, data_dir), *_lookups(spark, data_dir), out)
 
 
-def clean_listings_csv_job(spark: SparkSession, csv: str, data_dir: str, out: str) -> DataFrame:
-    """``write_clean`` for listings delivered as a headed CSV file or folder; ``data_dir`` holds the brand lookups."""
-    return write_clean(read_listings_csv(spark, csv), *_lookups(spark, data_dir), out)
+def clean_listings_csv_job(spark: SparkSession, csv: str, data_dir: str, out: str, line_breaks: bool = True) -> DataFrame:
+    """``write_clean`` for listings delivered as a headed CSV file or folder; ``data_dir`` holds the brand lookups.
+
+    Large files are read by many tasks if ``line_breaks`` is false, which cells with line breaks don't allow.
+    """
+    return write_clean(read_listings_csv(spark, csv, line_breaks), *_lookups(spark, data_dir), out)
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -96,15 +96,16 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "car_listings").dropDuplicates(["s_no"])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a headed CSV file or folder; cells that are empty, ``NA``, ``NaN`` or ``null`` are missing, quoted or not.
 
     Columns get the types of ``schema``, by name; text that does not fit is
     missing. Without a schema, a column whose every value is a number becomes
     bigint or double, which takes one more pass. Quoted cells may hold line
-    breaks, so one task reads each file: deliver large tables as several files.
+    breaks, so one task reads each file. If no cell holds any, set
+    ``line_breaks`` to false: then many tasks share a large file.
     """
-    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    raw = spark.read.option("header", True).option("multiLine", line_breaks).option("escape", '"').csv(path)
     cells = {c: F.col(f"`{c}`") for c in raw.columns}
     texts = raw.select(*[F.when(~v.isin("", "NA", "NaN", "null"), v).alias(c) for c, v in cells.items()])
     if schema is not None:
@@ -121,14 +122,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return texts.select(*typed)
 
 
-def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_listings_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Raw listings from their headed CSV form, where the serial number is named ``S.No.``; repeats collapsed.
 
     An unnamed leading index column and any other extra column are ignored.
+    ``line_breaks`` is that of ``read_csv``.
     """
     key = "S.No."
     named = T.StructType([T.StructField(key, T.LongType()), *LISTING_SCHEMA.fields[1:]])
-    listings = read_csv(spark, path, named).withColumnRenamed(key, "s_no")
+    listings = read_csv(spark, path, named, line_breaks).withColumnRenamed(key, "s_no")
     return listings.where(F.col("s_no").isNotNull()).dropDuplicates(["s_no"])
 
 

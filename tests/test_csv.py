@@ -28,3 +28,16 @@ def test_listings_from_their_delivered_form(spark, tmp_path):
     assert tuple(found) == (
         7, 'Audi "A4" X', "Pune", 2015, None, "Petrol", "Manual", "First", "18.5 kmpl", "1197 CC", "null bhp", 5.0, None, 4.5
     )
+
+
+def test_files_without_line_breaks_are_shared_by_tasks(spark, tmp_path):
+    lines = [f'{k},"Brand ""{k % 7}"" X, long"' for k in range(20_000)]
+    (tmp_path / "in.csv").write_text("\n".join(["n,t", *lines]))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        whole, shared = (read_csv(spark, str(tmp_path / "in.csv"), line_breaks=x) for x in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+        assert shared.count() == len(lines) and whole.exceptAll(shared).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

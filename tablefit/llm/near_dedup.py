@@ -9,9 +9,8 @@ estimates their similarity, and the shingle sets themselves decide.
 Pairs within a group of copies are never listed. Documents with equal sets are
 one node. In each band bucket, all nodes are compared with the node that
 shares most buckets with others, usually the text the others derive from.
-Only what is still unconnected there is compared further, and only where
-enough of a node's shingles occur outside its component for a link to be
-possible at all.
+Only what is still unconnected there is compared further, and only where two
+nodes share one of the rare shingles that any similar pair must share.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +35,6 @@ BAND_ROWS = 6
 BANDS = REGISTERS // BAND_ROWS
 # Five standard deviations of an estimate from 256 registers.
 ESTIMATE_SLACK = 0.14
-PARTS = 64
 
 _TOPS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(56)
 _EMPTY_SEEDS = np.random.default_rng(7).integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -162,33 +160,33 @@ def _shingle_rows(shingle: int):
 
 
 def _rest_pairs(buckets: DataFrame, labels: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Pairs of one bucket but two components that may still be similar enough.
-
-    Two sets of sizes x and y reach the threshold only if they share
-    percent / (100 + percent) * (x + y) shingles. Shingles are dealt into 64
-    parts by hash; in each part a pair shares no more than either has in
-    common with all other components here. The sum of these bounds rules out
-    nearly every pair of copies that were edited in different places.
+    """Pairs between components met in one bucket that may still be similar enough.
+
+    Only shingles found in several components count here. Each node lists its
+    own from the most frequent to the rarest, in one order for all nodes. The
+    first shingle that a pair shares, seen from the rare end, stands at a place
+    no lower than the number of shingles they share. Two sets of sizes x and y
+    need percent / (100 + percent) * (x + y) of them, so only the few rare ones
+    at or above that place are joined. Texts of one template that differ in
+    more than the threshold allows have none, however many they are.
     """
     rows = buckets.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("label"))
     mixed = rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    rows = cut_lineage(rows.join(mixed.select("key"), "key"))
-    nodes = rows.select("node", "label").distinct()
+    nodes = cut_lineage(rows.join(mixed.select("key"), "key").select("node", "label").distinct())
     # The label travels with the text: a row per shingle is shuffled by its shingle alone.
     words = texts.withColumnRenamed("doc_id", "node").join(nodes, "node").select("node", "label", "text")
     words = words.mapInArrow(_shingle_rows(shingle), "node bigint, label bigint, shingle bigint")
-    across = words.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    counts = words.select("node", "shingle").join(across.select("shingle"), "shingle")
-    counts = counts.groupBy("node", F.pmod("shingle", F.lit(PARTS)).cast("int").alias("part")).agg(F.count("*").alias("n"))
-    shared = counts.groupBy("node").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("n"))
-    shared = shared.join(texts.select(F.col("doc_id").alias("node"), "size"), "node")
-    shared = shared.where(F.expr(f"100 * total >= {percent} * size"))
-    shared = shared.select("node", "size", F.expr(f"transform(sequence(0, {PARTS - 1}), p -> coalesce(n[p], 0))").alias("shared"))
-    able = cut_lineage(rows.join(shared, "node"))
-    a, b = (able.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "size", "shared"))) for side in "ab")
-    common = "aggregate(zip_with(shared_a, shared_b, (x, y) -> least(x, y)), 0L, (x, y) -> x + y)"
-    enough = F.expr(f"(100 + {percent}) * {common} >= {percent} * (size_a + size_b)")
-    return a.join(b, (a.key == b.key) & F.expr("label_a < label_b") & enough).selectExpr("node_a AS a", "node_b AS b").distinct()
+    across = words.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
+    common = words.select("node", "shingle").join(across.where("low <> high").select("shingle", "n"), "shingle")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle"))
+    sizes = texts.select(F.col("doc_id").alias("node"), "size").join(nodes, "node")
+    rare = common.select("node", "shingle", place.alias("place")).join(sizes, "node")
+    rare = cut_lineage(rare.where(f"100 * place >= {percent} * size"))
+    a, b = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "size", "place"))) for side in "ab")
+    a = a.where(f"(100 + {percent}) * place_a >= 2 * {percent} * size_a")  # the smaller set of a pair
+    enough = f"(100 + {percent}) * least(place_a, place_b) >= {percent} * (size_a + size_b)"
+    pairs = a.join(b, "shingle").where("label_a <> label_b AND (size_a, node_a) < (size_b, node_b)").where(enough)
+    return pairs.selectExpr("node_a AS a", "node_b AS b").distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

@@ -60,6 +60,25 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found[None]["kept"] and found[None]["component_id"] is None
 
 
+def test_texts_of_one_template_are_not_all_compared(spark, monkeypatch):
+    """200 texts share 170 words and are 73 % alike; every tenth shares 20 more with the next and is a near duplicate."""
+    shared = [f"t{i}" for i in range(170)]
+    own = {k: [f"d{k}w{i}" for i in range(30)] for k in range(200)}
+    for k in range(0, 200, 10):
+        own[k + 1][:20] = own[k][:20]
+    compared, confirmed = [], near_dedup._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    documents = spark.createDataFrame([(k, " ".join(shared + words)) for k, words in own.items()], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(documents, 4, 80).collect()}
+    assert found == {k: k - 1 if k % 10 == 1 else k for k in own}
+    assert compared[0] <= 42 * 200 and compared[1] <= 20
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(3, 3)]
     found = dict(map(tuple, components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()))

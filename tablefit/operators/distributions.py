@@ -20,6 +20,9 @@ from tablefit.operators.quantiles import group_quantiles, long_values
 
 MAX_BINS = 50
 Z95 = 1.96
+# Kernel density: cells per bandwidth, and terms of the series in each.
+KERNEL_CELLS = 16
+KERNEL_TERMS = 18
 
 
 def _column_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
@@ -90,9 +93,13 @@ def histograms(df: DataFrame, columns: Sequence[str], max_bins: int = MAX_BINS)
 def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid reaching three bandwidths past each end.
 
-    Bandwidth by Scott's rule, ``sd * n^(-1/5)``. Values are first counted per
-    distinct value; each distinct value then adds its weighted kernel to every
-    grid point, and the per-point sums are aggregated map-side.
+    Bandwidth by Scott's rule, ``sd * n^(-1/5)``. A fast Gauss transform: with
+    u and t the distances of a value and a grid point from the middle of the
+    value's cell, in bandwidths, the kernel is exp(-t^2/2) exp(-u^2/2) exp(tu).
+    Expanding exp(tu) splits it into sums over each cell's values and powers
+    of t, so a row's work doesn't depend on the number of grid points, and only
+    cells are shuffled. As |u| <= 1/32 and the kernel is 0 in double precision
+    beyond t = 39, ``KERNEL_TERMS`` terms leave a relative error below 1e-12.
     """
     stats = _column_stats(df, columns)
     spec = []
@@ -110,18 +117,21 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
     grid = df.sparkSession.createDataFrame(
         spec, "column_name string, n bigint, bw double, start double, step double"
     )
-    counts = long_values(df, [], [s[0] for s in spec]).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    x = F.col("start") + F.col("point") * F.col("step")
-    z = (x - F.col("value")) / F.col("bw")
-    kernel = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    spread = counts.join(F.broadcast(grid), "column_name").select(
-        "column_name", "value", "cnt", "n", "bw", "start", "step",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-    )
+    width = F.col("bw") / KERNEL_CELLS
+    offset = (F.col("value") - F.col("start")) / width
+    values = long_values(df, [], [s[0] for s in spec]).join(F.broadcast(grid), "column_name")
+    values = values.select("column_name", F.floor(offset).alias("cell"), ((offset - F.floor(offset) - 0.5) / KERNEL_CELLS).alias("u"))
+    weight = F.exp(-0.5 * F.col("u") * F.col("u"))
+    cells = values.groupBy("column_name", "cell").agg(*(F.sum(weight * F.pow("u", F.lit(k))).alias(f"m{k}") for k in range(KERNEL_TERMS)))
+    points_of = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
+    spread = cells.join(F.broadcast(grid), "column_name").select("*", points_of)
+    spread = spread.withColumn("t", (F.col("point") * F.col("step") - (F.col("cell") + 0.5) * width) / F.col("bw"))
+    series = F.lit(0.0)
+    for k in reversed(range(KERNEL_TERMS)):
+        series = F.col(f"m{k}") + series * F.col("t") / (k + 1)
+    kernel = F.exp(-0.5 * F.col("t") * F.col("t")) / math.sqrt(2 * math.pi)
     summed = spread.groupBy("column_name", "point").agg(
-        F.sum(F.col("cnt") * kernel).alias("_k"),
+        F.sum(kernel * series).alias("_k"),
         F.first("n").alias("n"), F.first("bw").alias("bw"), F.first("start").alias("start"), F.first("step").alias("step"),
     )
     return summed.select(

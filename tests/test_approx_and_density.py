@@ -24,6 +24,17 @@ def test_kernel_density_matches_direct_sum(spark):
     assert np.allclose([g[2] for g in got], dens, rtol=1e-9, atol=1e-15)
 
 
+def test_kernel_density_keeps_its_precision_between_far_values(spark):
+    x = np.append(np.random.default_rng(3).lognormal(0, 1, 3000), [60.0, 61.0, 2000.0])
+    df = spark.createDataFrame([(float(v),) for v in x], "v double").repartition(4)
+    got = sorted((r["point"], r["density"]) for r in kernel_density(df, ["v"]).collect())
+    bw = x.std(ddof=1) * len(x) ** (-0.2)
+    grid = np.linspace(x.min() - 3 * bw, x.max() + 3 * bw, 200)
+    dens = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / bw) ** 2).sum(axis=1) / (len(x) * bw * math.sqrt(2 * math.pi))
+    assert len(got) == 200 and dens.min() < 1e-100
+    assert np.allclose([g[1] for g in got], dens, rtol=1e-9, atol=1e-290)
+
+
 def test_kernel_density_skips_constant_columns(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0)], "a double, b double")
     assert {r["column_name"] for r in kernel_density(df, ["a", "b"], points=10).collect()} == {"a"}

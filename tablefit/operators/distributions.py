@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.operators.quantiles import group_quantiles, long_values
+from tablefit.operators.quantiles import counted_quantiles, group_quantiles, long_values
+from tablefit.session import cut_lineage
 
 MAX_BINS = 50
 Z95 = 1.96
@@ -42,17 +43,18 @@ def _column_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
 
 
 def histograms(df: DataFrame, columns: Sequence[str], max_bins: int = MAX_BINS) -> DataFrame:
-    """Equal-width histograms; bin count by the Freedman-Diaconis rule, capped at ``max_bins``."""
-    stats = _column_stats(df, columns)
-    quart = {
-        (r["column_name"], r["p"]): r["quantile"]
-        for r in group_quantiles(df, [], columns, [0.25, 0.75]).collect()
-    }
+    """Equal-width histograms; bin count by the Freedman-Diaconis rule, capped at ``max_bins``.
+
+    Values are counted once; range, quartiles and bins all come from those counts.
+    """
+    counts = long_values(df, [], columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = cut_lineage(counts)
+    ranges = counts.groupBy("column_name").agg(F.sum("cnt").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    stats = {r["column_name"]: r for r in ranges.collect()}
+    quart = {(r["column_name"], r["p"]): r["quantile"] for r in counted_quantiles(counts, [], [0.25, 0.75]).collect()}
     spec = []
-    for c in columns:
+    for c in (c for c in columns if c in stats):
         n, lo, hi = stats[c]["n"], stats[c]["lo"], stats[c]["hi"]
-        if not n:
-            continue
         iqr = quart[(c, 0.75)] - quart[(c, 0.25)]
         h = 2.0 * iqr * n ** (-1.0 / 3.0)
         if hi == lo:
@@ -68,16 +70,16 @@ def histograms(df: DataFrame, columns: Sequence[str], max_bins: int = MAX_BINS)
         )
     # One row per column: its size is fixed by the column list, so it is broadcast.
     grid = df.sparkSession.createDataFrame(spec, "column_name string, n bigint, lo double, w double, bins int")
-    long = long_values(df, [], columns)
-    tagged = long.join(F.broadcast(grid), "column_name").select(
+    tagged = counts.join(F.broadcast(grid), "column_name").select(
         "column_name",
+        "cnt",
         F.when(F.col("w") == 0, F.lit(0))
         .otherwise(F.least(F.col("bins") - 1, F.floor((F.col("value") - F.col("lo")) / F.col("w")).cast("int")))
         .alias("bin"),
     )
-    counts = tagged.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("rows"))
+    binned = tagged.groupBy("column_name", "bin").agg(F.sum("cnt").alias("rows"))
     all_bins = grid.select("*", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"))
-    out = all_bins.join(counts, ["column_name", "bin"], "left")
+    out = all_bins.join(binned, ["column_name", "bin"], "left")
     bin_lo = F.col("lo") + F.col("bin") * F.col("w")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     return out.select(
@@ -101,6 +103,7 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
     cells are shuffled. As |u| <= 1/32 and the kernel is 0 in double precision
     beyond t = 39, ``KERNEL_TERMS`` terms leave a relative error below 1e-12.
     """
+    df = cut_lineage(df.select(*columns))  # read twice: for the bandwidths and for the sums
     stats = _column_stats(df, columns)
     spec = []
     for c in columns:

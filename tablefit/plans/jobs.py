@@ -20,7 +20,7 @@ from tablefit.operators import regression as rg
 from tablefit.plans import listings as ls
 from tablefit.plans import price_model as pm
 from tablefit.plans.feed import classified_feed
-from tablefit.session import work_dir
+from tablefit.session import cut_lineage, work_dir
 from tablefit.sources import feed as fd
 from tablefit.sources.tables import read_csv, read_listings, read_listings_csv, read_table, write_csv
 from tablefit.streaming import feed as sf
@@ -102,7 +102,7 @@ def prediction_pairs_by_position(spark: SparkSession, data_dir: str) -> DataFram
 
 def read_listing_feed_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Accepted feed lines as typed listing rows; rejected lines go to ``out/rejected`` with their reason."""
-    classified = classified_feed(spark, data_dir)
+    classified = cut_lineage(classified_feed(spark, data_dir))  # parsed once, for both outputs
     fd.rejected_rows(classified).write.mode("overwrite").parquet(f"{out}/rejected")
     return fd.accepted_rows(classified)
 

@@ -89,11 +89,11 @@ def classify_lines(lines: DataFrame, known_headers: DataFrame | None = None) ->
         .when(v["s_no"].isNull(), "missing_key")
         .when(bad_number, "bad_number")
     )
-    typed = []
-    for f in LISTING_SCHEMA.fields:
-        typed.append(v[f.name].cast(f.dataType).alias(f.name))
-    accepted_values = F.when(reason.isNull(), F.struct(*typed))
-    return stage.select(*LINE_KEY, "line", reason.alias("reason"), accepted_values.alias("row"))
+    typed = F.struct(*[v[f.name].cast(f.dataType).alias(f.name) for f in LISTING_SCHEMA.fields])
+    # Spark would repeat the parsing inside every filter on the reason, once per mention of a field; no filter passes an explode.
+    outcome = F.struct("reason", F.when(F.col("reason").isNull(), typed).alias("row"))
+    parsed = stage.withColumn("reason", reason).select(*LINE_KEY, "line", F.explode(F.array(outcome)).alias("outcome"))
+    return parsed.select(*LINE_KEY, "line", "outcome.reason", "outcome.row")
 
 
 def _field_value(f: Column) -> Column:

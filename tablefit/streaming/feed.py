@@ -21,7 +21,8 @@ joins the quarantine until its header comes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from tablefit.functions.text import utc_date
 from tablefit.operators import clean as cl
 from tablefit.operators.ordering import global_row_number
 from tablefit.operators.profile import distinct_from_sketches, distinct_sketches
-from tablefit.session import remove_folder
+from tablefit.session import remove_folder, temporary_table
 from tablefit.sources import feed as fd
 from tablefit.sources.tables import FEED_SCHEMA, LISTING_COLUMNS, LISTING_SCHEMA, read_listings, read_table
 from tablefit.streaming.common import (
@@ -66,18 +67,19 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
-def _classify_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> DataFrame:
-    """Classify one micro-batch's lines and those that waited for a header; lines still without one wait on."""
+@contextmanager
+def _classified_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> Iterator[DataFrame]:
+    """One micro-batch's lines and those that waited for a header, classified once; lines still without one wait on."""
     waited = read_batches(spark, batch_path(f"{work}/pending", batch_id - 1), FEED_SCHEMA)
     lines = fd.distinct_lines(batch.unionByName(waited))
     write_batch(fd.headers(lines), f"{work}/headers", batch_id)
     known = read_batches(spark, f"{work}/headers", HEADER_SCHEMA).dropDuplicates(fd.DELIVERY)
-    classified = fd.classify_lines(lines, known)
-    write_batch(classified.where("reason = 'bad_header'").select(*FEED_SCHEMA.names), f"{work}/pending", batch_id)
-    write_batch(spark.range(batch_id, batch_id + 1).toDF("batch_id"), f"{work}/progress", batch_id)
-    settled = classified.where("reason IS NULL OR reason <> 'bad_header'")
-    write_batch(fd.rejected_rows(settled), f"{work}/quarantine", batch_id)
-    return settled
+    with temporary_table(fd.classify_lines(lines, known)) as classified:
+        write_batch(classified.where("reason = 'bad_header'").select(*FEED_SCHEMA.names), f"{work}/pending", batch_id)
+        write_batch(spark.range(batch_id, batch_id + 1).toDF("batch_id"), f"{work}/progress", batch_id)
+        settled = classified.where("reason IS NULL OR reason <> 'bad_header'")
+        write_batch(fd.rejected_rows(settled), f"{work}/quarantine", batch_id)
+        yield settled
 
 
 def last_batch(spark: SparkSession, work: str) -> int | None:
@@ -181,8 +183,8 @@ def upsert_listing_feed_job(
         made[:] = [batch_id]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted = fd.accepted_rows(_classify_batch(spark, batch, batch_id, work))
-        write_batch(accepted.select(*TABLE_SCHEMA.names), f"{work}/accepted", batch_id)
+        with _classified_batch(spark, batch, batch_id, work) as classified:
+            write_batch(fd.accepted_rows(classified).select(*TABLE_SCHEMA.names), f"{work}/accepted", batch_id)
         if on_merged is not None:
             on_merged(current_versions(spark, work).select(*LISTING_COLUMNS), batch_id)
         if batch_id - _last_snapshot(spark, work) >= snapshot_every:
@@ -225,9 +227,9 @@ def parse_feed_listings_job(spark: SparkSession, data_dir: str, work: str, max_f
     aliases = read_table(spark, data_dir, "brand_aliases")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = _classify_batch(spark, batch, batch_id, work)
-        parsed = cl.parse_rows(fd.accepted_rows(classified), aliases, carry=tuple(fd.LINE_KEY))
-        write_batch(parsed, f"{work}/parsed", batch_id)
+        with _classified_batch(spark, batch, batch_id, work) as classified:
+            parsed = cl.parse_rows(fd.accepted_rows(classified), aliases, carry=tuple(fd.LINE_KEY))
+            write_batch(parsed, f"{work}/parsed", batch_id)
 
     stream = file_stream(spark, data_dir, "listing_feed", FEED_SCHEMA, max_files)
     run_to_completion(stream, handle, f"{work}/checkpoint/parse", "parse_feed_listings")
@@ -263,8 +265,8 @@ def feed_distinct_counts_job(spark: SparkSession, data_dir: str, work: str, max_
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted = fd.accepted_rows(_classify_batch(spark, batch, batch_id, work))
-        write_batch(distinct_sketches(accepted, LISTING_COLUMNS), f"{work}/sketches", batch_id)
+        with _classified_batch(spark, batch, batch_id, work) as classified:
+            write_batch(distinct_sketches(fd.accepted_rows(classified), LISTING_COLUMNS), f"{work}/sketches", batch_id)
 
     stream = file_stream(spark, data_dir, "listing_feed", FEED_SCHEMA, max_files)
     run_to_completion(stream, handle, f"{work}/checkpoint/distinct", "feed_distinct_counts")
@@ -277,9 +279,9 @@ def feed_daily_counts_job(spark: SparkSession, data_dir: str, work: str, max_fil
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*fd.DELIVERY).distinct(), f"{work}/deliveries", batch_id)
-        classified = _classify_batch(spark, batch, batch_id, work)
-        outcome = classified.select(*fd.LINE_KEY, F.col("reason").isNull().alias("accepted"), F.col("row.s_no").alias("s_no"))
-        write_batch(outcome, f"{work}/outcomes", batch_id)
+        with _classified_batch(spark, batch, batch_id, work) as classified:
+            outcome = classified.select(*fd.LINE_KEY, F.col("reason").isNull().alias("accepted"), F.col("row.s_no").alias("s_no"))
+            write_batch(outcome, f"{work}/outcomes", batch_id)
 
     stream = file_stream(spark, data_dir, "listing_feed", FEED_SCHEMA, max_files)
     run_to_completion(stream, handle, f"{work}/checkpoint/daily", "feed_daily_counts")

@@ -176,3 +176,12 @@ def test_file_names_without_a_date_have_none(spark):
 
     names = [("used_listings_2020-02-30_1.csv",), ("headless.csv",), ("used_listings_2020-02-28_1.csv",)]
     assert [str(r[0]) for r in spark.createDataFrame(names, ["f"]).select(file_date(F.col("f"))).collect()] == ["None", "None", "2020-02-28"]
+
+
+def test_filtered_lines_are_parsed_once(spark):
+    """Filters on the outcome must not repeat the splitting of a line, which is most of the work."""
+    rows = [("a.csv", 1, datetime(2020, 1, 1), HEADER), ("a.csv", 2, datetime(2020, 1, 1), "7,x" + "," * 12)]  # made up for the test
+    classified = fd.classify_lines(spark.createDataFrame(rows, FEED_SCHEMA))
+    for part, count in ((fd.accepted_rows(classified), 1), (fd.rejected_rows(classified), 0)):
+        assert part._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+        assert part.count() == count

@@ -89,6 +89,11 @@ class Design:
     def k(self) -> int:
         return len(self.names)
 
+    @property
+    def numbers(self) -> int:
+        """How many features come before the dummies, const among them."""
+        return self.k - sum(len(values[1:]) for values in self.levels.values())
+
 
 def build_design(levels: dict[str, list[str]], numeric: Sequence[str] = MODEL_NUMERIC) -> Design:
     names, exprs = ["const"], [F.lit(1.0)]
@@ -107,12 +112,31 @@ def design_wide(df: DataFrame, design: Design, keep: Sequence[str]) -> DataFrame
     return df.select(*keep, *[e.alias(f"f{i}") for i, e in enumerate(design.exprs)])
 
 
+def _dummy_place(column: str, values: Sequence[str]) -> Column:
+    """The place, from 1, of a row's level among those that have a dummy; 0 or NULL if it has none."""
+    return F.array_position(F.array(*[F.lit(v) for v in values[1:]]), F.col(column)).cast("int")
+
+
 def design_long(df: DataFrame, design: Design, keep: Sequence[str]) -> DataFrame:
-    """One row per input row and feature: ``(*keep, feature, feature_index, value)``."""
-    cells = F.array(
-        *[F.struct(F.lit(n).alias("feature"), F.lit(i).alias("feature_index"), e.alias("value")) for i, (n, e) in enumerate(zip(design.names, design.exprs))]
-    )
-    return df.select(*keep, F.explode(cells).alias("c")).select(*keep, "c.feature", "c.feature_index", "c.value")
+    """One row per input row and feature: ``(*keep, feature, feature_index, value)``.
+
+    A row carries its numbers and the places of the few dummies that are one,
+    instead of an expression per level: code that grows with the levels soon
+    gets too long for Java to compile.
+    """
+    ones, at = [], design.numbers
+    for c, values in design.levels.items():
+        if values[1:]:
+            place = _dummy_place(c, values)
+            ones.append(F.when(place > 0, place + F.lit(at - 1)))
+            at += len(values) - 1
+    index = F.col("feature_index")
+    every = F.explode(F.array(*[F.lit(i) for i in range(design.k)])).alias("feature_index")
+    row = df.select(*keep, F.array(*design.exprs[: design.numbers]).alias("_numbers"), F.array(*ones).cast("array<int>").alias("_ones"))
+    dummy = F.coalesce(F.array_contains("_ones", index), F.lit(False)).cast("double")
+    value = F.when(index < design.numbers, F.get("_numbers", index)).otherwise(dummy)
+    name = F.get(F.array(*[F.lit(n) for n in design.names]), index)
+    return row.select("*", every).select(*keep, name.alias("feature"), "feature_index", value.alias("value"))
 
 
 @dataclass
@@ -250,10 +274,19 @@ def prediction_spread(fit: OlsFit, design: Design) -> Column:
 
 def prediction_expr(fit: OlsFit, design: Design) -> Column:
     """Intercept plus the kept features' estimates times their values, as one expression."""
-    total = F.lit(float(fit.estimate[0]))
-    for i in range(1, design.k):
-        if fit.kept[i]:
-            total = total + F.lit(float(fit.estimate[i])) * design.exprs[i]
+    return weighted_sum(design, dict(fit.coefficients()))
+
+
+def weighted_sum(design: Design, estimates: dict[str, float]) -> Column:
+    """The estimates, by feature name, times the features' values; a category adds its level's estimate, found by place."""
+    total = F.lit(float(estimates["const"]))
+    for name, expr in zip(design.names[1 : design.numbers], design.exprs[1 : design.numbers]):
+        if name in estimates:
+            total = total + F.lit(float(estimates[name])) * expr
+    for c, values in design.levels.items():
+        if any(f"{c}_{v}" in estimates for v in values[1:]):
+            added = F.array(F.lit(0.0), *[F.lit(float(estimates.get(f"{c}_{v}", 0.0))) for v in values[1:]])
+            total = total + F.coalesce(F.get(added, _dummy_place(c, values)), F.lit(0.0))
     return total
 
 

@@ -57,11 +57,7 @@ def load_model(spark: SparkSession, path: str) -> tuple[rg.Design, dict[str, flo
 
 
 def prediction_from(design: rg.Design, coefs: dict[str, float]) -> F.Column:
-    total = F.lit(float(coefs["const"]))
-    for name, expr in zip(design.names[1:], design.exprs[1:]):
-        if name in coefs:
-            total = total + F.lit(float(coefs[name])) * expr
-    return total
+    return rg.weighted_sum(design, coefs)
 
 
 def listing_bucket(s_no: F.Column) -> F.Column:

@@ -93,3 +93,25 @@ def test_category_levels_have_no_limit(spark):
 
     levels = category_levels(spark.range(5000).selectExpr("cast(id as string) AS city"), ["city"])
     assert levels == {"city": sorted(str(i) for i in range(5000))}
+
+
+def test_rows_find_their_dummies_by_place(spark):
+    """The long design and predictions match the wide one, without an expression per level."""
+    levels = {"colour": [f"c{i:03}" for i in range(200)], "size": ["one"], "shape": ["flat", "round"]}
+    rows = [(1, 2.0, "c000", "one", "round"), (2, None, "c150", "one", "flat"), (3, 4.0, None, None, "new"), (4, 5.0, "c199", "one", None)]
+    df = spark.createDataFrame(rows, "id int, x double, colour string, size string, shape string")
+    design = rg.build_design(levels, ["x"])
+    wide = {r["id"]: list(r[1:]) for r in rg.design_wide(df, design, ["id"]).collect()}
+    long = rg.design_long(df, design, ["id"])
+    found = {i: [None] * design.k for i in wide}
+    for r in long.collect():
+        assert r["feature"] == design.names[r["feature_index"]]
+        found[r["id"]][r["feature_index"]] = r["value"]
+    assert long.count() == len(wide) * design.k and found == wide
+    estimates = {name: 0.5 + i for i, name in enumerate(design.names) if i % 3 != 1 or i == 1}
+    predicted = df.select("id", rg.weighted_sum(design, estimates).alias("y"))
+    for r in predicted.collect():
+        values = wide[r["id"]]
+        assert r["y"] == (None if None in values else sum(estimates.get(n, 0.0) * v for n, v in zip(design.names, values)))
+    for part in (long, predicted):
+        assert part._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") < 10

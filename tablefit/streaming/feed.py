@@ -111,6 +111,15 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return best.select("s_no", *[F.col(f"best.{c}").alias(c) for c in cols])
 
 
+def newer_versions(table: DataFrame, lines: DataFrame) -> DataFrame:
+    """``table`` with the rows of ``lines`` that are newer or have a new s_no; both hold one row per s_no."""
+    cols = [*LISTING_COLUMNS[1:], *VERSION]
+    old, new = (df.select("s_no", F.struct(*cols).alias(name)) for df, name in ((table, "old"), (lines, "new")))
+    old_version, new_version = (F.struct(*[F.col(f"{name}.{c}") for c in VERSION]) for name in ("old", "new"))
+    best = F.when(F.col("old").isNull() | (new_version > old_version), F.col("new")).otherwise(F.col("old"))
+    return old.join(new, "s_no", "full").select("s_no", best.alias("best")).select("s_no", *[F.col(f"best.{c}").alias(c) for c in cols])
+
+
 def _last_snapshot(spark: SparkSession, work: str) -> int | None:
     """The last batch that a complete snapshot holds; None before the first snapshot."""
     return read_batches(spark, f"{work}/complete", BATCH_SCHEMA).agg(F.max("batch_id")).first()[0]
@@ -129,8 +138,10 @@ def current_versions(spark: SparkSession, work: str, until: int | None = None, k
     """
     last = _last_snapshot(spark, work)
     snapshot = spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/snapshots", last))
-    versions = snapshot.unionByName(read_batches(spark, f"{work}/accepted", TABLE_SCHEMA, after=last, until=until))
-    return latest_versions(versions if keys is None else versions.join(keys, "s_no", "left_semi"))
+    lines = read_batches(spark, f"{work}/accepted", TABLE_SCHEMA, after=last, until=until)
+    if keys is not None:
+        snapshot, lines = (df.join(keys, "s_no", "left_semi") for df in (snapshot, lines))
+    return newer_versions(snapshot, latest_versions(lines))
 
 
 def merged_counts(spark: SparkSession, work: str, batch_id: int, count: Callable[[DataFrame], DataFrame], update: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]) -> DataFrame:

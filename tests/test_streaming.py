@@ -10,6 +10,7 @@ from tablefit.plans.jobs import refreshed_table_job
 from tablefit.plans.listings import clean_from
 from tablefit.sources import feed as fd
 from tablefit.sources.tables import LISTING_COLUMNS, read_listings, read_table
+from tablefit.streaming import feed as sf
 from tablefit.streaming.feed import listing_history_job, upsert_listing_feed_job
 from tablefit.streaming.requests import own_buckets, request_counts_hourly_job, write_bucketed
 
@@ -78,6 +79,19 @@ def test_history_numbers_every_version_by_arrival(spark, data_root, scale, tmp_p
     assert list(map(repr, current)) == list(map(repr, expected_upsert(spark, d)))
 
 
+def test_merge_compares_listings_with_the_newest_lines_only(spark):
+    def rows(*found):
+        # made-up listings: a number, a name, and the delivery that set them
+        every = spark.createDataFrame(found, "s_no bigint, Name string, arrived_at string, feed_file string, line_no bigint")
+        return every.select(*(F.col(f.name).cast(f.dataType) if f.name in every.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in sf.TABLE_SCHEMA))
+
+    table = rows((1, "listed", None, None, None), (2, "newer", "2020-03-01", "b", 2), (3, "listed", None, None, None), (5, "older", "2020-02-01", "a", 9))
+    lines = rows((1, "new", "2020-02-01", "a", 2), (2, "late", "2020-02-01", "a", 3), (4, "first", "2020-02-01", "a", 4), (5, "next", "2020-02-01", "b", 2))
+    merged = sf.newer_versions(table, lines)
+    assert {r["s_no"]: r["Name"] for r in merged.collect()} == {1: "new", 2: "newer", 3: "listed", 4: "first", 5: "next"}
+    assert "Aggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hourly_counts_count_each_request_once(spark, data_root):
     d = os.path.join(data_root, "odd")
     work = tempfile.mkdtemp(prefix="hourly-")

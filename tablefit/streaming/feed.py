@@ -214,21 +214,23 @@ def upsert_listing_feed_job(
 def listing_history_job(spark: SparkSession, data_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     """Every version of each listing, numbered from 1 in order of arrival, as a table at ``work/history``.
 
-    The numbers come from one global ordering, so a listing with very many
+    Only delivered lines are put in order, as the row of the listing table comes
+    before them all. That order is a global one, so a listing with very many
     versions is still spread over tasks.
     """
     upsert_listing_feed_job(spark, data_dir, work, max_files=max_files)
     start = spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/snapshots", START))
-    lines = read_batches(spark, f"{work}/accepted", TABLE_SCHEMA).dropDuplicates(fd.LINE_KEY)
-    numbered = global_row_number(start.unionByName(lines), ["s_no", *VERSION], "position")
+    lines = read_batches(spark, f"{work}/accepted", TABLE_SCHEMA).distinct()
+    numbered = global_row_number(lines, ["s_no", *VERSION], "position")
     spans = numbered.groupBy("s_no").agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    history = numbered.join(spans, "s_no").select(
-        "s_no",
-        (F.col("position") - F.col("first") + 1).alias("version"),
+    listed = start.select("s_no", F.lit(1).alias("before"))
+    delivered = numbered.join(spans.join(listed, "s_no", "left"), "s_no").select(
+        *lines.columns,
+        (F.col("position") - F.col("first") + 1 + F.coalesce("before", F.lit(0))).alias("version"),
         (F.col("position") == F.col("last")).alias("is_current"),
-        *fd.LINE_KEY,
-        *LISTING_COLUMNS[1:],
     )
+    first = start.join(spans, "s_no", "left").select(*start.columns, F.lit(1).cast("bigint").alias("version"), F.col("last").isNull().alias("is_current"))
+    history = first.unionByName(delivered).select("s_no", "version", "is_current", *fd.LINE_KEY, *LISTING_COLUMNS[1:])
     history.write.mode("overwrite").parquet(f"{work}/history")
     return spark.read.parquet(f"{work}/history")
 

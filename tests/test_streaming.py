@@ -79,6 +79,14 @@ def test_history_numbers_every_version_by_arrival(spark, data_root, scale, tmp_p
     assert list(map(repr, current)) == list(map(repr, expected_upsert(spark, d)))
 
 
+def test_history_orders_only_delivered_lines(spark, data_root, tmp_path, monkeypatch):
+    d, ordered = os.path.join(data_root, "sf0.001"), []
+    number = sf.global_row_number
+    monkeypatch.setattr(sf, "global_row_number", lambda df, *a, **k: ordered.append(df) or number(df, *a, **k))
+    listing_history_job(spark, d, str(tmp_path / "work"))
+    assert [df.where("arrived_at IS NULL").count() for df in ordered] == [0]
+
+
 def test_merge_compares_listings_with_the_newest_lines_only(spark):
     def rows(*found):
         # made-up listings: a number, a name, and the delivery that set them

@@ -2,7 +2,7 @@ import pytest
 
 from tablefit.operators.clean import parse_listings
 from tablefit.operators.impute import impute
-from tablefit.sources.tables import LISTING_SCHEMA
+from tablefit.sources.tables import LISTING_SCHEMA, read_listings
 
 COLS = [f.name for f in LISTING_SCHEMA.fields]
 
@@ -96,3 +96,9 @@ def test_null_key_skips_level_and_known_values_stay(spark, aliases):
     assert filled[1]["Power"] == 75.0  # skipped (Name, Year); filled by (Brand, Model)
     assert (filled[2]["Power"], filled[3]["Power"]) == (100.0, 50.0)
     assert filled[4]["Seats"] == 5.0
+
+
+def test_repeated_listings_are_found_without_sorting(spark, sf0001):
+    listings = read_listings(spark, sf0001)
+    assert "Sort" not in listings._jdf.queryExecution().executedPlan().toString()
+    assert listings.count() == listings.select("s_no").distinct().count()

@@ -140,9 +140,11 @@ def without_repeated_passages(documents: DataFrame, run: int = 3) -> DataFrame:
     doc_id are treated alike, and a row without doc_id is left as it is.
     """
     documents = documents.select("doc_id", "text")
-    runs = cut_lineage(documents.where("doc_id IS NOT NULL").mapInArrow(_run_rows(run), "doc_id bigint, at int, to int, apart int, run bigint"))
+    # The runs outgrow the texts, so they are found twice rather than kept as a table.
+    runs = documents.where("doc_id IS NOT NULL").mapInArrow(_run_rows(run), "doc_id bigint, at int, to int, apart int, run bigint")
     first = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1")
     first = cut_lineage(first)  # as a table of its own, so that the join can split a run found everywhere
+    first = first.hint("merge")  # hashes hardly compress, so a small file can still be too much to broadcast
     later = runs.join(first, "run").where("doc_id <> first.doc_id OR at >= first.at + apart")  # a window doesn't repeat itself
     later = cut_lineage(_merged(later).groupBy("doc_id").agg(F.collect_list(F.struct("at", "to")).alias("repeated")))
     found = documents.join(later, "doc_id", "left").select("doc_id", _without_words("text", "repeated").alias("found"))

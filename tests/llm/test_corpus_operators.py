@@ -12,6 +12,7 @@ import pytest
 
 from tablefit.llm import decontaminate, html_text, language, near_dedup, packing, quality_rules, queries, secret_scan, sentence_spans
 from tablefit.llm.common import components, corpus_session
+from tablefit.session import cut_lineage
 
 SCHEMA = "doc_id bigint, text string, words string, n string"
 
@@ -212,6 +213,16 @@ def test_repeated_words_are_found_wherever_they_start(spark):
         assert len(left.split()) <= len((before + after).split()) + 20
 
 
+def test_only_repeated_passages_are_kept_on_disk(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(sentence_spans, "cut_lineage", lambda df: kept.append(cut_lineage(df)) or kept[-1])
+    rng = random.Random(5)
+    rows = [(k, prose(rng, 400)) for k in range(20)] + [(20, "One is here. Two is here. Three is here."), (21, "One is here. Two is here. Three is here.")]
+    found = sentence_spans.without_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert [r["doc_id"] for r in found.where("n_removed > 0").collect()] == [21]
+    assert [table.count() for table in kept] == [1, 1]
+
+
 def test_page_text_leaves_furniture_out():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a></header><nav><ul><li>Menu</ul></nav>
     <div class="cookie notice">We use cookies, really.</div><article><h1>A &amp; B</h1><p>First  text, with <b>bold</b> words, and more of them.

@@ -8,7 +8,7 @@ that differ by a part in a billion. Its size is set by the number of columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,13 +61,26 @@ def _written(held: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(folds, pa.int32()), pa.array(parts[0], pa.int64()), *numbers], ["fold", "rows", "low", "high", "r"])
 
 
-def _factor_rows(shift: np.ndarray):
+def _table(columns: Sequence[np.ndarray], dummies: Sequence[int | None]) -> np.ndarray:
+    """A column of ones and the ``columns``; one with a number of dummies holds the place, from 1, of the dummy that is one."""
+    table, at = np.zeros((len(columns[0]), 1 + sum(1 if n is None else n for n in dummies))), 1
+    table[:, 0] = 1
+    for column, n in zip(columns, dummies):
+        if n is None:
+            table[:, at] = column
+        else:
+            rows = np.flatnonzero(column > 0)
+            table[rows, at - 1 + column[rows].astype(np.int64)] = 1
+        at += 1 if n is None else n
+    return table
+
+
+def _factor_rows(shift: np.ndarray, dummies: Sequence[int | None]):
     def factor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict = {}
         for batch in batches:
             folds = batch.column(0).to_numpy(zero_copy_only=False)
-            numbers = [np.ones(len(folds)), *(c.to_numpy(zero_copy_only=False) for c in batch.columns[1:])]
-            table = np.column_stack(numbers) - shift
+            table = _table([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]], dummies) - shift
             step = max(len(shift), BLOCK_NUMBERS // len(shift))
             for fold in np.unique(folds):
                 own = table[folds == fold]
@@ -88,19 +101,23 @@ def _stacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _written(held)
 
 
-def factors(df: DataFrame, columns: Sequence[str], fold: str | None = None) -> dict[int, Factor]:
+def factors(df: DataFrame, columns: Sequence[str], fold: str | None = None, dummies: Mapping[str, int] | None = None) -> dict[int, Factor]:
     """The factor of the numeric ``columns`` for every value of the column ``fold``; a single one, 0, without it.
 
-    No column may hold a NULL. An empty table has no factor. At most ``STACKS``
-    small matrices per fold reach the driver.
+    A column in ``dummies`` stands for that many dummies: it holds the place, from
+    1, of the one that is one, or 0. So a row stays short however many levels
+    there are. No column may hold a NULL. An empty table has no factor. At most
+    ``STACKS`` small matrices per fold reach the driver.
     """
+    dummies = [(dummies or {}).get(c) for c in columns]
     numbers = df.select((F.col(fold) if fold else F.lit(0)).cast("int"), *(F.col(c).cast("double") for c in columns))
     first = numbers.first()
     if first is None:
         return {}
     # Measured from a row of the table, large numbers that vary little lose no digits.
-    shift = np.array([0.0, *first[1:]])
-    parts = numbers.mapInArrow(_factor_rows(shift), _PARTS).withColumn("stack", F.spark_partition_id() % STACKS)
+    shift = _table([np.array([v]) for v in first[1:]], dummies)[0]
+    shift[0] = 0
+    parts = numbers.mapInArrow(_factor_rows(shift, dummies), _PARTS).withColumn("stack", F.spark_partition_id() % STACKS)
     parts = parts.repartition(STACKS, "stack").drop("stack").mapInArrow(_stacked, _PARTS)
     held: dict = {}
     for row in parts.collect():

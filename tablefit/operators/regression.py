@@ -212,8 +212,13 @@ def fit_ols(train: DataFrame, design: Design, target: str = TARGET) -> OlsFit:
 
 def design_factors(rows: DataFrame, design: Design, target: str = TARGET, fold: str | None = None) -> dict[int, Factor]:
     """The factor of the design and the target per value of ``fold``, over the rows that have a target."""
-    wide = design_wide(rows.where(F.col(target).isNotNull()), design, [target, *([fold] if fold else [])])
-    return factors(wide, [*(f"f{i}" for i in range(1, design.k)), target], fold)
+    numbers = {f"f{i}": design.exprs[i] for i in range(1, design.numbers)}
+    coded = {c: values for c, values in design.levels.items() if values[1:]}
+    places = {f"place{i}": F.coalesce(_dummy_place(c, values), F.lit(0)) for i, (c, values) in enumerate(coded.items())}
+    dummies = dict(zip(places, (len(values) - 1 for values in coded.values())))
+    features = [e.alias(name) for name, e in (numbers | places).items()]
+    short = rows.where(F.col(target).isNotNull()).select(*features, target, *([fold] if fold else []))
+    return factors(short, [*numbers, *places, target], fold, dummies)
 
 
 def fits_without_fold(rows: DataFrame, design: Design, fold: str, target: str = TARGET) -> dict[int, OlsFit]:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablefit.operators import regression as rg
+from tablefit.operators.factor import factors
 from tablefit.operators.wide import dependent_features, feature_names, fit_iteratively
 
 
@@ -108,3 +109,16 @@ def test_twenty_thousand_levels(spark):
     effects = mean_y - slope * mean_x
     assert len(found) == levels + 1 and found["x"] == pytest.approx(slope, rel=1e-4)
     assert [found[f"city_c{k:06}"] for k in range(1, levels, 97)] == pytest.approx((effects - effects[0])[1::97].tolist(), rel=1e-3, abs=1e-3)
+
+
+def test_levels_reach_the_fit_as_places(spark):
+    """A column of places counts like the dummies it stands for, wherever it stands among the columns."""
+    places = [2, 0, 3, 1, 3, 2, 1, 0, 2, 3]
+    rows = [(k % 2, float(k * k), place, 1.5 * k + place) for k, place in enumerate(places)]
+    short = spark.createDataFrame(rows, "fold int, x double, place int, y double")
+    wide = short.select("fold", "x", *(F.when(F.col("place") == n, 1.0).otherwise(0.0).alias(f"d{n}") for n in (1, 2, 3)), "y")
+    found, expected = factors(short, ["x", "place", "y"], "fold", {"place": 3}), factors(wide, ["x", "d1", "d2", "d3", "y"], "fold")
+    assert found.keys() == expected.keys() == {0, 1}
+    for fold, factor in found.items():
+        assert factor.rows == 5 and (factor.low == expected[fold].low).all() and (factor.high == expected[fold].high).all()
+        np.testing.assert_allclose(factor.r.T @ factor.r, expected[fold].r.T @ expected[fold].r, atol=1e-9)

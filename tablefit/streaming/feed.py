@@ -95,6 +95,12 @@ def lines_without_header(spark: SparkSession, work: str) -> DataFrame:
     return read_batches(spark, batch_path(f"{work}/pending", done), FEED_SCHEMA)
 
 
+def _lines_once(lines: DataFrame, work: str) -> DataFrame:
+    """``lines`` of all batches without those that came again in a later one; a single batch holds each line once."""
+    batches = read_batches(lines.sparkSession, f"{work}/progress", BATCH_SCHEMA).count()
+    return lines.dropDuplicates(fd.LINE_KEY) if batches > 1 else lines
+
+
 def _quarantine_waiting(spark: SparkSession, work: str) -> None:
     """Put lines that still have no header at the end of a run into the quarantine.
 
@@ -237,7 +243,7 @@ def listing_history_job(spark: SparkSession, data_dir: str, work: str, max_files
 
 def parse_feed_listings_job(spark: SparkSession, data_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     """Parse each accepted feed line into a typed listing row as lines stream in."""
-    aliases = read_table(spark, data_dir, "brand_aliases")
+    aliases = read_table(spark, data_dir, "brand_aliases").dropDuplicates(["token"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _classified_batch(spark, batch, batch_id, work) as classified:
@@ -249,7 +255,7 @@ def parse_feed_listings_job(spark: SparkSession, data_dir: str, work: str, max_f
     _quarantine_waiting(spark, work)
     if not path_exists(spark, f"{work}/parsed"):
         return spark.createDataFrame([], _parsed_schema(spark, aliases))
-    return spark.read.parquet(f"{work}/parsed").drop("batch").dropDuplicates(fd.LINE_KEY)
+    return _lines_once(spark.read.parquet(f"{work}/parsed").drop("batch"), work)
 
 
 def _parsed_schema(spark: SparkSession, aliases: DataFrame) -> T.StructType:

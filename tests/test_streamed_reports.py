@@ -1,3 +1,4 @@
+import datetime
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ from tablefit.functions.text import utc_date
 from tablefit.operators.profile import distinct_counts
 from tablefit.plans import feed, jobs, listings
 from tablefit.sources import feed as fd
-from tablefit.sources.tables import LISTING_COLUMNS, read_table
+from tablefit.sources.tables import ALIAS_SCHEMA, FEED_SCHEMA, LISTING_COLUMNS, read_table
 from tablefit.streaming.feed import feed_daily_counts_job, feed_distinct_counts_job, parse_feed_listings_job, upsert_listing_feed_job
 
 
@@ -22,6 +23,21 @@ def test_streamed_parse_equals_batch_parse(spark, data_root):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
+@pytest.mark.parametrize("deliveries", [1, 2])
+def test_lines_are_put_in_order_only_if_they_can_come_again(spark, tmp_path, deliveries):
+    at = datetime.datetime(2020, 3, 1, 12)
+    lines = [fd.HEADER, "1,Maruti Swift VXI,Pune,2015,1000,Petrol,Manual,First,18.5 kmpl,1197 CC,88.7 bhp,5,,4.5", "2,too short"]  # made up for the test
+    rows = spark.createDataFrame([("a.csv", i + 1, at, line) for i, line in enumerate(lines)], FEED_SCHEMA).coalesce(1)
+    for _ in range(deliveries):
+        rows.write.mode("append").parquet(f"{tmp_path}/listing_feed.parquet")
+    spark.createDataFrame([("Mini", "Mini Cooper")] * 2, ALIAS_SCHEMA).write.parquet(f"{tmp_path}/brand_aliases.parquet")
+    parsed = parse_feed_listings_job(spark, str(tmp_path), f"{tmp_path}/parse", max_files=1)
+    assert [(r["line_no"], r["s_no"]) for r in parsed.collect()] == [(2, 1)]
+    assert ("Aggregate" in parsed._jdf.queryExecution().optimizedPlan().toString()) == (deliveries > 1)
+    daily = feed_daily_counts_job(spark, str(tmp_path), f"{tmp_path}/daily", max_files=1)
+    assert [tuple(r)[1:] for r in daily.collect()] == [(1, 1, 1, 1)]
+
+
 def test_daily_counts_equal_batch_counts(spark, data_root):
     d = os.path.join(data_root, "odd")
     got = {r["arrival_date"]: tuple(r) for r in feed_daily_counts_job(spark, d, tempfile.mkdtemp(prefix="daily-")).collect()}

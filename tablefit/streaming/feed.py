@@ -306,7 +306,7 @@ def feed_daily_counts_job(spark: SparkSession, data_dir: str, work: str, max_fil
     run_to_completion(stream, handle, f"{work}/checkpoint/daily", "feed_daily_counts")
     _quarantine_waiting(spark, work)
     waiting = lines_without_header(spark, work).select(*fd.LINE_KEY, F.lit(False).alias("accepted"), F.lit(None).cast("bigint").alias("s_no"))
-    outcomes = read_batches(spark, f"{work}/outcomes", OUTCOME_SCHEMA).unionByName(waiting).dropDuplicates(fd.LINE_KEY)
+    outcomes = _lines_once(read_batches(spark, f"{work}/outcomes", OUTCOME_SCHEMA).unionByName(waiting), work)
     lines = outcomes.groupBy(utc_date(F.col("arrived_at")).alias("arrival_date")).agg(
         F.count_if("accepted").cast("bigint").alias("accepted_lines"),
         F.count_if(~F.col("accepted")).cast("bigint").alias("rejected_lines"),

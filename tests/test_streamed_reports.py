@@ -36,6 +36,8 @@ def test_lines_are_put_in_order_only_if_they_can_come_again(spark, tmp_path, del
     assert ("Aggregate" in parsed._jdf.queryExecution().optimizedPlan().toString()) == (deliveries > 1)
     daily = feed_daily_counts_job(spark, str(tmp_path), f"{tmp_path}/daily", max_files=1)
     assert [tuple(r)[1:] for r in daily.collect()] == [(1, 1, 1, 1)]
+    shuffled_by_line = daily._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [feed_file")
+    assert (shuffled_by_line > 1) == (deliveries > 1)  # the deliveries are always told apart by file
 
 
 def test_daily_counts_equal_batch_counts(spark, data_root):

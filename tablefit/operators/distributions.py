@@ -273,17 +273,36 @@ def scatter_bins(
     )
 
 
+def _cell_counts(columns: int, bins: int):
+    """The number of a task's rows in every cell of every column pair; missing values have the bin ``bins``."""
+    pairs = [(i, j) for i in range(columns) for j in range(i + 1)]
+
+    def cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(pairs), (bins + 1) ** 2), np.int64)
+        for batch in batches:
+            places = [c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns]
+            for counts, (i, j) in zip(total, pairs):
+                counts += np.bincount(places[i] * (bins + 1) + places[j], minlength=len(counts))
+        total = total.reshape(-1, bins + 1, bins + 1)[:, :bins, :bins]
+        pair, a, b = np.nonzero(total)
+        columns_ab = np.array(pairs)[pair]
+        found = [columns_ab[:, 0], columns_ab[:, 1], a, b]
+        yield pa.RecordBatch.from_arrays([*(pa.array(x.astype(np.int32)) for x in found), pa.array(total[pair, a, b])], ["a", "b", "bin_a", "bin_b", "rows"])
+
+    return cell_counts
+
+
 def pair_bins(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Binned counts for every column pair (later column first) plus each column's diagonal."""
-    b = axis_bins(df, columns)
-    structs = []
-    for i, a in enumerate(columns):
-        for bcol in columns[:i]:
-            structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(bcol).alias("column_b"), b[a].alias("bin_a"), b[bcol].alias("bin_b")))
-        structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(a).alias("column_b"), b[a].alias("bin_a"), b[a].alias("bin_b")))
-    cells = df.select(F.explode(F.array(*structs)).alias("c")).select("c.*")
-    cells = cells.where(F.col("bin_a").isNotNull() & F.col("bin_b").isNotNull())
-    return cells.groupBy("column_a", "column_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("rows"))
+    """Binned counts for every column pair (later column first) plus each column's diagonal.
+
+    A task counts its rows in one small table per pair, so no row is repeated for each pair.
+    """
+    binned = df.select(*(F.coalesce(place, F.lit(MAX_BINS)).alias(c) for c, place in axis_bins(df, columns).items()))
+    cells = binned.mapInArrow(_cell_counts(len(columns), MAX_BINS), "a int, b int, bin_a int, bin_b int, rows bigint")
+    names = F.array(*(F.lit(c) for c in columns))
+    return cells.groupBy("a", "b", "bin_a", "bin_b").agg(F.sum("rows").alias("rows")).select(
+        F.get(names, "a").alias("column_a"), F.get(names, "b").alias("column_b"), "bin_a", "bin_b", "rows"
+    )
 
 
 def _pair_sums(shift: np.ndarray):

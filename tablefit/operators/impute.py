@@ -175,18 +175,30 @@ def gap_fills(
 
 def impute(df: DataFrame, passes: Sequence[Sequence[Level]] = LISTING_PASSES, **kw) -> DataFrame:
     """The table with gaps filled by the cascade, written once; options as for ``gap_fills``."""
-    columns = list(column_levels(passes))
     with temporary_table(df) as rows:
-        fills = gap_fills(rows, passes, **kw)
-        keys = [c for c in fills.columns if c not in ("column_name", "cnt", "value", "filled_in")]
-        wide = fills.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
-            *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"_fill_{c}") for c in columns]
-        )
-        same = F.lit(True)
-        for k in keys:
-            same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
-        filled = rows.join(wide, same, "left").withColumns({c: F.coalesce(c, f"_fill_{c}") for c in columns})
-        return cut_lineage(filled.select(*df.columns))
+        return cut_lineage(_filled(rows, passes, **kw))
+
+
+def impute_lazily(df: DataFrame, passes: Sequence[Sequence[Level]] = LISTING_PASSES, **kw) -> DataFrame:
+    """``impute`` for a caller that reads the result once: fills are joined while it is read, not written out.
+
+    ``df`` itself is written once, as it is read twice, unless ``counts`` says all about its values.
+    """
+    return _filled(df if kw.get("counts") is not None else cut_lineage(df), passes, **kw)
+
+
+def _filled(rows: DataFrame, passes: Sequence[Sequence[Level]], **kw) -> DataFrame:
+    columns = list(column_levels(passes))
+    fills = gap_fills(rows, passes, **kw)
+    keys = [c for c in fills.columns if c not in ("column_name", "cnt", "value", "filled_in")]
+    wide = fills.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
+        *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"_fill_{c}") for c in columns]
+    )
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    filled = rows.join(wide, same, "left").withColumns({c: F.coalesce(c, f"_fill_{c}") for c in columns})
+    return filled.select(*rows.columns)
 
 
 def fill_audit(df: DataFrame, passes: Sequence[Sequence[Level]] = LISTING_PASSES) -> DataFrame:

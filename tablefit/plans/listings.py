@@ -31,6 +31,11 @@ def complete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.complete_rows(imputed_listings(spark, data_dir))
 
 
+def complete_lazily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``complete_listings`` for a caller that reads them once."""
+    return cl.complete_rows(im.impute_lazily(parsed_listings(spark, data_dir)))
+
+
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-ready listing table (not written)."""
     return cl.finish_clean(complete_listings(spark, data_dir), read_table(spark, data_dir, "brand_tiers"))

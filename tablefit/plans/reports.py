@@ -18,6 +18,7 @@ from tablefit.operators.ordering import global_row_number
 from tablefit.operators.quantiles import group_quantiles
 from tablefit.operators.spelling import nearest_spellings
 from tablefit.plans import listings as ls
+from tablefit.session import cut_lineage
 from tablefit.sources.tables import LISTING_COLUMNS, read_listings, read_table
 
 # Numeric columns of parsed listings, in report order.
@@ -181,7 +182,7 @@ def facet_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.pair_bins(_complete(spark, data_dir), COMPLETE_NUMERIC)
+    return ds.pair_bins(cut_lineage(ls.complete_lazily(spark, data_dir).select(*COMPLETE_NUMERIC)), COMPLETE_NUMERIC)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

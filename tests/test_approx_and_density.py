@@ -1,11 +1,12 @@
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablefit.operators.distributions import correlation_matrix, kernel_density
+from tablefit.operators.distributions import correlation_matrix, kernel_density, pair_bins
 from tablefit.operators.impute import Level, impute
 from tablefit.plans import listings, reports
 
@@ -35,6 +36,18 @@ def test_kernel_density_keeps_its_precision_between_far_values(spark):
     assert np.allclose([g[1] for g in got], dens, rtol=1e-9, atol=1e-290)
 
 
+def test_pair_bins_counts_every_cell_without_a_row_per_pair(spark):
+    table = np.random.default_rng(5).normal(size=(500, 3)).round(1)
+    df = spark.createDataFrame(table.tolist(), "x double, y double, z double").repartition(3)
+    low, high = table.min(axis=0), table.max(axis=0)
+    bins = np.minimum(49, np.floor(50.0 * (table - low) / (high - low))).astype(int).tolist()
+    names = ["x", "y", "z"]
+    expected = Counter((names[i], names[j], row[i], row[j]) for row in bins for i in range(3) for j in range(i + 1))
+    found = pair_bins(df, names)
+    assert {tuple(r)[:4]: r["rows"] for r in found.collect()} == expected
+    assert "Generate" not in found._jdf.queryExecution().toString()
+
+
 def test_kernel_density_skips_constant_columns(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0)], "a double, b double")
     assert {r["column_name"] for r in kernel_density(df, ["a", "b"], points=10).collect()} == {"a"}

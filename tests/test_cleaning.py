@@ -1,7 +1,7 @@
 import pytest
 
 from tablefit.operators.clean import parse_listings
-from tablefit.operators.impute import impute
+from tablefit.operators.impute import impute, impute_lazily, value_counts
 from tablefit.sources.tables import LISTING_SCHEMA, read_listings
 
 COLS = [f.name for f in LISTING_SCHEMA.fields]
@@ -102,3 +102,12 @@ def test_repeated_listings_are_found_without_sorting(spark, sf0001):
     listings = read_listings(spark, sf0001)
     assert "Sort" not in listings._jdf.queryExecution().executedPlan().toString()
     assert listings.count() == listings.select("s_no").distinct().count()
+
+
+def test_gaps_filled_while_reading_are_the_same(spark, aliases):
+    rows = [row(i, f"Honda City {i % 3}", Engine=None if i % 4 == 0 else f"{1000 + i} CC", Seats=None if i % 5 == 0 else 4.0, Year=2010 + i % 2) for i in range(40)]
+    listings = parse_listings(spark.createDataFrame(rows, LISTING_SCHEMA), aliases)
+    written = sorted(impute(listings).collect(), key=str)
+    assert sum(r["Engine"] is None for r in written) == 0
+    assert sorted(impute_lazily(listings).collect(), key=str) == written
+    assert sorted(impute_lazily(listings, counts=value_counts(listings)).collect(), key=str) == written

@@ -13,6 +13,7 @@ from tablefit.functions import text as tx
 from tablefit.operators import clean as cl
 from tablefit.operators import impute as im
 from tablefit.operators.quantiles import group_quantiles
+from tablefit.session import cut_lineage
 from tablefit.sources.tables import read_listings, read_table
 
 
@@ -41,13 +42,18 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.finish_clean(complete_listings(spark, data_dir), read_table(spark, data_dir, "brand_tiers"))
 
 
+def clean_lazily(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``clean_table`` for a caller that reads it once; ``carry`` as for ``finish_clean``."""
+    return cl.finish_clean(complete_lazily(spark, data_dir), read_table(spark, data_dir, "brand_tiers"), carry)
+
+
 def complete_from(raw: DataFrame, aliases: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """Complete imputed rows from any raw listing table (one row per s_no); ``counts`` as for ``gap_fills``."""
-    return cl.complete_rows(im.impute(cl.parse_listings(raw, aliases), counts=counts))
+    """Complete imputed rows, to be read once, from any raw listing table (one row per s_no); ``counts`` as for ``gap_fills``."""
+    return cl.complete_rows(im.impute_lazily(cl.parse_listings(raw, aliases), counts=counts))
 
 
 def clean_from(raw: DataFrame, aliases: DataFrame, tiers: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """The model-ready table from any raw listing table (one row per s_no)."""
+    """The model-ready table, to be read once, from any raw listing table (one row per s_no)."""
     return cl.finish_clean(complete_from(raw, aliases, counts), tiers)
 
 
@@ -67,11 +73,11 @@ def price_stats_by(df: DataFrame, key: str, value: str = "Price") -> DataFrame:
 
 def brand_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, mean and maximum asking price per brand over the cleaned listings."""
-    return _brand_stats(complete_listings(spark, data_dir))
+    return _brand_stats(complete_lazily(spark, data_dir))
 
 
 def _brand_stats(complete: DataFrame) -> DataFrame:
-    stats = price_stats_by(complete, "Brand")
+    stats = price_stats_by(cut_lineage(complete.select("Brand", "Price")), "Brand")
     return stats.select(
         "Brand",
         "rows",

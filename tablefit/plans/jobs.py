@@ -93,7 +93,8 @@ def price_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_pairs_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Write both splits' predictions side by side as a headed CSV folder at ``out`` (replacing it); returns its rows."""
-    return _written_csv(pm.prediction_pairs(pm.predictions(pm.train_price_model(spark, data_dir))), out)
+    pred = pm.predictions(pm.train_price_model(spark, data_dir)).select("s_no", "split", "actual_price", "predicted_price")
+    return _written_csv(pm.prediction_pairs(cut_lineage(pred)), out)
 
 
 def prediction_pairs_by_position(spark: SparkSession, data_dir: str) -> DataFrame:

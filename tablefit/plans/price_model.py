@@ -56,7 +56,7 @@ def train(rows: DataFrame) -> PriceModel:
 
 
 def train_price_model(spark: SparkSession, data_dir: str) -> PriceModel:
-    return train(model_table(ls.clean_table(spark, data_dir)))
+    return train(model_table(ls.clean_lazily(spark, data_dir)))
 
 
 def predictions(model: PriceModel) -> DataFrame:
@@ -75,7 +75,7 @@ def metrics(pred: DataFrame) -> DataFrame:
 
 
 def prediction_pairs(pred: DataFrame) -> DataFrame:
-    """Training and test rows side by side by their position in ascending s_no."""
+    """Training and test rows side by side by their position in ascending s_no; ``pred`` is read several times."""
     sides = []
     for split in ("Train", "Test"):
         part = pred.where(F.col("split") == split).select("s_no", "actual_price", "predicted_price")
@@ -106,17 +106,17 @@ def what_if(model: PriceModel, rows: DataFrame, overrides: dict = STANDARD_QUOTE
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = model_table(ls.clean_table(spark, data_dir))
+    rows = model_table(ls.clean_lazily(spark, data_dir))
     return rows.select("s_no", "split")
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = model_table(ls.clean_table(spark, data_dir))
+    rows = model_table(ls.clean_lazily(spark, data_dir))
     return rg.levels_table(rows)
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = model_table(ls.clean_table(spark, data_dir))
+    rows = model_table(ls.clean_lazily(spark, data_dir))
     design = rg.build_design(rg.category_levels(rows))
     return rg.design_long(rows, design, ["s_no", "split"])
 
@@ -137,12 +137,12 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnostics(pred: DataFrame, fit: rg.OlsFit) -> DataFrame:
     """Residual diagnostics of a fit from its predicted rows."""
     residuals = pred.where(F.col("split") == "Train").select("s_no", (F.col("Price_log") - F.col("predicted_log_price")).alias("e"))
-    return rg.residual_diagnostics(pred.sparkSession, residuals, fit)
+    return rg.residual_diagnostics(pred.sparkSession, cut_lineage(residuals), fit)  # read several times, so predicted once
 
 
 def first_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` positions of the wide predictions file."""
-    return prediction_pairs(predictions(train_price_model(spark, data_dir))).where(F.col("position") < n)
+    return prediction_pairs(cut_lineage(predictions(train_price_model(spark, data_dir)).select("s_no", "split", "actual_price", "predicted_price"))).where(F.col("position") < n)
 
 
 def price_model_residuals_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,15 +168,15 @@ def errors_by_group(pred: DataFrame) -> DataFrame:
 
 def what_if_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote for the cleaned listing with the smallest s_no under the standard overrides."""
-    clean = cut_lineage(ls.clean_table(spark, data_dir))
-    model = train(model_table(clean))
+    clean = cut_lineage(ls.clean_lazily(spark, data_dir))
+    model = train(rg.assign_split(rg.model_rows(clean)))
     first = top_k(clean, [F.col("s_no")], 1).drop("rank")
     return what_if(model, first).select("s_no", "predicted_log_price", "predicted_price")
 
 
 def price_model_iterative_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same regression solved iteratively on sparse rows, for categories with very many levels."""
-    rows = model_table(ls.clean_table(spark, data_dir))
+    rows = model_table(ls.clean_lazily(spark, data_dir))
     terms = fit_iteratively(rows.where(F.col("split") == "Train"), rg.category_levels(rows))
     return spark.createDataFrame(terms, "term string, estimate double")
 
@@ -212,7 +212,7 @@ def cross_validate(clean: DataFrame, folds: int = 5) -> DataFrame:
 
 def price_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of the price regression."""
-    return cross_validate(ls.clean_table(spark, data_dir))
+    return cross_validate(ls.clean_lazily(spark, data_dir))
 
 
 def price_model_min_norm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,5 +248,4 @@ def outside_expected_price(clean: DataFrame, confidence: float = 0.95, folds: in
 
 def mispriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bargains, overpriced cars and typing errors: prices outside the range that the model expects."""
-    tiers = read_table(spark, data_dir, "brand_tiers")
-    return outside_expected_price(cl.finish_clean(ls.complete_listings(spark, data_dir), tiers, carry=("Brand",)))
+    return outside_expected_price(ls.clean_lazily(spark, data_dir, carry=("Brand",)))

refreshed_brand_price_stats: merge each feed batch once

Symptom: The refreshed table shuffles far more than it reads, as every batch was merged into the whole listing table four times: for the replaced rows, for their new versions, for the refreshed table and for the snapshot.
Evidence: With 0.27 million listings the job shuffled 263 MB in 52 exchanges, and used 80 s of task time and 53 s of CPU.
Fix: The merged table is written once, with the row that each new line replaced. The refresh, the kept value counts and the next snapshot all read it. The counts of replaced and new rows are added up in one shuffle instead of three.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2584 -> 1928 s, shuffle 15.22 -> 9.68 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.65 GB, longest task 46 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 11894 -> 8834 s, shuffle 110.40 -> 48.73 GB, spill 8.66 -> 8.66 GB, read 27.52 -> 21.12 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 2672 -> 2171 s, shuffle 15.00 -> 9.52 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.65 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -82,8 +82,9 @@ def value_counts(df: DataFrame, passes: Sequence[Sequence[Level]] = LISTING_PASS
 
 def updated_counts(counts: DataFrame, gone: DataFrame, come: DataFrame, passes: Sequence[Sequence[Level]] = LISTING_PASSES) -> DataFrame:
     """``value_counts`` of a table after the rows ``gone`` were replaced by ``come``, without reading the others."""
-    less = value_counts(gone, passes).withColumn("cnt", -F.col("cnt"))
-    every = counts.unionByName(less).unionByName(value_counts(come, passes))
+    keys, columns = cascade_keys(passes), list(column_levels(passes))
+    less, more = (_long(df, keys, columns).withColumn("cnt", F.lit(cnt)) for df, cnt in ((gone, -1), (come, 1)))
+    every = counts.unionByName(less).unionByName(more)  # summed together, with a single shuffle
     return every.groupBy(*(c for c in counts.columns if c != "cnt")).agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
 
 

@@ -4,9 +4,10 @@
   listing table by serial number (latest arrival wins). A micro-batch writes
   only its own accepted lines; the table is the last snapshot plus the lines
   accepted since, of which the version with the greatest (arrival, file, line)
-  counts. Now and then, and at the end, both are folded into a new snapshot,
-  which counts only once it is complete. So no live file is ever overwritten,
-  and a batch that runs again after a stop gives the same table.
+  counts. Now and then, at the end, and after each batch whose merged table is
+  asked for, both are folded into a new snapshot, which counts only once it is
+  complete. So no live file is ever overwritten, and a batch that runs again
+  after a stop gives the same table.
 * ``listing_history_job`` numbers all versions that each listing has had.
 * ``parse_feed_listings_job`` applies the row-level listing parsing to each
   accepted line.
@@ -118,12 +119,18 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def newer_versions(table: DataFrame, lines: DataFrame) -> DataFrame:
-    """``table`` with the rows of ``lines`` that are newer or have a new s_no; both hold one row per s_no."""
+    """``table`` with the rows of ``lines`` that are newer or have a new s_no; both hold one row per s_no.
+
+    ``is_new`` marks the rows that come from ``lines``, and ``replaced`` is the listing that such a row took the place of, if any.
+    """
     cols = [*LISTING_COLUMNS[1:], *VERSION]
     old, new = (df.select("s_no", F.struct(*cols).alias(name)) for df, name in ((table, "old"), (lines, "new")))
     old_version, new_version = (F.struct(*[F.col(f"{name}.{c}") for c in VERSION]) for name in ("old", "new"))
-    best = F.when(F.col("old").isNull() | (new_version > old_version), F.col("new")).otherwise(F.col("old"))
-    return old.join(new, "s_no", "full").select("s_no", best.alias("best")).select("s_no", *[F.col(f"best.{c}").alias(c) for c in cols])
+    is_new = F.col("old").isNull() | (new_version > old_version)
+    best = F.when(is_new, F.col("new")).otherwise(F.col("old"))
+    replaced = F.when(is_new & F.col("old").isNotNull(), F.struct("s_no", *[F.col(f"old.{c}") for c in LISTING_COLUMNS[1:]]))
+    merged = old.join(new, "s_no", "full").select("s_no", best.alias("best"), is_new.alias("is_new"), replaced.alias("replaced"))
+    return merged.select("s_no", *[F.col(f"best.{c}").alias(c) for c in cols], "is_new", "replaced")
 
 
 def _last_snapshot(spark: SparkSession, work: str) -> int | None:
@@ -131,43 +138,49 @@ def _last_snapshot(spark: SparkSession, work: str) -> int | None:
     return read_batches(spark, f"{work}/complete", BATCH_SCHEMA).agg(F.max("batch_id")).first()[0]
 
 
-def _write_snapshot(versions: DataFrame, work: str, batch_id: int) -> None:
-    """Write the table as of ``batch_id``, then mark it as complete."""
-    write_batch(versions, f"{work}/snapshots", batch_id)
-    write_batch(versions.sparkSession.range(batch_id, batch_id + 1).toDF("batch_id"), f"{work}/complete", batch_id)
+def _snapshot(spark: SparkSession, work: str, batch_id: int) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/snapshots", batch_id))
 
 
-def current_versions(spark: SparkSession, work: str, until: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-    """The merged listing table with the arrival, file and line that set each row (NULL: no delivery did).
+def _write_snapshot(versions: DataFrame, work: str, batch_id: int, on_merged: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Write the table as of ``batch_id``, hand its listings to ``on_merged``, then mark it as complete."""
+    spark = versions.sparkSession
+    write_batch(versions, f"{work}/snapshots", batch_id)
+    if on_merged is not None:
+        on_merged(_snapshot(spark, work, batch_id).select(*LISTING_COLUMNS), batch_id)
+    write_batch(spark.range(batch_id, batch_id + 1).toDF("batch_id"), f"{work}/complete", batch_id)
 
-    ``until`` gives the table as of an earlier batch since the last snapshot, and ``keys`` only the rows of some s_no.
-    """
+
+def _merged_versions(spark: SparkSession, work: str) -> DataFrame:
+    """The last snapshot merged with the lines accepted since, and what they replaced."""
     last = _last_snapshot(spark, work)
-    snapshot = spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/snapshots", last))
-    lines = read_batches(spark, f"{work}/accepted", TABLE_SCHEMA, after=last, until=until)
-    if keys is not None:
-        snapshot, lines = (df.join(keys, "s_no", "left_semi") for df in (snapshot, lines))
-    return newer_versions(snapshot, latest_versions(lines))
+    lines = read_batches(spark, f"{work}/accepted", TABLE_SCHEMA, after=last)
+    return newer_versions(_snapshot(spark, work, last), latest_versions(lines))
+
+
+def current_versions(spark: SparkSession, work: str) -> DataFrame:
+    """The merged listing table with the arrival, file and line that set each row (NULL: no delivery did)."""
+    return _merged_versions(spark, work).select(*TABLE_SCHEMA.names)
 
 
 def merged_counts(spark: SparkSession, work: str, batch_id: int, count: Callable[[DataFrame], DataFrame], update: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Counts over the merged table as of ``batch_id``, kept under ``work/counts`` from batch to batch.
 
-    ``count(listings)`` counts a whole table, which happens once; after that
-    ``update(counts, gone, come)`` takes the listings that a batch replaced and
-    their new versions. A batch that runs again finds the counts it started from.
+    Called while a batch is merged. ``count(listings)`` counts a whole table, which
+    happens once; after that ``update(counts, gone, come)`` takes the listings that
+    were replaced since the last snapshot and their new versions, as the merge left them.
     """
     def counted(batch: int) -> str:
         return batch_path(f"{work}/counts", batch)
 
-    if not path_exists(spark, f"{counted(START)}/_SUCCESS"):
-        start = spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/snapshots", START))
-        count(start.select(*LISTING_COLUMNS)).write.mode("overwrite").parquet(counted(START))
-    if batch_id > _last_snapshot(spark, work):  # else a stop came after the counts were written and the batch was folded
-        keys = spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/accepted", batch_id)).select("s_no").distinct()
-        gone, come = (current_versions(spark, work, until, keys).select(*LISTING_COLUMNS) for until in (batch_id - 1, batch_id))
-        before = spark.read.parquet(counted(batch_id - 1 if batch_id else START))
-        update(before, gone, come).write.mode("overwrite").parquet(counted(batch_id))
+    last = _last_snapshot(spark, work)
+    if not path_exists(spark, f"{counted(last)}/_SUCCESS"):
+        count(_snapshot(spark, work, last).select(*LISTING_COLUMNS)).write.mode("overwrite").parquet(counted(last))
+    if batch_id <= last:  # no lines came, or a stop came after the batch was folded
+        return spark.read.parquet(counted(last))
+    merged = spark.read.parquet(batch_path(f"{work}/snapshots", batch_id))
+    gone, come = merged.where("replaced IS NOT NULL").select("replaced.*"), merged.where("is_new").select(*LISTING_COLUMNS)
+    update(spark.read.parquet(counted(last)), gone, come).write.mode("overwrite").parquet(counted(batch_id))
     return spark.read.parquet(counted(batch_id))
 
 
@@ -184,7 +197,8 @@ def upsert_listing_feed_job(
     """Merge the streamed table ``feed`` into the listing table kept under ``work``; returns the table.
 
     Running it again over the same ``work`` takes up the stream where it stopped.
-    ``on_merged(listings, batch_id)`` is called after every merged batch.
+    ``on_merged(listings, batch_id)`` is called after every merged batch. The table
+    it gets is written first and becomes the next snapshot, so it is merged only once.
     """
     if _last_snapshot(spark, work) is None:
         start = read_listings(spark, data_dir).select(
@@ -193,8 +207,9 @@ def upsert_listing_feed_job(
         _write_snapshot(start, work, START)
     made: list[int] = []
 
-    def fold(batch_id: int) -> None:
-        _write_snapshot(current_versions(spark, work), work, batch_id)
+    def fold(batch_id: int, on_merged: Callable[[DataFrame, int], None] | None = None) -> None:
+        versions = current_versions(spark, work) if on_merged is None else _merged_versions(spark, work)
+        _write_snapshot(versions, work, batch_id, on_merged)
         for old in made:
             remove_folder(spark, batch_path(f"{work}/snapshots", old))
         made[:] = [batch_id]
@@ -202,10 +217,11 @@ def upsert_listing_feed_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _classified_batch(spark, batch, batch_id, work) as classified:
             write_batch(fd.accepted_rows(classified).select(*TABLE_SCHEMA.names), f"{work}/accepted", batch_id)
-        if on_merged is not None:
-            on_merged(current_versions(spark, work).select(*LISTING_COLUMNS), batch_id)
-        if batch_id - _last_snapshot(spark, work) >= snapshot_every:
-            fold(batch_id)
+        since = batch_id - _last_snapshot(spark, work)
+        if on_merged is not None and not since:  # a stop came after the batch was folded
+            on_merged(_snapshot(spark, work, batch_id).select(*LISTING_COLUMNS), batch_id)
+        elif on_merged is not None or since >= snapshot_every:
+            fold(batch_id, on_merged)
 
     stream = file_stream(spark, data_dir, feed, FEED_SCHEMA, max_files)
     run_to_completion(stream, handle, f"{work}/checkpoint/upsert", "upsert_listing_feed")
@@ -213,8 +229,7 @@ def upsert_listing_feed_job(
     done = last_batch(spark, work)
     if done is not None and done > _last_snapshot(spark, work):
         fold(done)
-    snapshot = batch_path(f"{work}/snapshots", _last_snapshot(spark, work))
-    return spark.read.schema(TABLE_SCHEMA).parquet(snapshot).select(*LISTING_COLUMNS)
+    return _snapshot(spark, work, _last_snapshot(spark, work)).select(*LISTING_COLUMNS)
 
 
 def listing_history_job(spark: SparkSession, data_dir: str, work: str, max_files: int | None = None) -> DataFrame:
@@ -225,7 +240,7 @@ def listing_history_job(spark: SparkSession, data_dir: str, work: str, max_files
     versions is still spread over tasks.
     """
     upsert_listing_feed_job(spark, data_dir, work, max_files=max_files)
-    start = spark.read.schema(TABLE_SCHEMA).parquet(batch_path(f"{work}/snapshots", START))
+    start = _snapshot(spark, work, START)
     lines = read_batches(spark, f"{work}/accepted", TABLE_SCHEMA).distinct()
     numbered = global_row_number(lines, ["s_no", *VERSION], "position")
     spans = numbered.groupBy("s_no").agg(F.min("position").alias("first"), F.max("position").alias("last"))

@@ -87,19 +87,35 @@ def test_history_orders_only_delivered_lines(spark, data_root, tmp_path, monkeyp
     assert [df.where("arrived_at IS NULL").count() for df in ordered] == [0]
 
 
-def test_merge_compares_listings_with_the_newest_lines_only(spark):
-    def rows(*found):
-        # made-up listings: a number, a name, and the delivery that set them
-        every = spark.createDataFrame(found, "s_no bigint, Name string, arrived_at string, feed_file string, line_no bigint")
-        return every.select(*(F.col(f.name).cast(f.dataType) if f.name in every.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in sf.TABLE_SCHEMA))
+def made_up_listings(spark, *found):
+    """Listings made up for a test: a number, a name, and the delivery that set them."""
+    every = spark.createDataFrame(found, "s_no bigint, Name string, arrived_at string, feed_file string, line_no bigint")
+    return every.select(*(F.col(f.name).cast(f.dataType) if f.name in every.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in sf.TABLE_SCHEMA))
+
 
-    table = rows((1, "listed", None, None, None), (2, "newer", "2020-03-01", "b", 2), (3, "listed", None, None, None), (5, "older", "2020-02-01", "a", 9))
-    lines = rows((1, "new", "2020-02-01", "a", 2), (2, "late", "2020-02-01", "a", 3), (4, "first", "2020-02-01", "a", 4), (5, "next", "2020-02-01", "b", 2))
+def test_merge_compares_listings_with_the_newest_lines_only(spark):
+    table = made_up_listings(spark, (1, "listed", None, None, None), (2, "newer", "2020-03-01", "b", 2), (3, "listed", None, None, None), (5, "older", "2020-02-01", "a", 9))
+    lines = made_up_listings(spark, (1, "new", "2020-02-01", "a", 2), (2, "late", "2020-02-01", "a", 3), (4, "first", "2020-02-01", "a", 4), (5, "next", "2020-02-01", "b", 2))
     merged = sf.newer_versions(table, lines)
     assert {r["s_no"]: r["Name"] for r in merged.collect()} == {1: "new", 2: "newer", 3: "listed", 4: "first", 5: "next"}
     assert "Aggregate" not in merged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_merge_tells_which_listings_were_replaced(spark):
+    table = made_up_listings(spark, (1, "listed", None, None, None), (2, "newer", "2020-03-01", "b", 2), (3, None, None, None, None), (5, None, None, None, None))
+    lines = made_up_listings(spark, (1, "new", "2020-02-01", "a", 2), (2, "late", "2020-02-01", "a", 3), (4, "first", "2020-02-01", "a", 4), (5, None, "2020-02-01", "b", 2))
+    merged = {r["s_no"]: (r["is_new"], r["replaced"] and (r["replaced"]["s_no"], r["replaced"]["Name"])) for r in sf.newer_versions(table, lines).collect()}
+    assert merged == {1: (True, (1, "listed")), 2: (False, None), 3: (False, None), 4: (True, None), 5: (True, (5, None))}
+
+
+def test_refreshed_table_merges_a_batch_once(spark, data_root, tmp_path, monkeypatch):
+    d, merged = os.path.join(data_root, "sf0.001"), []
+    merge = sf.newer_versions
+    monkeypatch.setattr(sf, "newer_versions", lambda *a: merged.append(1) or merge(*a))
+    refreshed_table_job(spark, d, str(tmp_path / "work"), lambda listings, counts: listings)
+    assert len(merged) == 1
+
+
 def test_hourly_counts_count_each_request_once(spark, data_root):
     d = os.path.join(data_root, "odd")
     work = tempfile.mkdtemp(prefix="hourly-")

@@ -66,12 +66,12 @@ def parse_rows(raw: DataFrame, aliases: DataFrame, carry: tuple[str, ...] = ())
     return recode_brand(typed, aliases, "raw_brand", "Brand").select(*carry, *PARSED_COLUMNS)
 
 
-def parse_listings(listings: DataFrame, aliases: DataFrame) -> DataFrame:
+def parse_listings(listings: DataFrame, aliases: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parsed listings: one typed row per named listing with a model.
 
-    ``listings`` is the raw table with repeats already collapsed.
+    ``listings`` is the raw table with repeats already collapsed; ``carry`` as for ``parse_rows``.
     """
-    return parse_rows(listings, aliases).select(*PARSED_COLUMNS)
+    return parse_rows(listings, aliases, carry).select(*carry, *PARSED_COLUMNS)
 
 
 def complete_condition(columns: list[str]) -> F.Column:

@@ -200,12 +200,12 @@ def feed_drift_job(spark: SparkSession, data_dir: str, out: str, feed: str = "li
     sr.save_model(spark, model.design, model.fit, f"{out}/model")
     pm.metrics(pm.predictions(model)).write.mode("overwrite").parquet(f"{out}/metrics")
     predicted = sr.prediction_from(*sr.load_model(spark, f"{out}/model"))
-    listings = sf.upsert_listing_feed_job(spark, data_dir, out, feed=feed)
-    delivered = sf.current_versions(spark, out).where("arrived_at IS NOT NULL").select(
-        "s_no", F.trunc(utc_date(F.col("arrived_at")), "month").alias("month")
-    )
-    scored = rg.model_rows(ls.clean_from(listings, *_lookups(spark, data_dir))).join(delivered, "s_no").select(
-        "month", "Price_log", F.col("Price").alias("actual_price"), predicted.alias("predicted_log_price")
+    sf.upsert_listing_feed_job(spark, data_dir, out, feed=feed)
+    # Gaps are filled from the whole table; only delivered rows are then read on.
+    clean = ls.clean_from(sf.current_versions(spark, out), *_lookups(spark, data_dir), carry=("arrived_at",))
+    scored = rg.model_rows(clean).where("arrived_at IS NOT NULL").select(
+        F.trunc(utc_date(F.col("arrived_at")), "month").alias("month"),
+        "Price_log", F.col("Price").alias("actual_price"), predicted.alias("predicted_log_price"),
     ).withColumn("predicted_price", F.exp("predicted_log_price"))
     residual = F.avg(F.col("Price_log") - F.col("predicted_log_price")).alias("mean_log_residual")
     return scored.groupBy("month").agg(residual, *rg.error_metrics()).select("month", "rows", "mean_log_residual", "RMSE", "MAPE")

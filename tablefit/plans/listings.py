@@ -47,14 +47,17 @@ def clean_lazily(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()
     return cl.finish_clean(complete_lazily(spark, data_dir), read_table(spark, data_dir, "brand_tiers"), carry)
 
 
-def complete_from(raw: DataFrame, aliases: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """Complete imputed rows, to be read once, from any raw listing table (one row per s_no); ``counts`` as for ``gap_fills``."""
-    return cl.complete_rows(im.impute_lazily(cl.parse_listings(raw, aliases), counts=counts))
+def complete_from(raw: DataFrame, aliases: DataFrame, counts: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Complete imputed rows, to be read once, from any raw listing table (one row per s_no).
+
+    ``counts`` is as for ``gap_fills``, and ``carry`` names extra columns passed through unchanged.
+    """
+    return cl.complete_rows(im.impute_lazily(cl.parse_listings(raw, aliases, carry), counts=counts))
 
 
-def clean_from(raw: DataFrame, aliases: DataFrame, tiers: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """The model-ready table, to be read once, from any raw listing table (one row per s_no)."""
-    return cl.finish_clean(complete_from(raw, aliases, counts), tiers)
+def clean_from(raw: DataFrame, aliases: DataFrame, tiers: DataFrame, counts: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The model-ready table, to be read once, from any raw listing table (one row per s_no); options as for ``complete_from``."""
+    return cl.finish_clean(complete_from(raw, aliases, counts, carry), tiers, carry)
 
 
 def brand_stats_from(raw: DataFrame, aliases: DataFrame, counts: DataFrame | None = None) -> DataFrame:

@@ -160,6 +160,9 @@ def _merged_versions(spark: SparkSession, work: str) -> DataFrame:
 
 def current_versions(spark: SparkSession, work: str) -> DataFrame:
     """The merged listing table with the arrival, file and line that set each row (NULL: no delivery did)."""
+    done, last = last_batch(spark, work), _last_snapshot(spark, work)
+    if done is None or done <= last:
+        return _snapshot(spark, work, last)
     return _merged_versions(spark, work).select(*TABLE_SCHEMA.names)
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from tablefit.operators.clean import parse_listings
 from tablefit.operators.impute import value_counts
-from tablefit.plans.jobs import refreshed_table_job
+from tablefit.operators.regression import model_rows
+from tablefit.plans.jobs import feed_drift_job, refreshed_table_job
 from tablefit.plans.listings import clean_from
 from tablefit.sources import feed as fd
 from tablefit.sources.tables import LISTING_COLUMNS, read_listings, read_table
 from tablefit.streaming import feed as sf
 from tablefit.streaming.feed import listing_history_job, upsert_listing_feed_job
-from tablefit.streaming.requests import own_buckets, request_counts_hourly_job, write_bucketed
+from tablefit.streaming.requests import load_model, own_buckets, prediction_from, request_counts_hourly_job, write_bucketed
 
 
 def expected_upsert(spark, d):
@@ -87,6 +88,20 @@ def test_history_orders_only_delivered_lines(spark, data_root, tmp_path, monkeyp
     assert [df.where("arrived_at IS NULL").count() for df in ordered] == [0]
 
 
+def test_months_of_drift_cover_the_delivered_listings(spark, data_root, tmp_path):
+    d, out = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    found = {r["month"]: r for r in feed_drift_job(spark, d, out).collect()}
+    current = sf.current_versions(spark, out)
+    assert "Join" not in current._jdf.queryExecution().executedPlan().toString()  # the whole feed is in the snapshot
+    clean = clean_from(current.select(*LISTING_COLUMNS), read_table(spark, d, "brand_aliases"), read_table(spark, d, "brand_tiers"))
+    month = F.trunc(F.to_date("arrived_at"), "month").alias("month")
+    scored = model_rows(clean).join(current.where("arrived_at IS NOT NULL").select("s_no", month), "s_no")
+    scored = scored.select("month", (F.col("Price_log") - prediction_from(*load_model(spark, f"{out}/model"))).alias("e"))
+    expected = {r["month"]: r for r in scored.groupBy("month").agg(F.count("*").alias("rows"), F.avg("e").alias("e")).collect()}
+    assert {m: r["rows"] for m, r in found.items()} == {m: r["rows"] for m, r in expected.items()}
+    assert {m: r["mean_log_residual"] for m, r in found.items()} == pytest.approx({m: r["e"] for m, r in expected.items()})
+
+
 def made_up_listings(spark, *found):
     """Listings made up for a test: a number, a name, and the delivery that set them."""
     every = spark.createDataFrame(found, "s_no bigint, Name string, arrived_at string, feed_file string, line_no bigint")

@@ -29,9 +29,10 @@ def request_versions_job(spark: SparkSession, data_dir: str, work: str) -> DataF
     history = listing_history_job(spark, data_dir, work).select("s_no", "version", "is_current", "arrived_at", "Price")
     requests = read_table(spark, data_dir, "price_requests").select("request_id", "s_no", "requested_at").dropDuplicates(["request_id"])
     # One name for what orders equal rows: requests by their id, versions by their number.
-    then = version_at(
-        cut_lineage(requests.withColumn("tie", F.col("request_id"))), history.withColumn("tie", F.col("version")), "s_no", "requested_at", "arrived_at", "tie"
-    )
+    requests = cut_lineage(requests.withColumn("tie", F.col("request_id")))
+    # Most listings are never asked about, so their versions are left out before the rest is put in order.
+    history = cut_lineage(history.join(requests.select("s_no").distinct(), "s_no", "left_semi"))
+    then = version_at(requests, history.withColumn("tie", F.col("version")), "s_no", "requested_at", "arrived_at", "tie")
     now = history.where("is_current").select("s_no", F.col("version").alias("version_now"), F.col("Price").alias("price_now"))
     found = then.join(now, "s_no", "left").withColumn("price_then", F.col("near.Price"))
     return found.select(

@@ -96,10 +96,14 @@ def lines_without_header(spark: SparkSession, work: str) -> DataFrame:
     return read_batches(spark, batch_path(f"{work}/pending", done), FEED_SCHEMA)
 
 
+def _several_batches(spark: SparkSession, work: str) -> bool:
+    """Whether a line may have come again in a later batch; a single batch holds each line once."""
+    return read_batches(spark, f"{work}/progress", BATCH_SCHEMA).count() > 1
+
+
 def _lines_once(lines: DataFrame, work: str) -> DataFrame:
-    """``lines`` of all batches without those that came again in a later one; a single batch holds each line once."""
-    batches = read_batches(lines.sparkSession, f"{work}/progress", BATCH_SCHEMA).count()
-    return lines.dropDuplicates(fd.LINE_KEY) if batches > 1 else lines
+    """``lines`` of all batches without those that came again in a later one."""
+    return lines.dropDuplicates(fd.LINE_KEY) if _several_batches(lines.sparkSession, work) else lines
 
 
 def _quarantine_waiting(spark: SparkSession, work: str) -> None:
@@ -244,7 +248,9 @@ def listing_history_job(spark: SparkSession, data_dir: str, work: str, max_files
     """
     upsert_listing_feed_job(spark, data_dir, work, max_files=max_files)
     start = _snapshot(spark, work, START)
-    lines = read_batches(spark, f"{work}/accepted", TABLE_SCHEMA).distinct()
+    lines = read_batches(spark, f"{work}/accepted", TABLE_SCHEMA)
+    if _several_batches(spark, work):
+        lines = lines.distinct()
     numbered = global_row_number(lines, ["s_no", *VERSION], "position")
     spans = numbered.groupBy("s_no").agg(F.min("position").alias("first"), F.max("position").alias("last"))
     listed = start.select("s_no", F.lit(1).alias("before"))

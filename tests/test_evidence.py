@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablefit.operators.neighbours import nearest_listings
+from tablefit.plans import evidence
 from tablefit.plans.evidence import request_versions_job
 from tablefit.sources.tables import read_table
 from tablefit.streaming.feed import listing_history_job
@@ -45,3 +46,20 @@ def test_requests_refer_to_the_version_of_their_time(spark, data_root, scale, tm
         assert (row["version_now"], row["price_now"]) == (now and now["version"], now and now["Price"])
         both = row["price_then"] is not None and row["price_now"] is not None
         assert row["price_change"] == (row["price_now"] - row["price_then"] if both else None)
+
+
+def test_only_versions_of_requested_listings_are_put_in_order(spark, data_root, tmp_path, monkeypatch):
+    for name in ("car_listings", "listing_feed"):
+        read_table(spark, os.path.join(data_root, "sf0.001"), name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    listed = [r[0] for r in read_table(spark, str(tmp_path), "car_listings").select("s_no").distinct().orderBy("s_no").limit(2).collect()]
+    # made-up requests: one that came twice, one without a listing and one for a listing that doesn't exist
+    asked = spark.createDataFrame([(1, listed[0]), (1, listed[0]), (2, listed[0]), (3, listed[1]), (4, None), (5, -7)], "request_id bigint, s_no bigint")
+    asked = asked.withColumns({c: F.lit("2030-01-01").cast("timestamp") for c in ("requested_at", "received_at")})
+    asked.write.parquet(str(tmp_path / "price_requests.parquet"))
+    ordered, find = [], evidence.version_at
+    monkeypatch.setattr(evidence, "version_at", lambda events, versions, *a: ordered.append(versions) or find(events, versions, *a))
+    found = {r["request_id"]: r for r in request_versions_job(spark, str(tmp_path), str(tmp_path / "work")).collect()}
+    assert {r["s_no"] for r in ordered[0].collect()} == set(listed)
+    assert {k: r["s_no"] for k, r in found.items()} == {1: listed[0], 2: listed[0], 3: listed[1], 4: None, 5: -7}
+    assert all(found[k]["version_then"] == found[k]["version_now"] for k in found)
+    assert [found[k]["version_now"] is None for k in sorted(found)] == [False, False, False, True, True]

@@ -88,6 +88,16 @@ def test_history_orders_only_delivered_lines(spark, data_root, tmp_path, monkeyp
     assert [df.where("arrived_at IS NULL").count() for df in ordered] == [0]
 
 
+def test_history_counts_a_line_once_that_comes_in_two_batches(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.001")
+    read_table(spark, d, "car_listings").write.parquet(str(tmp_path / "car_listings.parquet"))
+    for _ in range(2):
+        read_table(spark, d, "listing_feed").coalesce(1).write.mode("append").parquet(str(tmp_path / "listing_feed.parquet"))
+    once = listing_history_job(spark, d, str(tmp_path / "once"))
+    twice = listing_history_job(spark, str(tmp_path), str(tmp_path / "twice"), max_files=1)
+    assert sorted(map(repr, twice.collect())) == sorted(map(repr, once.collect()))
+
+
 def test_months_of_drift_cover_the_delivered_listings(spark, data_root, tmp_path):
     d, out = os.path.join(data_root, "sf0.001"), str(tmp_path)
     found = {r["month"]: r for r in feed_drift_job(spark, d, out).collect()}
